@@ -1,0 +1,2 @@
+"""Placeholder replaced below."""
+ORACLE_SQL: dict[str, str] = {}
