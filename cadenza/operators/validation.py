@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.columns import truth
-from cadenza.sources.sheets import conform
+from cadenza.sources.sheets import conform, conform_kinds
 
 WAIVER = "no need to check"
 WIKI_PREFIX = "https://en.wikinfo.test/"
@@ -235,23 +235,39 @@ REPORT_TABS = ["MP_3", "MP_4", "Version_done", "Artist_image", "Album_image", "A
 _TAB_GROUP = {"image": "Artist_image", "Artist_image_cant_crawl": "Artist_image"}
 
 
+def report_allowed() -> Column:
+    """The rule set of each checked kind, chosen per line by its ``kind``."""
+    kind = F.col("kind")
+    return (F.when(kind == "MP_3", audio_allowed())
+            .when(kind == "MP_4", video_allowed())
+            .when(kind == "Version_done", version_allowed(lowered))
+            .when(kind.isin("Artist_image", "Album_image"), image_allowed(kind == "Album_image", lowered))
+            .when(kind.isin("Artist_wiki", "Album_wiki"), wiki_allowed("uuid", kind == "Album_wiki", lowered)))
+
+
+def report_key() -> Column:
+    """Key cell reported for a failing line (upper-cased for the lower-casing rule sets)."""
+    kind = F.col("kind")
+    return (F.when(kind.isin("MP_3", "MP_4"), F.col("track_id"))
+            .when(kind == "Version_done", F.upper("track_id"))
+            .otherwise(F.upper("uuid")))
+
+
 def workbook_check_report(sheet_rows: DataFrame) -> DataFrame:
-    """Per workbook and checked tab: 'ok', 'not ok' with the failing keys, or 'tab not found'."""
-    fails = [
-        validate_audio(sheet_rows).select("workbook_id", "tab", F.col("track_id").alias("key")),
-        validate_video(sheet_rows).select("workbook_id", "tab", F.col("track_id").alias("key")),
-        validate_versions(sheet_rows).select("workbook_id", "tab", F.col("track_id").alias("key")),
-        validate_images(sheet_rows).select("workbook_id", "tab", F.col("uuid").alias("key")),
-        validate_wiki(sheet_rows).filter(F.col("tab") != "Track_wiki").select("workbook_id", "tab", "key"),
-    ]
+    """Per workbook and checked tab: 'ok', 'not ok' with the failing keys, or 'tab not found'.
+
+    All seven kinds are conformed together and checked in one pass, each line against
+    its own kind's rule set.
+    """
+    lines = conform_kinds(sheet_rows, REPORT_TABS)
     group_map = F.create_map(*[x for k, v in _TAB_GROUP.items() for x in (F.lit(k), F.lit(v))])
 
     def report_tab(c: Column) -> Column:
         return F.coalesce(F.try_element_at(group_map, c), c)
 
     failed = (
-        reduce(DataFrame.unionByName, fails)
-        .withColumn("tab", report_tab(F.col("tab")))
+        failing_lines(lines, report_allowed())
+        .select("workbook_id", report_tab(F.col("tab")).alias("tab"), report_key().alias("key"))
         .groupBy("workbook_id", "tab")
         .agg(F.count(F.lit(1)).alias("n_failed"), F.array_sort(F.collect_set("key")).alias("failed_keys"))
     )

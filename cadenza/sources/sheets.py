@@ -112,60 +112,87 @@ def sheet_scan(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
-def header_layouts(sheet_rows: DataFrame, kind: str) -> DataFrame:
-    """Per tab of a kind: the position of every canonical column (0 when absent) and
-    whether two headers map to the same canonical column."""
-    columns = KIND_COLUMNS[kind]
-    lines = distinct_lines(sheet_rows, KIND_TABS[kind])
-    headers = lines.filter(F.col("row_no") == 1).select(
-        "workbook_id", "tab", F.transform("cells", canonical_header).alias("names")
-    )
-    pos = [F.array_position("names", c).cast("int").alias(f"_pos_{c}") for c in columns]
+def _kind_of_tab_map(kinds: list[str]) -> Column:
+    pairs = [(tab, kind) for kind in kinds for tab in KIND_TABS[kind]]
+    return F.create_map(*[x for tab, kind in pairs for x in (F.lit(tab), F.lit(kind))])
+
+
+def union_columns(kinds: list[str]) -> list[str]:
+    """Canonical columns of several kinds, in first-seen order."""
+    out: list[str] = []
+    for kind in kinds:
+        out += [c for c in KIND_COLUMNS[kind] if c not in out]
+    return out
+
+
+def header_layouts(sheet_rows: DataFrame, kinds: list[str] | str) -> DataFrame:
+    """Per tab of the given kinds: its kind, the position of every canonical column of
+    that kind (0 when absent) and whether two headers map to the same canonical column."""
+    kinds = [kinds] if isinstance(kinds, str) else list(kinds)
+    columns = union_columns(kinds)
+    tabs = [t for k in kinds for t in KIND_TABS[k]]
+    heads = sheet_rows.filter(F.col("tab").isin(tabs) & (F.col("row_no") == 1))
+    # A header line delivered twice is the same line; keep one per tab.
+    heads = heads.groupBy("workbook_id", "tab").agg(F.max("cells").alias("cells"))
+    headers = heads.select("workbook_id", "tab", F.try_element_at(_kind_of_tab_map(kinds), F.col("tab")).alias(
+        "kind"), F.transform("cells", canonical_header).alias("names"))
+
     def equals(name: str):
         return lambda x: x == F.lit(name)
 
-    dup = [F.size(F.filter("names", equals(c))) > 1 for c in columns]
-    collided = dup[0]
-    for d in dup[1:]:
+    def owners(c: str) -> list[str]:
+        return [k for k in kinds if c in KIND_COLUMNS[k]]
+
+    pos = [F.when(F.col("kind").isin(owners(c)), F.array_position("names", c)).otherwise(F.lit(0))
+           .cast("int").alias(f"_pos_{c}") for c in columns]
+    dup = {c: F.col("kind").isin(owners(c)) & (F.size(F.filter("names", equals(c))) > 1) for c in columns}
+    collided = F.lit(False)
+    for d in dup.values():
         collided = collided | d
-    colliding_names = F.array_compact(
-        F.array(*[F.when(d, F.lit(c)) for d, c in zip(dup, columns)])
-    )
-    return headers.select("workbook_id", "tab", *pos, collided.alias("collision"),
-                          colliding_names.alias("colliding_columns"))
+    colliding = F.array_compact(F.array(*[F.when(d, F.lit(c)) for c, d in dup.items()]))
+    return headers.select("workbook_id", "tab", "kind", *pos, collided.alias("collision"),
+                          colliding.alias("colliding_columns"))
 
 
 def header_collisions(sheet_rows: DataFrame, kind: str) -> DataFrame:
     """Tabs of a kind left out because two headers map to one canonical column."""
-    return header_layouts(sheet_rows, kind).filter("collision").select("workbook_id", "tab", "colliding_columns")
+    return header_layouts(sheet_rows, kind_of_tab(kind)).filter("collision").select(
+        "workbook_id", "tab", "colliding_columns")
 
 
-def conform(sheet_rows: DataFrame, kind: str = "MP_4") -> DataFrame:
-    """Data lines of one sheet kind with provenance and the kind's canonical columns.
+def conform_kinds(sheet_rows: DataFrame, kinds: list[str]) -> DataFrame:
+    """Data lines of several sheet kinds in one pass: provenance, ``kind`` and the union of
+    the kinds' canonical columns (a column a line's kind lacks is '').
 
-    A canonical column missing from a tab's header is ''. Unknown headers are dropped.
-    Tabs whose headers collide are left out (see ``header_collisions``).
+    One de-duplication of the lines and one join with the small per-tab header table,
+    however many kinds are asked for.
     """
-    kind = kind_of_tab(kind)
-    columns = KIND_COLUMNS[kind]
-    layouts = header_layouts(sheet_rows, kind).filter(~F.col("collision")).drop("collision", "colliding_columns")
-    data = distinct_lines(sheet_rows, KIND_TABS[kind]).filter(F.col("row_no") >= 2)
+    kinds = [kind_of_tab(k) for k in kinds]
+    columns = union_columns(kinds)
+    tabs = [t for k in kinds for t in KIND_TABS[k]]
+    layouts = header_layouts(sheet_rows, kinds).filter(~F.col("collision")).drop("collision", "colliding_columns")
+    data = distinct_lines(sheet_rows, tabs).filter(F.col("row_no") >= 2)
+    # Trim every cell once per line; columns then pick from the trimmed array.
+    data = data.withColumn("cells", F.transform("cells", lambda c: F.coalesce(strip_ws(c), F.lit(""))))
     joined = data.join(layouts, ["workbook_id", "tab"])
 
     def cell(c: str) -> Column:
         p = F.col(f"_pos_{c}")
-        return F.when(p > 0, F.coalesce(strip_ws(F.get(F.col("cells"), p - 1)), F.lit(""))).otherwise(
-            F.lit("")).alias(c)
+        return F.when(p > 0, F.coalesce(F.get(F.col("cells"), p - 1), F.lit(""))).otherwise(F.lit("")).alias(c)
 
     return joined.select(
-        "workbook_id",
-        "workbook",
-        "tab",
-        "page_type",
-        "row_no",
-        F.concat_ws("_", "workbook", "tab").alias("batch"),
-        *[cell(c) for c in columns],
-    )
+        "workbook_id", "workbook", "tab", "page_type", "row_no",
+        F.concat_ws("_", "workbook", "tab").alias("batch"), "kind", *[cell(c) for c in columns])
+
+
+def conform(sheet_rows: DataFrame, kind: str = "MP_4") -> DataFrame:
+    """Data lines of one sheet kind with provenance and the kind's canonical columns.
+
+    A canonical column missing from a tab's header is ''. Unknown headers are dropped.
+    Tabs whose headers collide are left out (see ``header_collisions``).
+    """
+    kind = kind_of_tab(kind)
+    return conform_kinds(sheet_rows, [kind]).drop("kind")
 
 
 def conform_headers(sheet_rows: DataFrame, tab: str = "MP_4") -> DataFrame:
