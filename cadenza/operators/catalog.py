@@ -400,3 +400,133 @@ def store_album_id(c) -> Column:
 
 def store_region(c) -> Column:
     return region_from_url(c)
+
+
+# Independent SQL (DuckDB dialect, tables as views under their names) stating the
+# result of several queries above; the tests compare each query with its statement.
+
+WIKI_AND_LYRICS_SQL = """
+SELECT 'album' AS kind, uuid AS id, title, artist,
+       try(json_extract_string(info, '$.wiki_url')) AS wiki_url,
+       try(json_extract_string(info, '$.wiki.brief')) AS wiki_brief, CAST(NULL AS VARCHAR) AS lyrics
+FROM albums
+UNION ALL
+SELECT 'track', id, title, artist, try(json_extract_string(info, '$.wiki_url')),
+       try(json_extract_string(info, '$.wiki.brief')), lyrics
+FROM tracks
+"""
+
+CHANGED_SINCE_SQL = """
+SELECT id AS media_id, updated_at,
+       CAST(row_number() OVER (ORDER BY updated_at DESC, id DESC) AS INTEGER) AS rank
+FROM datasources
+WHERE valid = 1 AND updated_at > TIMESTAMP '2024-12-01 00:00:00'
+"""
+
+BATCH_TASKS_SQL = """
+SELECT id AS task_id, objectid, try(json_extract_string(taskdetail, '$.PIC')) AS batch,
+       try(json_extract_string(taskdetail, '$.youtube_url')) AS url,
+       try(json_extract_string(taskdetail, '$.data_source_format_id')) AS format_id,
+       try(json_extract_string(taskdetail, '$.when_exists')) AS when_exists, status,
+       try(json_extract_string(ext, '$.message')) AS message, created_at
+FROM crawlingtasks
+WHERE actionid = 'VIDEO_DOWNLOAD'
+"""
+
+TASK_CHAIN_SQL = """
+SELECT p.id AS parent_id, try(json_extract_string(p.taskdetail, '$.PIC')) AS batch,
+       try(json_extract_string(p.taskdetail, '$.album_id')) AS album_id,
+       try(json_extract_string(p.taskdetail, '$.region')) AS region,
+       p.status AS parent_status, p.created_at AS parent_created_at, c.id AS child_id, c.status AS child_status
+FROM crawlingtasks p
+LEFT JOIN crawlingtasks c ON c.id = try(json_extract_string(p.ext, '$.itunes_track_task_id'))
+WHERE p.actionid = 'ALBUM_CRAWL'
+"""
+
+LATEST_TASK_SQL = """
+WITH t AS (
+  SELECT id, objectid, actionid, try(json_extract_string(taskdetail, '$.PIC')) AS batch, status, created_at
+  FROM crawlingtasks),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY objectid, actionid, batch ORDER BY created_at DESC, id DESC) AS rn,
+         count(*) OVER (PARTITION BY objectid, actionid, batch) AS n
+  FROM t)
+SELECT objectid, actionid, batch, id AS task_id, status, created_at, n AS n_attempts FROM r WHERE rn = 1
+"""
+
+LATEST_LIVE_RECORD_SQL = """
+WITH m AS (
+  SELECT id, track_id, format_id, source_uri, created_at,
+         try(json_extract_string(info, '$.source.title')) AS title,
+         try(json_extract_string(info, '$.source.uploader')) AS uploader
+  FROM datasources WHERE valid = 1 AND track_id IS NOT NULL AND track_id <> ''),
+r AS (SELECT *, row_number() OVER (PARTITION BY track_id, format_id ORDER BY created_at DESC, id DESC) AS rn FROM m)
+SELECT track_id, format_id, id AS media_id, source_uri, title, uploader FROM r WHERE rn = 1
+"""
+
+DISTINCT_VALUES_SQL = """
+WITH f AS (SELECT id, unnest(try(json_extract_string(ext, '$.resize_images[*]'))) AS file_name FROM datasources)
+SELECT file_name, count(DISTINCT id) AS n_media FROM f WHERE file_name IS NOT NULL GROUP BY file_name
+"""
+
+REVIEW_CUTOFF_SQL = """
+SELECT max(created_at) AS cutoff, count(*) AS n_reviewed
+FROM pointlogs WHERE action_type = 'CY' AND valid IS NOT NULL AND valid <> 0
+"""
+
+DURATION_MS_SQL = """
+WITH d AS (SELECT id, duration, regexp_replace(duration, '^\\s+|\\s+$', '', 'g') AS s FROM releases)
+SELECT id AS release_id, duration,
+       CASE WHEN regexp_full_match(s, '[0-9]+:[0-9]+:[0-9]+')
+            THEN CAST(split_part(s, ':', 1) AS BIGINT) * 3600000 + CAST(split_part(s, ':', 2) AS BIGINT) * 60000
+                 + CAST(split_part(s, ':', 3) AS BIGINT) * 1000 END AS duration_ms
+FROM d
+"""
+
+OBJECT_LISTING_SQL = """
+WITH p(prefix) AS (VALUES ('videos/'), ('audio/'), ('tmp/')),
+k AS (SELECT p.prefix, o.key, o.size, o.modified_at FROM object_inventory o JOIN p ON starts_with(o.key, p.prefix)),
+r AS (SELECT *, row_number() OVER (PARTITION BY prefix ORDER BY key) AS pos,
+             count(*) OVER (PARTITION BY prefix) AS n_total FROM k)
+SELECT prefix, key, size, modified_at, CAST(pos AS INTEGER) AS position, n_total FROM r WHERE pos <= 200
+"""
+
+ORDERED_PAGE_SQL = """
+WITH r AS (
+  SELECT id, priority, created_at, status,
+         row_number() OVER (ORDER BY priority DESC NULLS LAST, created_at ASC NULLS FIRST, id ASC) AS pos
+  FROM crawlingtasks)
+SELECT pos AS position, id AS task_id, priority, created_at, status FROM r WHERE pos > 1000 AND pos <= 2000
+"""
+
+TRACK_BY_POSITION_SQL = """
+WITH c AS (
+  SELECT a.external_id, b.track_number, b.disc_number, b.track_id, t.title, t.artist
+  FROM albums a JOIN album_track b ON a.uuid = b.album_uuid JOIN tracks t ON t.id = b.track_id
+  WHERE a.valid = 1 AND a.external_id IS NOT NULL AND t.valid = 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY external_id, track_number
+                                   ORDER BY disc_number ASC NULLS FIRST, track_id) AS rn FROM c)
+SELECT external_id, track_number, track_id, title, artist FROM r WHERE rn = 1
+"""
+
+CHECKED_LEFT_JOIN_SQL = """
+SELECT b.album_uuid, b.track_id, b.track_number, a.id AS album_id, a.title AS album_title
+FROM album_track b LEFT JOIN albums a ON b.album_uuid = a.uuid
+"""
+
+LOG_DIFFERENCE_SQL = """
+WITH m AS (
+  SELECT actionid, strftime(created_at, '%Y-%m') AS month, count(*) AS n_tasks
+  FROM crawlingtasks WHERE created_at IS NOT NULL GROUP BY 1, 2),
+l AS (SELECT *, lag(n_tasks) OVER (PARTITION BY actionid ORDER BY month) AS prev FROM m)
+SELECT actionid, month, n_tasks, ln(n_tasks) - ln(prev) AS log_diff FROM l WHERE prev IS NOT NULL
+"""
+
+DOCUMENT_SEARCH_SQL = """
+WITH h AS (
+  SELECT id, created_at FROM crawlingtasks
+  WHERE created_at >= TIMESTAMP '2024-06-30 14:00:00' AND created_at < TIMESTAMP '2024-06-30 15:00:00'),
+r AS (SELECT id AS task_id, created_at, CAST(row_number() OVER (ORDER BY created_at DESC, id ASC) AS INTEGER) AS rank,
+             count(*) OVER () AS hits FROM h)
+SELECT * FROM r WHERE rank <= 10000
+"""

@@ -187,3 +187,16 @@ def education_recode(c: str = "education") -> Column:
 
 def absence_date(c: str = "absence_date") -> Column:
     return F.try_to_timestamp(F.col(c), F.lit("dd/MM/yyyy"))
+
+
+# Independent SQL (DuckDB dialect) stating the result of ``zscore_outliers``.
+
+ZSCORE_OUTLIERS_SQL = """
+WITH s AS (SELECT avg(daily_work_load_average) AS m, stddev_pop(daily_work_load_average) AS sd FROM absence_records),
+z AS (
+  SELECT employee_id, absence_date, CAST(daily_work_load_average AS DOUBLE) AS value,
+         CASE WHEN s.sd = 0 OR daily_work_load_average IS NULL THEN NULL
+              ELSE (daily_work_load_average - s.m) / s.sd END AS z
+  FROM absence_records, s)
+SELECT * FROM z WHERE z IS NULL OR abs(z) <= 2
+"""

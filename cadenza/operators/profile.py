@@ -232,3 +232,21 @@ def normal_qq(df: DataFrame, column: str = "daily_work_load_average") -> DataFra
                  F.regr_intercept("value", "theoretical").alias("intercept")).withColumn("_k", F.lit(1))
     return qq.withColumn("_k", F.lit(1)).join(F.broadcast(fit), "_k").select(
         "i", "value", "theoretical", "slope", "intercept")
+
+
+# Independent SQL (DuckDB dialect) stating the result of two profiling queries.
+
+COHORT_FILTER_SQL = """
+SELECT * FROM absence_records WHERE education = 1 AND age BETWEEN 30 AND 45
+"""
+
+GROUP_NON_NULL_COUNTS_SQL = """
+SELECT education, children, count(employee_id) AS employee_id, count(reason_for_absence) AS reason_for_absence,
+       count(absence_date) AS absence_date, count(transportation_expense) AS transportation_expense,
+       count(distance_to_work) AS distance_to_work, count(age) AS age,
+       count(daily_work_load_average) AS daily_work_load_average, count(body_mass_index) AS body_mass_index,
+       count(pets) AS pets, count(absenteeism_time_in_hours) AS absenteeism_time_in_hours,
+       CAST(row_number() OVER (ORDER BY education, children) AS INTEGER) AS position
+FROM absence_records WHERE education IS NOT NULL AND children IS NOT NULL
+GROUP BY education, children
+"""
