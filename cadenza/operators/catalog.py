@@ -335,10 +335,11 @@ def document_search(crawlingtasks: DataFrame, hour: str = "2024-06-30 14:00:00",
     hits = crawlingtasks.filter((F.col("created_at") >= start)
                                 & (F.col("created_at") < start + F.expr("INTERVAL 1 HOUR")))
     hits = hits.select(F.col("id").alias("task_id"), "created_at")
-    total = hits.agg(F.count(F.lit(1)).alias("hits")).withColumn("_k", F.lit(1))
+    # The hit count is one aggregated number; it is attached to the capped rows as a literal.
+    total = hits.agg(F.count(F.lit(1)).alias("hits")).first()["hits"]
     top = top_rows(hits, [F.col("created_at").desc(), F.col("task_id").asc()], cap, name="rank")
-    return top.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k").select(
-        "task_id", "created_at", F.col("rank").cast("int").alias("rank"), "hits")
+    return top.select("task_id", "created_at", F.col("rank").cast("int").alias("rank"),
+                      F.lit(total).cast("bigint").alias("hits"))
 
 
 def document_fields(collections: dict[str, Column | tuple[DataFrame, str]]) -> DataFrame:

@@ -228,10 +228,11 @@ def normal_qq(df: DataFrame, column: str = "daily_work_load_average") -> DataFra
     inv_cdf = F.pandas_udf(lambda p: p.map(lambda x: norm_ppf(x) if 0 < x < 1 else float("nan")),
                            T.DoubleType())
     qq = ranked.withColumn("theoretical", inv_cdf(pos)).withColumn("i", F.col("i").cast("bigint"))
+    # The reference line is two fitted numbers, attached to every row as literals.
     fit = qq.agg(F.regr_slope("value", "theoretical").alias("slope"),
-                 F.regr_intercept("value", "theoretical").alias("intercept")).withColumn("_k", F.lit(1))
-    return qq.withColumn("_k", F.lit(1)).join(F.broadcast(fit), "_k").select(
-        "i", "value", "theoretical", "slope", "intercept")
+                 F.regr_intercept("value", "theoretical").alias("intercept")).first()
+    return qq.select("i", "value", "theoretical", F.lit(fit["slope"]).cast("double").alias("slope"),
+                     F.lit(fit["intercept"]).cast("double").alias("intercept"))
 
 
 # Independent SQL (DuckDB dialect) stating the result of two profiling queries.
