@@ -269,3 +269,48 @@ __all__ = [
     "KIND_COLUMNS", "KIND_TABS", "HEADER_ALIASES", "PAGE_PRIORITY", "sheet_scan", "conform", "conform_headers",
     "header_collisions", "tab_routing", "union_workbooks", "distinct_lines",
 ]
+
+
+# Independent SQL (DuckDB dialect, tables as views under their names) for the scan and
+# for conforming video lines; the tests compare the jobs with them.
+
+_SQL_WS = r"[\s\x{0B}\p{Z}\x{85}\x{1C}-\x{1F}]"
+
+
+def _sql_trim(x: str) -> str:
+    return "regexp_replace(" + x + ", '^" + _SQL_WS + "+|" + _SQL_WS + "+$', '', 'g')"
+
+
+SHEET_SCAN_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM sheet_rows),
+h AS (SELECT workbook_id, tab, cells AS hc FROM l WHERE row_no = 1),
+d AS (SELECT * FROM l WHERE row_no >= 2)
+SELECT d.workbook_id, d.tab, d.row_no, CAST(r.i AS INTEGER) AS col_no,
+       coalesce({_sql_trim('h.hc[r.i]')}, '') AS header,
+       coalesce({_sql_trim('d.cells[r.i]')}, '') AS value
+FROM d JOIN h ON d.workbook_id = h.workbook_id AND d.tab = h.tab, range(1, len(h.hc) + 1) r(i)
+"""
+
+_SQL_CANON = ("regexp_replace(CASE lower(" + _sql_trim("h.hc[r.i]") + ") "
+              + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in HEADER_ALIASES.items())
+              + " ELSE lower(" + _sql_trim("h.hc[r.i]") + ") END, '[^\\p{L}\\p{N}_]+', '_', 'g')")
+
+_MP4_CONFORM_CTES = f"""
+l AS (SELECT DISTINCT * FROM sheet_rows WHERE tab = 'MP_4'),
+h AS (SELECT workbook_id, tab, cells AS hc FROM l WHERE row_no = 1),
+n AS (SELECT h.workbook_id, h.tab, r.i AS pos, {_SQL_CANON} AS name FROM h, range(1, len(h.hc) + 1) r(i)),
+bad AS (SELECT DISTINCT workbook_id, tab FROM n
+        WHERE name IN ({", ".join(f"'{c}'" for c in KIND_COLUMNS["MP_4"])})
+        GROUP BY workbook_id, tab, name HAVING count(*) > 1),
+d AS (SELECT * FROM l WHERE row_no >= 2),
+v AS (SELECT d.workbook_id, d.workbook, d.tab, d.page_type, d.row_no, n.name,
+             coalesce({_sql_trim('d.cells[n.pos]')}, '') AS value
+      FROM d JOIN n ON d.workbook_id = n.workbook_id AND d.tab = n.tab
+      WHERE NOT EXISTS (SELECT 1 FROM bad WHERE bad.workbook_id = d.workbook_id AND bad.tab = d.tab)),
+conf AS (
+  SELECT workbook_id, workbook, tab, page_type, row_no, workbook || '_' || tab AS batch,
+         {", ".join(f"coalesce(max(value) FILTER (WHERE name = '{c}'), '') AS {c}" for c in KIND_COLUMNS["MP_4"])}
+  FROM v GROUP BY workbook_id, workbook, tab, page_type, row_no)
+"""
+
+CONFORM_HEADERS_SQL = "WITH " + _MP4_CONFORM_CTES + "SELECT * FROM conf"
