@@ -531,3 +531,21 @@ r AS (SELECT id AS task_id, created_at, CAST(row_number() OVER (ORDER BY created
              count(*) OVER () AS hits FROM h)
 SELECT * FROM r WHERE rank <= 10000
 """
+
+
+def _url_keys_sql() -> str:
+    from cadenza.functions.columns import ALBUM_URL_PLACEHOLDERS
+    from cadenza.sources.sheets import conform_sql_ctes
+
+    placeholders = ", ".join(f"'{p}'" for p in ALBUM_URL_PLACEHOLDERS)
+    return ("WITH " + conform_sql_ctes("S_11", "s") + "," + conform_sql_ctes("C_11", "c") + f""",
+u AS (SELECT workbook_id, tab, row_no, itune_album_url AS url FROM s
+      UNION ALL SELECT workbook_id, tab, row_no, itune_album_url FROM c)
+SELECT workbook_id, tab, row_no, url,
+       CASE WHEN url IN ({placeholders}) THEN NULL ELSE split_part(string_split(url, '/')[-1], '?', 1) END AS album_id,
+       CASE WHEN url IN ({placeholders}) THEN NULL ELSE string_split(url, '/')[4] END AS region
+FROM u
+""")
+
+
+URL_KEYS_SQL = _url_keys_sql()

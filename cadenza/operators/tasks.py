@@ -330,3 +330,33 @@ __all__ = [
     "stamp_pending", "patch_batch_rows", "retire_media", "video_task_payloads", "json_patch", "json_set",
     "contribution_verdicts", "change_script", "change_script_export", "passing_batches", "is_blank",
 ]
+
+
+def _task_sql() -> dict[str, str]:
+    from cadenza.sources.sheets import conform_sql_ctes
+
+    stamp = "WITH " + conform_sql_ctes("C_11", "c") + """,
+p AS (SELECT DISTINCT id FROM pointlogs WHERE valid = 0)
+SELECT c.workbook_id, c.tab, c.row_no, c.pointlogsid,
+       CASE WHEN p.id IS NOT NULL THEN '2024-12-31' ELSE c.pre_valid END AS pre_valid,
+       (CASE WHEN p.id IS NOT NULL THEN '2024-12-31' ELSE c.pre_valid END) IS DISTINCT FROM c.pre_valid AS changed
+FROM c LEFT JOIN p ON p.id = c.pointlogsid
+"""
+    retire = "WITH " + conform_sql_ctes("MP_4", "m4") + "," + conform_sql_ctes("MP_3", "m3") + """,
+l AS (SELECT workbook_id, tab, row_no, track_id, mp4_link AS old_url, 'MP4_FULL' AS fmt FROM m4
+      WHERE memo = 'not ok' AND url_to_add = 'none'
+      UNION ALL
+      SELECT workbook_id, tab, row_no, track_id, mp3_link, 'MP3_FULL' FROM m3
+      WHERE memo = 'not ok' AND url_to_add = 'none')
+SELECT l.workbook_id, l.tab, l.row_no, l.track_id, l.old_url, d.id AS media_id,
+       CASE WHEN d.id IS NULL THEN 'no match' ELSE 'retire' END AS action,
+       CAST(CASE WHEN d.id IS NOT NULL THEN -10 END AS SMALLINT) AS new_valid
+FROM l LEFT JOIN datasources d
+  ON d.valid = 1 AND d.track_id = l.track_id AND d.source_uri = l.old_url AND d.format_id = l.fmt
+"""
+    return {"stamp": stamp, "retire": retire}
+
+
+# Independent SQL (DuckDB dialect) stating the results of ``stamp_pending`` and ``retire_media``.
+STAMP_PENDING_SQL = _task_sql()["stamp"]
+RETIRE_MEDIA_SQL = _task_sql()["retire"]

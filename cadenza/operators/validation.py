@@ -292,3 +292,61 @@ def workbook_check_report(sheet_rows: DataFrame) -> DataFrame:
     workbook_state = out.groupBy("workbook_id").agg(
         F.bool_and(F.col("status") != "not ok").alias("workbook_ok"))
     return out.join(workbook_state, "workbook_id")
+
+
+# Independent SQL (DuckDB dialect) stating the failing lines of several rule sets.
+
+def _rule_sql() -> dict[str, str]:
+    from cadenza.sources.sheets import conform_sql_ctes
+
+    video = "WITH " + conform_sql_ctes("MP_4", "conf") + """,
+x AS (SELECT *, length(url_to_add) AS len, track_id <> '' AS has_key,
+             CASE page_type WHEN 'TopSingle' THEN checking_mp4 = 'TRUE'
+                            WHEN 'NewClassic' THEN checking_mp4 = 'TRUE' AND is_released = 'TRUE' AND verified = 'null'
+                            WHEN 'TopAlbum' THEN checking_mp4 = 'TRUE' AND already_existed = 'null'
+                                                 AND verified = 'null' END AS due
+      FROM conf)
+SELECT workbook_id, tab, row_no, track_id, page_type FROM x
+WHERE NOT coalesce(CASE
+  WHEN page_type IN ('TopSingle', 'NewClassic', 'TopAlbum') THEN
+       (memo = 'added' AND len = 43 AND due AND has_key) OR (memo = 'not found' AND len = 0 AND due AND has_key)
+    OR (memo = '' AND url_to_add = '' AND NOT due AND has_key)
+  WHEN page_type = 'ArtistPage' THEN
+       (memo = 'ok' AND url_to_add = '' AND has_key) OR (memo IN ('added', 'not ok') AND len = 43 AND has_key)
+    OR (memo IN ('not found', 'not ok') AND url_to_add = 'none' AND has_key) OR assignee = 'no need to check'
+  ELSE false END, false)
+"""
+    audio = "WITH " + conform_sql_ctes("MP_3", "conf") + """,
+x AS (SELECT *, length(url_to_add) AS len, track_id <> '' AS has_key, lower(type) IN ('c', 'd', 'z') AS cdz,
+             CASE WHEN page_type IN ('TopSingle', 'TopAlbum') THEN checking_mp3 = 'TRUE' AND already_existed = 'null'
+                  WHEN page_type = 'NewClassic' THEN checking_mp3 = 'TRUE' AND is_released = 'TRUE' END AS due
+      FROM conf)
+SELECT workbook_id, tab, row_no, track_id, page_type FROM x
+WHERE NOT coalesce(CASE
+  WHEN page_type IN ('TopSingle', 'NewClassic', 'TopAlbum') THEN
+       (memo = 'added' AND len = 43 AND cdz AND due AND has_key) OR (memo = 'not found' AND len = 0 AND due AND has_key)
+    OR (memo = '' AND url_to_add = '' AND type = '' AND NOT due AND has_key)
+  WHEN page_type = 'ArtistPage' THEN
+       (memo = 'added' AND len = 43 AND cdz AND has_key)
+    OR (memo = 'not found' AND url_to_add = 'none' AND lower(type) = 'none' AND has_key)
+    OR assignee = 'no need to check'
+  ELSE false END, false)
+"""
+    album_urls = "WITH " + conform_sql_ctes("S_11", "conf") + """
+SELECT workbook_id, tab, row_no, itune_album_url FROM conf
+WHERE NOT (itune_album_url = 'not found' OR starts_with(itune_album_url, 'https://musicstore.test/us/album'))
+"""
+    contributions = "WITH " + conform_sql_ctes("C_11", "conf") + """,
+r AS (SELECT * FROM conf WHERE pre_valid = (SELECT max(pre_valid) FROM conf))
+SELECT workbook_id, tab, row_no, pointlogsid, content_type FROM r
+WHERE NOT ((NOT contains(content_type, 'REJECT') AND starts_with(itune_album_url, 'https://musicstore.test/'))
+           OR (contains(content_type, 'REJECT') AND itune_album_url = ''))
+"""
+    return {"video": video, "audio": audio, "album_urls": album_urls, "contributions": contributions}
+
+
+_RULE_SQL = _rule_sql()
+VALIDATE_VIDEO_SQL = _RULE_SQL["video"]
+VALIDATE_AUDIO_SQL = _RULE_SQL["audio"]
+VALIDATE_ALBUM_URLS_SQL = _RULE_SQL["album_urls"]
+VALIDATE_CONTRIBUTIONS_SQL = _RULE_SQL["contributions"]

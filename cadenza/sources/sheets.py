@@ -291,26 +291,39 @@ SELECT d.workbook_id, d.tab, d.row_no, CAST(r.i AS INTEGER) AS col_no,
 FROM d JOIN h ON d.workbook_id = h.workbook_id AND d.tab = h.tab, range(1, len(h.hc) + 1) r(i)
 """
 
-_SQL_CANON = ("regexp_replace(CASE lower(" + _sql_trim("h.hc[r.i]") + ") "
-              + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in HEADER_ALIASES.items())
-              + " ELSE lower(" + _sql_trim("h.hc[r.i]") + ") END, '[^\\p{L}\\p{N}_]+', '_', 'g')")
+def _sql_canon(x: str) -> str:
+    trimmed = "lower(" + _sql_trim(x) + ")"
+    aliased = ("CASE " + trimmed + " " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in HEADER_ALIASES.items())
+               + " ELSE " + trimmed + " END")
+    safe = "regexp_replace(" + aliased + ", '[^\\p{L}\\p{N}_]+', '_', 'g')"
+    return "CASE WHEN regexp_matches(" + safe + ", '^[0-9]') THEN '_' || " + safe + " ELSE " + safe + " END"
 
-_MP4_CONFORM_CTES = f"""
-l AS (SELECT DISTINCT * FROM sheet_rows WHERE tab = 'MP_4'),
-h AS (SELECT workbook_id, tab, cells AS hc FROM l WHERE row_no = 1),
-n AS (SELECT h.workbook_id, h.tab, r.i AS pos, {_SQL_CANON} AS name FROM h, range(1, len(h.hc) + 1) r(i)),
-bad AS (SELECT DISTINCT workbook_id, tab FROM n
-        WHERE name IN ({", ".join(f"'{c}'" for c in KIND_COLUMNS["MP_4"])})
-        GROUP BY workbook_id, tab, name HAVING count(*) > 1),
-d AS (SELECT * FROM l WHERE row_no >= 2),
-v AS (SELECT d.workbook_id, d.workbook, d.tab, d.page_type, d.row_no, n.name,
-             coalesce({_sql_trim('d.cells[n.pos]')}, '') AS value
-      FROM d JOIN n ON d.workbook_id = n.workbook_id AND d.tab = n.tab
-      WHERE NOT EXISTS (SELECT 1 FROM bad WHERE bad.workbook_id = d.workbook_id AND bad.tab = d.tab)),
-conf AS (
-  SELECT workbook_id, workbook, tab, page_type, row_no, workbook || '_' || tab AS batch,
-         {", ".join(f"coalesce(max(value) FILTER (WHERE name = '{c}'), '') AS {c}" for c in KIND_COLUMNS["MP_4"])}
-  FROM v GROUP BY workbook_id, workbook, tab, page_type, row_no)
+
+def conform_sql_ctes(kind: str, out: str) -> str:
+    """SQL common table expressions (DuckDB) ending in ``out``: the conformed lines of one
+    sheet kind, written independently of the DataFrame implementation."""
+    columns = KIND_COLUMNS[kind]
+    tabs = ", ".join(f"'{t}'" for t in KIND_TABS[kind])
+    p = out + "_"
+    pivot = ", ".join(f"coalesce(max(value) FILTER (WHERE name = '{c}'), '') AS {c}" for c in columns)
+    return f"""
+{p}l AS (SELECT DISTINCT * FROM sheet_rows WHERE tab IN ({tabs})),
+{p}h AS (SELECT workbook_id, tab, cells AS hc FROM {p}l WHERE row_no = 1),
+{p}n AS (SELECT h.workbook_id, h.tab, r.i AS pos, {_sql_canon("h.hc[r.i]")} AS name
+         FROM {p}h h, range(1, len(h.hc) + 1) r(i)),
+{p}bad AS (SELECT DISTINCT workbook_id, tab FROM {p}n
+           WHERE name IN ({", ".join(f"'{c}'" for c in columns)})
+           GROUP BY workbook_id, tab, name HAVING count(*) > 1),
+{p}v AS (SELECT d.workbook_id, d.workbook, d.tab, d.page_type, d.row_no, n.name,
+                coalesce({_sql_trim('d.cells[n.pos]')}, '') AS value
+         FROM {p}l d JOIN {p}n n ON d.workbook_id = n.workbook_id AND d.tab = n.tab
+         WHERE d.row_no >= 2
+           AND NOT EXISTS (SELECT 1 FROM {p}bad b WHERE b.workbook_id = d.workbook_id AND b.tab = d.tab)),
+{out} AS (SELECT workbook_id, workbook, tab, page_type, row_no, workbook || '_' || tab AS batch, {pivot}
+          FROM {p}v GROUP BY workbook_id, workbook, tab, page_type, row_no)
 """
 
+
+_MP4_CONFORM_CTES = conform_sql_ctes("MP_4", "conf")
+
 CONFORM_HEADERS_SQL = "WITH " + _MP4_CONFORM_CTES + "SELECT * FROM conf"
