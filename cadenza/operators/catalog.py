@@ -549,3 +549,74 @@ FROM u
 
 
 URL_KEYS_SQL = _url_keys_sql()
+
+
+def _more_catalog_sql() -> dict[str, str]:
+    from cadenza.sources.sheets import _sql_trim, conform_sql_ctes
+
+    out = {}
+    out["task_outputs"] = """
+WITH t AS (
+  SELECT id, objectid AS track_id, try(json_extract_string(taskdetail, '$.youtube_url')) AS youtube_url,
+         try(json_extract_string(taskdetail, '$.data_source_format_id')) AS format_id, created_at
+  FROM crawlingtasks
+  WHERE actionid = 'VIDEO_DOWNLOAD' AND priority IN (999, 10000) AND CAST(created_at AS DATE) = DATE '2024-06-30'),
+tn AS (SELECT *, row_number() OVER (PARTITION BY track_id, youtube_url, format_id ORDER BY created_at DESC, id DESC) AS rn
+       FROM t),
+j AS (SELECT tn.track_id, tn.youtube_url, tn.format_id, tn.id AS task_id, m.id AS media_id,
+             row_number() OVER (PARTITION BY tn.track_id, tn.youtube_url, tn.format_id
+                                ORDER BY m.created_at DESC NULLS LAST, m.id DESC NULLS LAST) AS r2
+      FROM tn LEFT JOIN datasources m ON m.valid = 1 AND m.track_id = tn.track_id AND m.source_uri = tn.youtube_url
+                                         AND m.format_id = tn.format_id
+      WHERE tn.rn = 1)
+SELECT track_id, youtube_url, format_id, task_id, media_id FROM j WHERE r2 = 1
+"""
+    out["tracks_by_natural_key"] = f"""
+WITH a AS (SELECT DISTINCT uuid, external_id FROM albums WHERE valid = 1 AND external_id IS NOT NULL),
+r AS (SELECT r.id AS release_id, a.external_id, r.track_seq, r.track_title, r.track_artist
+      FROM releases r JOIN a ON r.album_uuid = a.uuid WHERE r.valid = 1),
+t AS (SELECT id, lower({_sql_trim('title')}) AS tt, lower({_sql_trim('artist')}) AS ta FROM tracks WHERE valid = 1)
+SELECT r.release_id, r.external_id, r.track_seq, r.track_title, r.track_artist, t.id AS track_id
+FROM r LEFT JOIN t ON t.tt = lower({_sql_trim('r.track_title')}) AND t.ta = lower({_sql_trim('r.track_artist')})
+"""
+    out["live_records"] = "WITH " + conform_sql_ctes("MP_4", "conf") + """,
+m AS (SELECT id AS media_id, track_id, source_uri, created_at FROM datasources
+      WHERE valid = 1 AND format_id = 'MP4_FULL' AND track_id IN (SELECT track_id FROM conf WHERE track_id <> ''))
+SELECT *, CAST(row_number() OVER (ORDER BY created_at DESC, media_id DESC) AS INTEGER) AS rank FROM m
+"""
+    out["name_ambiguity"] = "WITH " + conform_sql_ctes("S_11", "s") + f""",
+n AS (SELECT DISTINCT lower(album_artist) AS name FROM s WHERE album_artist <> ''),
+a AS (SELECT lower({_sql_trim('name')}) AS name, count(*) AS n_live, min(uuid) AS uuid
+      FROM artists WHERE valid = 1 GROUP BY 1)
+SELECT n.name, coalesce(a.n_live, 0) AS n_live, a.uuid FROM n LEFT JOIN a ON a.name = n.name
+"""
+    out["video_metadata"] = ("WITH " + conform_sql_ctes("MP_3", "a3") + "," + conform_sql_ctes("MP_4", "a4") + """,
+u AS (SELECT url_to_add AS url FROM a3 WHERE starts_with(url_to_add, 'https://clipsharer.test/')
+      UNION SELECT url_to_add FROM a4 WHERE starts_with(url_to_add, 'https://clipsharer.test/')),
+m AS (SELECT id, source_uri, created_at, duration_ms, try(json_extract_string(info, '$.source.title')) AS title,
+             try(json_extract_string(info, '$.source.uploader')) AS uploader FROM datasources WHERE valid = 1),
+c AS (SELECT *, row_number() OVER (PARTITION BY source_uri ORDER BY created_at DESC, id DESC) AS rn FROM m
+      WHERE title IS NOT NULL AND uploader IS NOT NULL AND title <> '_')
+SELECT u.url, c.id AS media_id, c.title, c.uploader, c.duration_ms,
+       CASE WHEN c.id IS NULL THEN 'not found' ELSE 'found' END AS status
+FROM u LEFT JOIN (SELECT * FROM c WHERE rn = 1) c ON c.source_uri = u.url
+""")
+    docs = [("crawlingtasks", "taskdetail"), ("crawlingtasks", "ext"), ("datasources", "info"), ("datasources", "ext"),
+            ("pointlogs", "info"), ("pointlogs", "verified_info"), ("pointlogs", "ext"), ("tracks", "info"),
+            ("albums", "info")]
+    union = "\n      UNION ALL ".join(f"SELECT '{t}.{c}' AS collection, {c} AS doc FROM {t}" for t, c in docs)
+    out["document_fields"] = f"""
+WITH d AS ({union}),
+k AS (SELECT collection, unnest(list_distinct(json_keys(doc))) AS field FROM d WHERE try(json_type(doc)) = 'OBJECT')
+SELECT collection, field, count(*) AS n_docs FROM k GROUP BY collection, field
+"""
+    return out
+
+
+_MORE_SQL = _more_catalog_sql()
+TASK_OUTPUTS_SQL = _MORE_SQL["task_outputs"]
+TRACKS_BY_NATURAL_KEY_SQL = _MORE_SQL["tracks_by_natural_key"]
+LIVE_RECORDS_SQL = _MORE_SQL["live_records"]
+NAME_AMBIGUITY_SQL = _MORE_SQL["name_ambiguity"]
+VIDEO_METADATA_SQL = _MORE_SQL["video_metadata"]
+DOCUMENT_FIELDS_SQL = _MORE_SQL["document_fields"]

@@ -350,3 +350,45 @@ VALIDATE_VIDEO_SQL = _RULE_SQL["video"]
 VALIDATE_AUDIO_SQL = _RULE_SQL["audio"]
 VALIDATE_ALBUM_URLS_SQL = _RULE_SQL["album_urls"]
 VALIDATE_CONTRIBUTIONS_SQL = _RULE_SQL["contributions"]
+
+
+def _lowered_rule_sql() -> dict[str, str]:
+    from cadenza.sources.sheets import conform_sql_ctes
+
+    versions = "WITH " + conform_sql_ctes("Version_done", "conf") + """,
+x AS (SELECT *, lower(remix_url) AS ru, lower(remix_artist) AS ra, lower(live_url) AS lu, lower(live_venue) AS lv,
+             coalesce(try_cast(lower(live_year) AS INTEGER), 0) AS yr FROM conf)
+SELECT workbook_id, tab, row_no, upper(track_id) AS track_id FROM x
+WHERE NOT (((length(ru) = 43 AND ra <> '') OR (ru = '' AND ra = ''))
+           AND ((length(lu) = 43 AND lv <> '' AND (yr = 0 OR yr BETWEEN 1950 AND 2030)) OR (lu = '' AND lv = '' AND yr = 0)))
+"""
+    images = ("WITH " + conform_sql_ctes("Artist_image", "a") + "," + conform_sql_ctes("Album_image", "b") + """,
+u AS (SELECT workbook_id, tab, row_no, lower(uuid) AS k, lower(memo) AS m, lower(url_to_add) AS url,
+             lower(assignee) AS who, false AS is_album FROM a
+      UNION ALL
+      SELECT workbook_id, tab, row_no, lower(uuid), lower(memo), lower(url_to_add), lower(assignee), true FROM b)
+SELECT workbook_id, tab, row_no, upper(k) AS uuid FROM u
+WHERE NOT ((m = 'ok' AND url = '' AND k <> '') OR (m = 'added' AND url <> '' AND k <> '')
+           OR (is_album AND m = 'not found' AND url = 'none' AND k <> '') OR who = 'no need to check')
+""")
+    wiki = ("WITH " + conform_sql_ctes("Artist_wiki", "aw") + "," + conform_sql_ctes("Album_wiki", "bw") + ","
+            + conform_sql_ctes("Track_wiki", "tw") + """,
+u AS (SELECT workbook_id, tab, row_no, uuid AS k, memo, url_to_add, content_to_add, assignee, false AS is_album FROM aw
+      UNION ALL SELECT workbook_id, tab, row_no, uuid, memo, url_to_add, content_to_add, assignee, true FROM bw
+      UNION ALL SELECT workbook_id, tab, row_no, id, memo, url_to_add, content_to_add, assignee, false FROM tw),
+x AS (SELECT workbook_id, tab, row_no, lower(k) AS k, lower(memo) AS m, lower(url_to_add) AS url,
+             lower(content_to_add) AS c, lower(assignee) AS who, is_album FROM u)
+SELECT workbook_id, tab, row_no, upper(k) AS key FROM x
+WHERE NOT ((m = 'ok' AND url = '' AND k <> '' AND (NOT is_album OR c = ''))
+           OR (m IN ('added', 'not ok') AND starts_with(url, 'https://en.wikinfo.test/') AND k <> ''
+               AND (NOT is_album OR c <> ''))
+           OR (m IN ('not found', 'not ok') AND url = 'none' AND k <> '' AND (NOT is_album OR c = 'none'))
+           OR who = 'no need to check')
+""")
+    return {"versions": versions, "images": images, "wiki": wiki}
+
+
+_LOWERED_SQL = _lowered_rule_sql()
+VALIDATE_VERSIONS_SQL = _LOWERED_SQL["versions"]
+VALIDATE_IMAGES_SQL = _LOWERED_SQL["images"]
+VALIDATE_WIKI_SQL = _LOWERED_SQL["wiki"]
