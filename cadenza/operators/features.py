@@ -200,3 +200,57 @@ z AS (
   FROM absence_records, s)
 SELECT * FROM z WHERE z IS NULL OR abs(z) <= 2
 """
+
+def _impute_sql() -> str:
+    numeric = ["employee_id", "reason_for_absence", "transportation_expense", "distance_to_work", "age",
+               "daily_work_load_average", "body_mass_index", "education", "children", "pets"]
+    stats = ", ".join(f"avg({c}) AS m_{c}, count(*) FILTER (WHERE {c} IS NULL) AS n_{c}" for c in numeric)
+    filled = {c: f"CASE WHEN n_{c} > 0 THEN coalesce(CAST({c} AS DOUBLE), m_{c}) ELSE {c} END AS {c}" for c in numeric}
+    order = ["employee_id", "reason_for_absence", "absence_date", "transportation_expense", "distance_to_work", "age",
+             "daily_work_load_average", "body_mass_index", "education", "children", "pets", "absenteeism_time_in_hours"]
+    select = ", ".join(filled.get(c, "coalesce(absence_date, 'unknown') AS absence_date" if c == "absence_date" else c)
+                       for c in order)
+    return f"WITH m AS (SELECT {stats} FROM absence_records) SELECT {select} FROM absence_records, m"
+
+
+IMPUTE_SQL = _impute_sql()
+
+STANDARDIZE_SQL = """
+WITH s AS (SELECT avg(transportation_expense) AS m1, stddev_pop(transportation_expense) AS s1,
+                  avg(age) AS m2, stddev_pop(age) AS s2,
+                  avg(daily_work_load_average) AS m3, stddev_pop(daily_work_load_average) AS s3 FROM absence_records)
+SELECT employee_id, absence_date,
+       CASE WHEN s1 = 0 THEN CASE WHEN transportation_expense IS NOT NULL THEN 0.0 END
+            ELSE (transportation_expense - m1) / s1 END AS transportation_expense,
+       CASE WHEN s2 = 0 THEN CASE WHEN age IS NOT NULL THEN 0.0 END ELSE (age - m2) / s2 END AS age,
+       CASE WHEN s3 = 0 THEN CASE WHEN daily_work_load_average IS NOT NULL THEN 0.0 END
+            ELSE (daily_work_load_average - m3) / s3 END AS daily_work_load_average
+FROM absence_records, s
+"""
+
+MINMAX_SCALE_SQL = """
+WITH s AS (SELECT min(distance_to_work) AS a1, max(distance_to_work) AS b1, min(body_mass_index) AS a2,
+                  max(body_mass_index) AS b2 FROM absence_records)
+SELECT employee_id, absence_date,
+       CASE WHEN b1 = a1 THEN CASE WHEN distance_to_work IS NOT NULL THEN 0.0 END
+            ELSE CAST(distance_to_work - a1 AS DOUBLE) / (b1 - a1) END AS distance_to_work,
+       CASE WHEN b2 = a2 THEN CASE WHEN body_mass_index IS NOT NULL THEN 0.0 END
+            ELSE CAST(body_mass_index - a2 AS DOUBLE) / (b2 - a2) END AS body_mass_index
+FROM absence_records, s
+"""
+
+LOG_SCALE_SQL = """
+SELECT employee_id, absence_date,
+       CASE WHEN transportation_expense > 0 THEN ln(transportation_expense) END AS transportation_expense
+FROM absence_records
+"""
+
+IQR_OUTLIERS_SQL = """
+WITH q AS (SELECT quantile_cont(transportation_expense, 0.25) AS q1, quantile_cont(transportation_expense, 0.75) AS q3
+           FROM absence_records),
+f AS (SELECT q1, q3, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT employee_id, absence_date, transportation_expense AS value FROM absence_records, f
+WHERE transportation_expense IS NULL
+   OR (q3 <> q1 AND transportation_expense > lo AND transportation_expense < hi)
+   OR (q3 = q1 AND transportation_expense >= lo AND transportation_expense <= hi)
+"""

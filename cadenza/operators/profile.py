@@ -251,3 +251,40 @@ SELECT education, children, count(employee_id) AS employee_id, count(reason_for_
 FROM absence_records WHERE education IS NOT NULL AND children IS NOT NULL
 GROUP BY education, children
 """
+
+SANITIZE_SCHEMA_SQL = """
+SELECT employee_id, reason_for_absence, absence_date, transportation_expense, distance_to_work, age,
+       daily_work_load_average, body_mass_index, try_cast(education AS TINYINT) AS education,
+       try_cast(children AS TINYINT) AS children, try_cast(pets AS TINYINT) AS pets, absenteeism_time_in_hours
+FROM absence_records
+"""
+
+BOX_SUMMARY_SQL = """
+WITH v AS (SELECT education AS g, CAST(transportation_expense AS DOUBLE) AS v FROM absence_records
+           WHERE transportation_expense IS NOT NULL),
+q AS (SELECT g, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM v GROUP BY g),
+f AS (SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.g AS group_value, f.n, f.q1, f.median, f.q3, f.iqr,
+       min(v.v) FILTER (WHERE v.v >= f.lo) AS lower_whisker, max(v.v) FILTER (WHERE v.v <= f.hi) AS upper_whisker,
+       count(*) FILTER (WHERE v.v < f.lo OR v.v > f.hi) AS n_outliers
+FROM f JOIN v ON v.g IS NOT DISTINCT FROM f.g
+GROUP BY f.g, f.n, f.q1, f.median, f.q3, f.iqr
+"""
+
+HISTOGRAM_SQL = """
+WITH v AS (SELECT CAST(daily_work_load_average AS DOUBLE) AS v FROM absence_records
+           WHERE daily_work_load_average IS NOT NULL),
+s AS (SELECT count(*) AS n, min(v) AS lo, max(v) AS hi, stddev_samp(v) AS sd FROM v),
+b AS (SELECT *, CASE WHEN hi = lo THEN 1 ELSE 25 END AS nb, (hi - lo) / (CASE WHEN hi = lo THEN 1 ELSE 25 END) AS w,
+             sd * pow(n, -0.2) AS h FROM s),
+bins AS (SELECT r.i AS bin, b.lo + r.i * b.w AS lower, CASE WHEN b.nb = 1 THEN b.hi ELSE b.lo + (r.i + 1) * b.w END AS upper,
+                CASE WHEN b.nb = 1 THEN b.lo ELSE b.lo + (r.i + 0.5) * b.w END AS c, b.n, b.h
+         FROM b, generate_series(0, b.nb - 1) AS r(i)),
+cnt AS (SELECT CASE WHEN b.nb = 1 THEN 0 ELSE least(CAST(floor((v.v - b.lo) / b.w) AS INTEGER), b.nb - 1) END AS bin,
+               count(*) AS c FROM v, b GROUP BY 1),
+dens AS (SELECT bins.bin, sum(exp(-0.5 * pow((bins.c - v.v) / bins.h, 2))) / (bins.n * bins.h * sqrt(2 * pi())) AS d
+         FROM bins, v WHERE bins.h > 0 GROUP BY bins.bin, bins.n, bins.h)
+SELECT CAST(bins.bin AS INTEGER) AS bin, bins.lower, bins.upper, coalesce(cnt.c, 0) AS count, dens.d AS density
+FROM bins LEFT JOIN cnt ON cnt.bin = bins.bin LEFT JOIN dens ON dens.bin = bins.bin
+"""

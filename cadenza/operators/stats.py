@@ -370,3 +370,17 @@ def stationarity(crawlingtasks: DataFrame, lags: int = 1) -> DataFrame:
     return per_series.groupBy("actionid").applyInPandas(
         finish, "actionid string, nobs long, adf double, p_value double, crit_1 double, crit_5 double, "
                 "crit_10 double")
+
+
+# Independent SQL (DuckDB dialect) stating the result of ``shape_moments``.
+SHAPE_MOMENTS_SQL = """
+WITH v AS (SELECT education AS g, CAST(daily_work_load_average AS DOUBLE) AS x FROM absence_records
+           WHERE daily_work_load_average IS NOT NULL),
+m AS (SELECT g, count(*) AS n, avg(x) AS mu FROM v GROUP BY g),
+c AS (SELECT m.g, m.n, avg(pow(v.x - m.mu, 2)) AS m2, avg(pow(v.x - m.mu, 3)) AS m3, avg(pow(v.x - m.mu, 4)) AS m4
+      FROM v JOIN m ON v.g IS NOT DISTINCT FROM m.g GROUP BY m.g, m.n)
+SELECT g AS group_value, n, CASE WHEN m2 > 0 THEN m3 / pow(m2, 1.5) END AS skewness,
+       CASE WHEN m2 > 0 THEN m4 / pow(m2, 2) - 3 END AS excess_kurtosis,
+       CASE WHEN n > 300 THEN coalesce(abs(m3 / pow(m2, 1.5)) < 2 AND abs(m4 / pow(m2, 2) - 3) < 7, false) END AS normal
+FROM c
+"""

@@ -44,11 +44,14 @@ def small(data_root) -> str:
 
 
 def normalise(value):
-    """Comparable form of a cell: floats rounded, NaN and None alike, nested lists kept."""
+    """Comparable form of a cell: numbers as rounded floats, NaN and None alike, nested lists kept."""
     if value is None:
         return None
-    if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
+    if isinstance(value, bool):
+        return value
+    if isinstance(value, (int, float)):
+        # Numbers compare by value; column types are checked separately.
+        return None if math.isnan(value) else round(float(value), 6)
     if isinstance(value, (list, tuple)):
         return tuple(normalise(v) for v in value)
     return value
