@@ -288,3 +288,30 @@ dens AS (SELECT bins.bin, sum(exp(-0.5 * pow((bins.c - v.v) / bins.h, 2))) / (bi
 SELECT CAST(bins.bin AS INTEGER) AS bin, bins.lower, bins.upper, coalesce(cnt.c, 0) AS count, dens.d AS density
 FROM bins LEFT JOIN cnt ON cnt.bin = bins.bin LEFT JOIN dens ON dens.bin = bins.bin
 """
+
+
+def _table_profile_sql() -> str:
+    columns = [("employee_id", "bigint"), ("reason_for_absence", "int"), ("absence_date", "string"),
+               ("transportation_expense", "int"), ("distance_to_work", "int"), ("age", "int"),
+               ("daily_work_load_average", "double"), ("body_mass_index", "int"), ("education", "int"),
+               ("children", "int"), ("pets", "int"), ("absenteeism_time_in_hours", "int")]
+    parts = []
+    for name, dtype in columns:
+        numeric = dtype != "string"
+        # Most frequent value; ties go to the smallest (numbers compare as numbers).
+        mode = (f"(SELECT CAST(v AS VARCHAR) FROM (SELECT {name} AS v, count(*) AS cnt FROM absence_records "
+                f"WHERE {name} IS NOT NULL GROUP BY 1 ORDER BY cnt DESC, v ASC LIMIT 1))")
+        mode_count = (f"(SELECT max(cnt) FROM (SELECT count(*) AS cnt FROM absence_records "
+                      f"WHERE {name} IS NOT NULL GROUP BY {name}))")
+        stats = (f"avg({name}), quantile_cont({name}, 0.5), stddev_samp({name}), CAST(min({name}) AS DOUBLE), "
+                 f"CAST(max({name}) AS DOUBLE)") if numeric else "NULL, NULL, NULL, NULL, NULL"
+        zero = f"count(*) FILTER (WHERE {name} = 0)" if numeric else "0"
+        parts.append(
+            f"SELECT '{name}' AS column_name, '{dtype}' AS data_type, count(DISTINCT {name}) AS n_distinct, "
+            f"count(*) FILTER (WHERE {name} IS NULL) AS n_missing, {zero} AS n_zero, {mode} AS mode, "
+            f"{mode_count} AS mode_count, {stats} FROM absence_records")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Independent SQL (DuckDB dialect) stating the data dictionary of the absence records.
+TABLE_PROFILE_REPORT_SQL = _table_profile_sql()
