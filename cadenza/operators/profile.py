@@ -303,8 +303,10 @@ def _table_profile_sql() -> str:
                 f"WHERE {name} IS NOT NULL GROUP BY 1 ORDER BY cnt DESC, v ASC LIMIT 1))")
         mode_count = (f"(SELECT max(cnt) FROM (SELECT count(*) AS cnt FROM absence_records "
                       f"WHERE {name} IS NOT NULL GROUP BY {name}))")
-        stats = (f"avg({name}), quantile_cont({name}, 0.5), stddev_samp({name}), CAST(min({name}) AS DOUBLE), "
-                 f"CAST(max({name}) AS DOUBLE)") if numeric else "NULL, NULL, NULL, NULL, NULL"
+        stats = (f"avg({name}) AS mean, quantile_cont({name}, 0.5) AS median, stddev_samp({name}) AS std, "
+                 f"CAST(min({name}) AS DOUBLE) AS min, CAST(max({name}) AS DOUBLE) AS max") if numeric else (
+            "CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS median, CAST(NULL AS DOUBLE) AS std, "
+            "CAST(NULL AS DOUBLE) AS min, CAST(NULL AS DOUBLE) AS max")
         zero = f"count(*) FILTER (WHERE {name} = 0)" if numeric else "0"
         parts.append(
             f"SELECT '{name}' AS column_name, '{dtype}' AS data_type, count(DISTINCT {name}) AS n_distinct, "
