@@ -18,7 +18,10 @@ from cadenza.functions.payloads import (CONTRIBUTION_EXT, CONTRIBUTION_INFO, med
                                         task_view)
 from cadenza.functions.substring_index import contains_pairs
 from cadenza.operators.ordering import global_rank, top_per_group, top_rows
-from cadenza.sources.sheets import conform
+from cadenza.sources.sheets import conform, conform_kinds
+
+# Longest name list matched without a join.
+SMALL_NAME_LIST = 1000
 
 
 def fold(c) -> Column:
@@ -101,8 +104,8 @@ def task_outputs(crawlingtasks: DataFrame, datasources: DataFrame, as_of: str =
 
 def sheet_subject_ids(sheet_rows: DataFrame) -> DataFrame:
     """Distinct uuids named in artist and album image sheets."""
-    parts = [conform(sheet_rows, k).select("uuid") for k in ("Artist_image", "Album_image")]
-    return parts[0].unionByName(parts[1]).filter(not_blank("uuid")).distinct()
+    lines = conform_kinds(sheet_rows, ["Artist_image", "Album_image"]).select("uuid")
+    return lines.filter(not_blank("uuid")).distinct()
 
 
 def image_task_subjects(crawlingtasks: DataFrame, artists: DataFrame, albums: DataFrame, subject_ids: DataFrame,
@@ -185,6 +188,17 @@ def releases_by_artist_names(releases: DataFrame, names: DataFrame) -> DataFrame
     wanted = names.select(F.lower(F.col("name")).alias("_needle"), "name").distinct()
     rel = releases.select(F.col("id").alias("release_id"), "track_title", "track_artist", "duration",
                           F.concat_ws("\u0000", F.lower("album_artist"), F.lower("track_artist")).alias("_hay"))
+    # A short list (checked by fetching at most one row past the bound) is matched with a
+    # literal array on each release, with no join; longer lists use the n-gram index join.
+    few = wanted.filter(F.length("_needle") > 0).limit(SMALL_NAME_LIST + 1).collect()
+    if len(few) <= SMALL_NAME_LIST:
+        if not few:
+            return rel.limit(0).withColumn("name", F.lit(None).cast("string")).drop("_hay")
+        table = F.array(*[F.struct(F.lit(r["_needle"]).alias("needle"), F.lit(r["name"]).alias("name"))
+                          for r in few])
+        hits = F.filter(table, lambda t: F.col("_hay").contains(t.needle))
+        return rel.select("*", F.explode(hits).alias("_m")).select(
+            "release_id", "track_title", "track_artist", "duration", F.col("_m.name").alias("name"))
     pairs = contains_pairs(rel, "_hay", wanted, "_needle")
     return pairs.drop("_hay", "_needle")
 
@@ -273,8 +287,8 @@ def review_cutoff(pointlogs: DataFrame) -> DataFrame:
 
 def sheet_video_urls(sheet_rows: DataFrame, prefix: str = "https://clipsharer.test/") -> DataFrame:
     """Distinct video URLs requested in audio and video sheets."""
-    parts = [conform(sheet_rows, k).select(F.col("url_to_add").alias("url")) for k in ("MP_3", "MP_4")]
-    return parts[0].unionByName(parts[1]).filter(F.col("url").startswith(prefix)).distinct()
+    lines = conform_kinds(sheet_rows, ["MP_3", "MP_4"]).select(F.col("url_to_add").alias("url"))
+    return lines.filter(F.col("url").startswith(prefix)).distinct()
 
 
 def video_metadata(urls: DataFrame, datasources: DataFrame) -> DataFrame:
@@ -383,9 +397,8 @@ def log_difference(crawlingtasks: DataFrame) -> DataFrame:
 
 def url_keys(sheet_rows: DataFrame) -> DataFrame:
     """Store album id and region of the album links in album and contribution sheets."""
-    parts = [conform(sheet_rows, k).select("workbook_id", "tab", "row_no", F.col("itune_album_url").alias("url"))
-             for k in ("S_11", "C_11")]
-    lines = parts[0].unionByName(parts[1])
+    lines = conform_kinds(sheet_rows, ["S_11", "C_11"]).select(
+        "workbook_id", "tab", "row_no", F.col("itune_album_url").alias("url"))
     return lines.select("workbook_id", "tab", "row_no", "url", album_id_from_url("url").alias("album_id"),
                         region_from_url("url").alias("region"))
 

@@ -18,7 +18,7 @@ from cadenza.functions.columns import (album_id_from_url, is_blank, json_str, no
 from cadenza.operators.requests import keep_first
 from cadenza.operators.validation import (album_url_allowed, audio_allowed, contribution_allowed, image_allowed,
                                           image_lines, lowered, video_allowed)
-from cadenza.sources.sheets import conform
+from cadenza.sources.sheets import conform, conform_kinds
 
 CONTRIBUTION_PRIORITY = 1997
 
@@ -184,12 +184,13 @@ def patch_batch_rows(sheet_rows: DataFrame, releases: DataFrame, review_date: st
 
 def retire_media(sheet_rows: DataFrame, datasources: DataFrame) -> DataFrame:
     """Live media rows to retire for lines that call the current video wrong and give no new one."""
-    parts = []
-    for kind, link, fmt in (("MP_4", "mp4_link", "MP4_FULL"), ("MP_3", "mp3_link", "MP3_FULL")):
-        lines = conform(sheet_rows, kind).filter((F.col("memo") == "not ok") & (F.col("url_to_add") == "none"))
-        parts.append(lines.select("workbook_id", "tab", "row_no", "track_id", F.col(link).alias("old_url"),
-                                  F.lit(fmt).alias("format_id")))
-    lines = parts[0].unionByName(parts[1])
+    lines = conform_kinds(sheet_rows, ["MP_4", "MP_3"]).filter(
+        (F.col("memo") == "not ok") & (F.col("url_to_add") == "none"))
+    is_video = F.col("kind") == "MP_4"
+    lines = lines.select(
+        "workbook_id", "tab", "row_no", "track_id",
+        F.when(is_video, F.col("mp4_link")).otherwise(F.col("mp3_link")).alias("old_url"),
+        F.when(is_video, F.lit("MP4_FULL")).otherwise(F.lit("MP3_FULL")).alias("format_id"))
     media = datasources.filter(F.col("valid") == 1).select(
         F.col("id").alias("media_id"), F.col("track_id").alias("_track"), F.col("source_uri").alias("_uri"),
         F.col("format_id").alias("_fmt"))

@@ -171,19 +171,15 @@ def validate_images(sheet_rows: DataFrame) -> DataFrame:
 
 def image_lines(sheet_rows: DataFrame) -> DataFrame:
     """Artist image lines (retry tabs included) and album image lines, flagged by ``_album``."""
-    artist = conform(sheet_rows, "Artist_image").withColumn("_album", F.lit(False))
-    album = conform(sheet_rows, "Album_image").withColumn("_album", F.lit(True))
-    return artist.unionByName(album)
+    lines = conform_kinds(sheet_rows, ["Artist_image", "Album_image"])
+    return lines.withColumn("_album", F.col("kind") == "Album_image").drop("kind")
 
 
 def _wiki_lines(sheet_rows: DataFrame) -> DataFrame:
-    cols = ["memo", "url_to_add", "content_to_add", "assignee"]
-    parts = []
-    for kind, key in (("Artist_wiki", "uuid"), ("Album_wiki", "uuid"), ("Track_wiki", "id")):
-        lines = conform(sheet_rows, kind)
-        parts.append(lines.select("workbook_id", "tab", "row_no", F.col(key).alias("key"), *cols,
-                                  F.lit(kind == "Album_wiki").alias("_album")))
-    return reduce(DataFrame.unionByName, parts)
+    lines = conform_kinds(sheet_rows, ["Artist_wiki", "Album_wiki", "Track_wiki"])
+    key = F.when(F.col("kind") == "Track_wiki", F.col("id")).otherwise(F.col("uuid"))
+    return lines.select("workbook_id", "tab", "row_no", key.alias("key"), "memo", "url_to_add", "content_to_add",
+                        "assignee", (F.col("kind") == "Album_wiki").alias("_album"))
 
 
 def validate_wiki(sheet_rows: DataFrame) -> DataFrame:
