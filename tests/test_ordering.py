@@ -48,3 +48,15 @@ def test_contains_pairs_matches_brute_force(spark):
     got = sorted((r.tid, r.name) for r in contains_pairs(t, "text", n, "name").collect())
     expected = sorted((i, s) for i, txt in enumerate(texts) for s in names if s and s in txt)
     assert got == expected
+
+
+def test_artist_name_matching_paths_agree(spark, small, monkeypatch):
+    from cadenza.operators import catalog
+    from cadenza.sources.tables import Catalog
+
+    cat = Catalog(spark, small)
+    names = catalog.sheet_album_artists(cat.sheet_rows)
+    short = sorted(tuple(r) for r in catalog.releases_by_artist_names(cat.releases, names).collect())
+    monkeypatch.setattr(catalog, "SMALL_NAME_LIST", 0)
+    joined = sorted(tuple(r) for r in catalog.releases_by_artist_names(cat.releases, names).collect())
+    assert short == joined and len(short) > 0
