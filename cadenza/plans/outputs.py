@@ -18,12 +18,15 @@ LINE_KEY = ["workbook_id", "tab", "row_no"]
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for job state: the cluster's checkpoint folder. When none is set
-    (local runs and tests) a fresh local folder is made and registered."""
+    """Shared folder for job state: the cluster's checkpoint folder. When none is set,
+    local-mode sessions (local runs and tests) get a fresh local folder; a cluster session
+    fails instead, since a folder on one machine's disk is not shared by the executors."""
     current = spark.sparkContext.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder before running this job on a cluster")
         current = tempfile.mkdtemp(prefix="cadenza-")
         spark.sparkContext.setCheckpointDir(current)
         current = spark.sparkContext.getCheckpointDir() or current

@@ -42,3 +42,35 @@ def test_beside_lines_fills_blanks(spark):
     res = spark.createDataFrame([("w", "MP_4", 2, "t1")], "workbook_id string, tab string, row_no long, task_id string")
     got = sorted((r.row_no, r.task_id) for r in outputs.beside_lines(lines, res, ["task_id"]).collect())
     assert got == [(2, "t1"), (3, "")]
+
+
+class _StubContext:
+    def __init__(self, master):
+        self.master = master
+
+    def getCheckpointDir(self):
+        return None
+
+
+class _StubConf:
+    def get(self, key, default=None):
+        return default
+
+
+class _StubSession:
+    """Stands in for a session without a checkpoint folder; the master URL is made up for the test."""
+
+    def __init__(self, master):
+        self.sparkContext = _StubContext(master)
+        self.conf = _StubConf()
+
+
+def test_work_root_refuses_local_folder_on_cluster():
+    import pytest
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        outputs.work_root(_StubSession("spark://cluster-head:7077"))
+
+
+def test_work_root_uses_session_checkpoint_folder(spark):
+    assert outputs.work_root(spark) == spark.sparkContext.getCheckpointDir()
