@@ -158,9 +158,21 @@ def exp_expr(c: str) -> Column:
     return F.exp(F.col(c))
 
 
-def fit_levels(df: DataFrame, column: str) -> list:
-    """Distinct non-null levels of a categorical column, sorted ascending."""
-    return sorted(r[0] for r in df.select(column).distinct().filter(F.col(column).isNotNull()).collect())
+# One-hot output gets one column per level, so the level list sets the schema width.
+# A column with more distinct values than this is not categorical; encoding it is refused.
+MAX_LEVELS = 1000
+
+
+def fit_levels(df: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> list:
+    """Distinct non-null levels of a categorical column, sorted ascending.
+
+    At most ``max_levels + 1`` values reach the Spark driver; more levels than the limit
+    raise instead of silently dropping some."""
+    found = (df.select(column).filter(F.col(column).isNotNull()).distinct()
+             .limit(max_levels + 1).collect())
+    if len(found) > max_levels:
+        raise ValueError(f"{column} has more than {max_levels} distinct values; it is not a categorical column")
+    return sorted(r[0] for r in found)
 
 
 def one_hot_exprs(column: str, levels: list, prefix: str | None = None) -> list[Column]:
