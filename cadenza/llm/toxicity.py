@@ -101,7 +101,7 @@ def grades_from_flags(rows: list[np.ndarray], toxic: np.ndarray, least_texts: in
     return np.where(toxic, 1 + (amount > np.median(amount[toxic])), 0)
 
 
-def fit(docs: DataFrame, labels: DataFrame, texts_per_class: int = 3000, id_col: str = "doc_id", text_col: str = "text",
+def fit(docs: DataFrame, labels: DataFrame, texts_per_class: int = 2000, id_col: str = "doc_id", text_col: str = "text",
         label_col: str = "toxic") -> SeverityModel:
     """Train on about ``texts_per_class`` whole labelled texts, toxic and other, chosen by a hash
     of the id. Rows without id, text or label are passed over, and so are ids whose labels
@@ -115,14 +115,14 @@ def fit(docs: DataFrame, labels: DataFrame, texts_per_class: int = 3000, id_col:
     chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share[F.col("flag")] * (1 << 20)).select("id", "flag")
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).where("text is not null")
 
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf("binary")
     def found(texts: pd.Series) -> pd.Series:
-        return pd.Series([feature_ids(t) for t in texts])
+        return pd.Series([feature_ids(t).tobytes() for t in texts])
 
     # The sample's size is bounded above, so each task can hold its ids.
     sample = texts.join(F.broadcast(chosen), "id").select("id", "flag", found("text").alias("found"))
     rows = sorted(sample.collect(), key=lambda r: (r["id"], r["found"]))
-    hashes, toxic = [np.array(r["found"], dtype=np.int64) for r in rows], np.array([r["flag"] > 0 for r in rows], dtype=bool)
+    hashes, toxic = [np.frombuffer(r["found"], np.int64) for r in rows], np.array([r["flag"] > 0 for r in rows], dtype=bool)
     return train(hashes, grades_from_flags(hashes, toxic))
 
 
