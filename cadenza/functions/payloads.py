@@ -30,8 +30,6 @@ MEDIA_EXT = T.StructType([
 ])
 CONTRIBUTION_INFO = _strings("email", "youtube_url", "content_type", "comment")
 CONTRIBUTION_EXT = _strings("crawler_id")
-WIKI_INFO = T.StructType([T.StructField("wiki_url", T.StringType()),
-                          T.StructField("wiki", _strings("brief"))])
 
 _JSON_OPTS = {"mode": "PERMISSIVE"}
 

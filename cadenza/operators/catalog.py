@@ -7,6 +7,9 @@ id. Names and titles compare case-insensitively after trimming; ids and URLs exa
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,11 +21,9 @@ from cadenza.functions.payloads import (CONTRIBUTION_EXT, CONTRIBUTION_INFO, med
                                         task_view)
 from cadenza.functions.substring_index import contains_pairs
 from cadenza.operators.ordering import global_rank, top_per_group, top_rows
+from cadenza.session import shared_folder
 from cadenza.sources.sheets import conform, conform_kinds
 
-# Longest name list matched without a join.
-SMALL_NAME_LIST = 1000
-
 
 def fold(c) -> Column:
     """Case-insensitive comparison key: trimmed and lower-cased (accents kept)."""
@@ -159,18 +160,19 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
 
 
-def checked_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                      sample: int = 20) -> DataFrame:
+def checked_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Left join that fails when ``right`` repeats a key (many-to-one is required).
 
-    The check is one aggregate over the right side; only a bounded sample of the
-    repeated keys is brought back to name them in the error.
+    All repeated keys with their counts are then in a Parquet table in the session's shared
+    folder; the error names its path, how many keys it holds, and the first of them.
     """
     dups = duplicate_keys(right, right_key)
-    found = dups.limit(sample).collect()
-    if found:
-        keys = ", ".join(str(r[right_key]) for r in found)
-        raise DuplicateKeyError(f"right side repeats {right_key}: {keys}")
+    if not dups.isEmpty():
+        path = os.path.join(shared_folder(right.sparkSession), f"repeated-{right_key}-{uuid.uuid4().hex}")
+        dups.write.parquet(path)
+        stored = right.sparkSession.read.parquet(path)
+        first = ", ".join(str(r[right_key]) for r in stored.orderBy(right_key).limit(20).collect())
+        raise DuplicateKeyError(f"right side repeats {stored.count()} values of {right_key}, all listed in {path}: {first}")
     return left.join(right, left[left_key] == right[right_key], "left")
 
 
@@ -188,17 +190,6 @@ def releases_by_artist_names(releases: DataFrame, names: DataFrame) -> DataFrame
     wanted = names.select(F.lower(F.col("name")).alias("_needle"), "name").distinct()
     rel = releases.select(F.col("id").alias("release_id"), "track_title", "track_artist", "duration",
                           F.concat_ws("\u0000", F.lower("album_artist"), F.lower("track_artist")).alias("_hay"))
-    # A short list (checked by fetching at most one row past the bound) is matched with a
-    # literal array on each release, with no join; longer lists use the n-gram index join.
-    few = wanted.filter(F.length("_needle") > 0).limit(SMALL_NAME_LIST + 1).collect()
-    if len(few) <= SMALL_NAME_LIST:
-        if not few:
-            return rel.limit(0).withColumn("name", F.lit(None).cast("string")).drop("_hay")
-        table = F.array(*[F.struct(F.lit(r["_needle"]).alias("needle"), F.lit(r["name"]).alias("name"))
-                          for r in few])
-        hits = F.filter(table, lambda t: F.col("_hay").contains(t.needle))
-        return rel.select("*", F.explode(hits).alias("_m")).select(
-            "release_id", "track_title", "track_artist", "duration", F.col("_m.name").alias("name"))
     pairs = contains_pairs(rel, "_hay", wanted, "_needle")
     return pairs.drop("_hay", "_needle")
 
@@ -232,10 +223,10 @@ def artist_media_counts(releases: DataFrame, tracks: DataFrame, datasources: Dat
             .select("name", F.coalesce("n_pairs", F.lit(0)).cast("bigint").alias("n_pairs")))
 
 
-def sheet_album_artists(sheet_rows: DataFrame) -> DataFrame:
-    """Distinct artist names typed in album sheets, trimmed (blank left out)."""
-    return conform(sheet_rows, "S_11").select(F.col("album_artist").alias("name")).filter(
-        not_blank("name")).distinct()
+def sheet_album_artists(sheet_rows: DataFrame, blank: bool = False) -> DataFrame:
+    """Distinct artist names typed in album sheets, trimmed; the blank name only if asked for."""
+    names = conform(sheet_rows, "S_11").select(F.col("album_artist").alias("name")).distinct()
+    return names if blank else names.filter(not_blank("name"))
 
 
 def name_ambiguity(names: DataFrame, artists: DataFrame) -> DataFrame:
@@ -340,7 +331,8 @@ def contribution_queue(pointlogs: DataFrame, crawlingtasks: DataFrame, album_tra
     out = joined.select("pointlog_id", "created_at", "email", "youtube_url", "content_type", "task_id",
                         "task_status", "track_id", "track_title", "album_uuid", "album_title", "media_id",
                         "media_format")
-    return global_rank(out, [F.col("created_at").desc(), F.col("pointlog_id").desc()])
+    ranked = global_rank(out, [F.col("created_at").desc(), F.col("pointlog_id").desc()])
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def document_search(crawlingtasks: DataFrame, hour: str = "2024-06-30 14:00:00", cap: int = 10000) -> DataFrame:
@@ -408,14 +400,6 @@ def duration_ms(releases: DataFrame) -> DataFrame:
     return releases.select(F.col("id").alias("release_id"), "duration", hms_to_ms("duration").alias("duration_ms"))
 
 
-def store_album_id(c) -> Column:
-    return album_id_from_url(c)
-
-
-def store_region(c) -> Column:
-    return region_from_url(c)
-
-
 # Independent SQL (DuckDB dialect, tables as views under their names) stating the
 # result of several queries above; the tests compare each query with its statement.
 
@@ -595,10 +579,10 @@ FROM r LEFT JOIN t ON t.tt = lower({_sql_trim('r.track_title')}) AND t.ta = lowe
     out["live_records"] = "WITH " + conform_sql_ctes("MP_4", "conf") + """,
 m AS (SELECT id AS media_id, track_id, source_uri, created_at FROM datasources
       WHERE valid = 1 AND format_id = 'MP4_FULL' AND track_id IN (SELECT track_id FROM conf WHERE track_id <> ''))
-SELECT *, CAST(row_number() OVER (ORDER BY created_at DESC, media_id DESC) AS INTEGER) AS rank FROM m
+SELECT *, row_number() OVER (ORDER BY created_at DESC, media_id DESC) AS rank FROM m
 """
     out["name_ambiguity"] = "WITH " + conform_sql_ctes("S_11", "s") + f""",
-n AS (SELECT DISTINCT lower(album_artist) AS name FROM s WHERE album_artist <> ''),
+n AS (SELECT DISTINCT lower(album_artist) AS name FROM s),
 a AS (SELECT lower({_sql_trim('name')}) AS name, count(*) AS n_live, min(uuid) AS uuid
       FROM artists WHERE valid = 1 GROUP BY 1)
 SELECT n.name, coalesce(a.n_live, 0) AS n_live, a.uuid FROM n LEFT JOIN a ON a.name = n.name

@@ -158,21 +158,10 @@ def exp_expr(c: str) -> Column:
     return F.exp(F.col(c))
 
 
-# One-hot output gets one column per level, so the level list sets the schema width.
-# A column with more distinct values than this is not categorical; encoding it is refused.
-MAX_LEVELS = 1000
-
-
-def fit_levels(df: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> list:
-    """Distinct non-null levels of a categorical column, sorted ascending.
-
-    At most ``max_levels + 1`` values reach the Spark driver; more levels than the limit
-    raise instead of silently dropping some."""
-    found = (df.select(column).filter(F.col(column).isNotNull()).distinct()
-             .limit(max_levels + 1).collect())
-    if len(found) > max_levels:
-        raise ValueError(f"{column} has more than {max_levels} distinct values; it is not a categorical column")
-    return sorted(r[0] for r in found)
+def fit_levels(df: DataFrame, column: str) -> list:
+    """Distinct non-null levels of a categorical column, sorted ascending. Each becomes a
+    column of the one-hot output, so they have to fit on the Spark driver."""
+    return sorted(r[0] for r in df.select(column).filter(F.col(column).isNotNull()).distinct().collect())
 
 
 def one_hot_exprs(column: str, levels: list, prefix: str | None = None) -> list[Column]:
@@ -181,22 +170,6 @@ def one_hot_exprs(column: str, levels: list, prefix: str | None = None) -> list[
     return [F.coalesce((F.col(column) == F.lit(v)).cast("int"), F.lit(0)).alias(f"{prefix}_{v}") for v in levels[1:]]
 
 
-def code_group_flags(reason: str = "reason_for_absence") -> list[Column]:
-    """Four 0/1 flags for reason codes 1-14, 15-17, 18-21 and 22 and above."""
-    r = F.col(reason)
-    spans = [(1, 14), (15, 17), (18, 21)]
-    flags = [F.coalesce(r.between(lo, hi).cast("int"), F.lit(0)).alias(f"reason_{k + 1}")
-             for k, (lo, hi) in enumerate(spans)]
-    flags.append(F.coalesce((r >= 22).cast("int"), F.lit(0)).alias("reason_4"))
-    return flags
-
-
-def education_recode(c: str = "education") -> Column:
-    """1 to 0, 2-4 to 1, anything else NULL."""
-    e = F.col(c)
-    return F.when(e == 1, F.lit(0)).when(e.between(2, 4), F.lit(1))
-
-
 def absence_date(c: str = "absence_date") -> Column:
     return F.try_to_timestamp(F.col(c), F.lit("dd/MM/yyyy"))
 

@@ -1,9 +1,11 @@
 """Ordering helpers that stay distributed.
 
-``global_rank`` numbers rows in a total order without a single-partition window:
-rows are range-partitioned and sorted, each partition is counted, and a running sum
-over the (few) partition counts gives each partition's offset. The partition-count
-table has one row per shuffle partition, so broadcasting it is bounded.
+``global_rank`` numbers rows in a total order without a single-partition window: rows are
+range-partitioned and sorted once and saved with their partition's number, the saved rows
+are counted per partition, and a running sum over these counts gives each partition's
+offset. Counting and numbering read the same saved rows, so they agree however Spark plans
+either of them. The counts have one row per shuffle partition, so broadcasting them is
+bounded.
 """
 
 from __future__ import annotations
@@ -11,19 +13,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.session import saved
+
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    """Add ``name`` = 1-based position of each row in ``order`` (which must be total)."""
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_pid", "_offset", "_first")
-    out = tagged.join(F.broadcast(offsets), "_pid")
-    rank = (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int")
-    return out.withColumn(name, rank).drop("_pid", "_mid", "_offset", "_first")
+    """Add ``name`` = 1-based position (bigint) of each row in ``order``. Rows that ``order``
+    leaves equal may take any order; they are divided among partitions like other rows."""
+    keys = [*order, F.col("_row")]
+    ranged = df.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    placed = saved(ranged.select(*df.columns, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_at")))
+    parts = placed.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = parts.select("_part", (F.coalesce(before, F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    return placed.join(F.broadcast(offsets), "_part").select(*df.columns, (F.col("_at") + F.col("_offset")).alias(name))
 
 
 def top_rows(df: DataFrame, order: list[Column], n: int, name: str = "position") -> DataFrame:

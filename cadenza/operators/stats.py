@@ -76,9 +76,9 @@ def shapiro_wilk(values: np.ndarray) -> tuple[float, float]:
     """Shapiro-Wilk W and p-value by Royston's approximation; (1, 1) for a constant sample."""
     x = np.sort(np.asarray(values, dtype=float))
     n = len(x)
-    ssq = float(((x - x.mean()) ** 2).sum())
-    if ssq == 0:
+    if x[0] == x[-1]:
         return 1.0, 1.0
+    ssq = float(((x - x.mean()) ** 2).sum())
     if n == 3:
         a = np.array([-math.sqrt(0.5), 0.0, math.sqrt(0.5)])
     else:

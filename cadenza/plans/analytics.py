@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.operators import features, models, profile, stats
 from cadenza.plans import outputs
+from cadenza.session import shared_folder
 from cadenza.sources.tables import Catalog
 
 KEEP = ["employee_id", "absence_date"]
@@ -188,7 +189,7 @@ def boosted_classifier_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 def model_path(spark: SparkSession, base_dir: str) -> str:
     """Where the absence model trained on a given table folder is kept."""
     tag = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
-    return os.path.join(outputs.work_root(spark), "models", f"absence-{tag}")
+    return os.path.join(shared_folder(spark), "models", f"absence-{tag}")
 
 
 def train_and_save(spark: SparkSession, base_dir: str, path: str | None = None) -> models.AbsenceModel:

@@ -61,29 +61,34 @@ def checked_left_join(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.album_track_with_album(cat.album_track, cat.albums)
 
 
-def _names(cat: Catalog) -> DataFrame:
-    """Artist names to look up: those typed in the album sheets."""
-    return catalog.sheet_album_artists(cat.sheet_rows)
+def _names(cat: Catalog, names: list[str] | None) -> DataFrame:
+    """Artist names to look up: the given ones, else those typed in the album sheets."""
+    if names is None:
+        return catalog.sheet_album_artists(cat.sheet_rows)
+    return cat.spark.createDataFrame([(name,) for name in names], "name string")
 
 
-def artist_media(spark: SparkSession, base_dir: str, format_id: str = "MP4_FULL") -> DataFrame:
+def artist_media(spark: SparkSession, base_dir: str, format_id: str = "MP4_FULL",
+                 names: list[str] | None = None) -> DataFrame:
     cat = Catalog(spark, base_dir)
-    return catalog.artist_media(cat.releases, cat.tracks, cat.datasources, _names(cat), format_id)
+    return catalog.artist_media(cat.releases, cat.tracks, cat.datasources, _names(cat, names), format_id)
 
 
-def artist_media_counts(spark: SparkSession, base_dir: str, format_id: str = "MP4_FULL") -> DataFrame:
+def artist_media_counts(spark: SparkSession, base_dir: str, format_id: str = "MP4_FULL",
+                        names: list[str] | None = None) -> DataFrame:
     cat = Catalog(spark, base_dir)
-    return catalog.artist_media_counts(cat.releases, cat.tracks, cat.datasources, _names(cat), format_id)
+    return catalog.artist_media_counts(cat.releases, cat.tracks, cat.datasources, _names(cat, names), format_id)
 
 
-def artist_page_similarity(spark: SparkSession, base_dir: str, format_id: str = "MP4_FULL") -> DataFrame:
+def artist_page_similarity(spark: SparkSession, base_dir: str, format_id: str = "MP4_FULL",
+                           names: list[str] | None = None) -> DataFrame:
     cat = Catalog(spark, base_dir)
-    return matching.artist_page_similarity(cat.releases, cat.tracks, cat.datasources, _names(cat), format_id)
+    return matching.artist_page_similarity(cat.releases, cat.tracks, cat.datasources, _names(cat, names), format_id)
 
 
 def name_ambiguity(spark: SparkSession, base_dir: str) -> DataFrame:
     cat = Catalog(spark, base_dir)
-    return catalog.name_ambiguity(_names(cat), cat.artists)
+    return catalog.name_ambiguity(catalog.sheet_album_artists(cat.sheet_rows, blank=True), cat.artists)
 
 
 def latest_task(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -230,7 +235,3 @@ def run_media_storage_audit(spark: SparkSession, base_dir: str, out_dir: str) ->
 
 def media_probe_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.media_probe_metrics(Catalog(spark, base_dir).object_inventory)
-
-
-def stream_work_dir(spark: SparkSession, name: str) -> str:
-    return os.path.join(outputs.work_root(spark), "streams", f"{name}-{outputs.new_run_id()}")

@@ -8,12 +8,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.plans import outputs
+from cadenza.session import shared_folder
 from cadenza.sources.tables import Catalog, table_path
 from cadenza.streaming import status
 
 
 def _run(spark: SparkSession, base_dir: str, kind: str, work_dir: str | None = None) -> DataFrame:
-    work_dir = work_dir or os.path.join(outputs.work_root(spark), "streams", f"{kind}-{outputs.new_run_id()}")
+    work_dir = work_dir or os.path.join(shared_folder(spark), "streams", f"{kind}-{outputs.new_run_id()}")
     cat = Catalog(spark, base_dir)
     query = status.start_monitor(spark, table_path(base_dir, "task_updates"), cat.crawlingtasks, work_dir, kind)
     query.awaitTermination()

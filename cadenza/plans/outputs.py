@@ -8,29 +8,14 @@ as a new snapshot folder and readers pick the newest complete one.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LINE_KEY = ["workbook_id", "tab", "row_no"]
-
+from cadenza.session import shared_folder
 
-def work_root(spark: SparkSession) -> str:
-    """Shared folder for job state: the cluster's checkpoint folder. When none is set,
-    local-mode sessions (local runs and tests) get a fresh local folder; a cluster session
-    fails instead, since a folder on one machine's disk is not shared by the executors."""
-    current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a shared folder before running this job on a cluster")
-        current = tempfile.mkdtemp(prefix="cadenza-")
-        spark.sparkContext.setCheckpointDir(current)
-        current = spark.sparkContext.getCheckpointDir() or current
-    return current
+LINE_KEY = ["workbook_id", "tab", "row_no"]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -78,7 +63,7 @@ def append_new_rows(df: DataFrame, path: str, key: list[str]) -> int:
         stored = spark.read.parquet(path).select(*key).distinct()
         fresh = df.join(stored, key, "left_anti")
     # Materialise once: the count and the write see the same rows.
-    staged_root = work_root(spark)
+    staged_root = shared_folder(spark)
     staged = os.path.join(staged_root, "staging", new_run_id())
     fresh.write.parquet(staged)
     rows = spark.read.parquet(staged)

@@ -160,7 +160,7 @@ def album_crawl_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def batch_completion(spark: SparkSession, base_dir: str) -> DataFrame:
     cat = Catalog(spark, base_dir)
-    return reconcile.batch_completion(cat.sheet_rows, cat.crawlingtasks, cat.artists, cat.albums)
+    return reconcile.batch_completion(cat.sheet_rows, cat.crawlingtasks)
 
 
 def report_upsert(spark: SparkSession, base_dir: str, as_of: str = "2024-12-31 00:00:00") -> DataFrame:
@@ -323,7 +323,8 @@ def run_album_crawl_check(spark: SparkSession, base_dir: str, out_dir: str,
     cols = ["album_id", "parent_id", "parent_status", "child_id", "child_status", "right"]
     sheet = outputs.write_snapshot(outputs.beside_lines(lines, checked, cols), out_dir, "album_sheet", run_id)
     as_status = checked.select("workbook_id", "tab", F.when(F.col("right"), F.lit("complete"))
-                               .when(F.col("parent_status") == "incomplete", F.lit("incomplete"))
-                               .otherwise(F.col("parent_status")).alias("status"))
+                               .when((F.col("parent_status") == "incomplete") | (F.col("child_status") == "incomplete"),
+                                     F.lit("incomplete"))
+                               .otherwise(F.lit("running")).alias("status"))
     new = _report_rows(as_status, cat.sheet_rows, as_of, ["complete", "incomplete"])
     return {"sheet": sheet, "report": _upsert_report(spark, out_dir, cat.sheet_rows, new, run_id)}

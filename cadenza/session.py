@@ -7,7 +7,9 @@ tasks), so skew-join splitting and runtime broadcast of small join sides are on.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -30,9 +32,22 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by the cluster, if any."""
-    conf = spark.sparkContext.getCheckpointDir()
-    if conf:
-        return conf
-    return spark.conf.get("spark.checkpoint.dir", None)
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate tables that the session names in ``spark.checkpoint.dir``.
+    Only a local session without that setting gets a temporary folder."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            if context.master != "local" and not context.master.startswith("local["):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+            folder = tempfile.mkdtemp(prefix="checkpoints-")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared folder; later reads come from there, also
+    after executors are lost."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()

@@ -259,18 +259,6 @@ def union_workbooks(sheet_rows: DataFrame, kind: str = "MP_3") -> DataFrame:
     return found.unionByName(missing)
 
 
-def workbooks_missing_tab(sheet_rows: DataFrame, kind: str) -> DataFrame:
-    """Workbooks that lack every tab of a kind."""
-    return union_workbooks(sheet_rows, kind).filter(F.col("status") == "tab not found").select(
-        "workbook_id", "workbook", "tab")
-
-
-__all__ = [
-    "KIND_COLUMNS", "KIND_TABS", "HEADER_ALIASES", "PAGE_PRIORITY", "sheet_scan", "conform", "conform_headers",
-    "header_collisions", "tab_routing", "union_workbooks", "distinct_lines",
-]
-
-
 # Independent SQL (DuckDB dialect, tables as views under their names) for the scan and
 # for conforming video lines; the tests compare the jobs with them.
 

@@ -44,7 +44,3 @@ class Catalog:
             raise AttributeError(name)
         return read_table(self.spark, self.base_dir, name)
 
-    def register_views(self, names=CATALOG_TABLES) -> None:
-        """Register each table as a temporary view under its own name."""
-        for name in names:
-            read_table(self.spark, self.base_dir, name).createOrReplaceTempView(name)

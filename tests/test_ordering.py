@@ -50,13 +50,36 @@ def test_contains_pairs_matches_brute_force(spark):
     assert got == expected
 
 
-def test_artist_name_matching_paths_agree(spark, small, monkeypatch):
+def test_artist_names_match_as_plain_substrings(spark, small):
     from cadenza.operators import catalog
     from cadenza.sources.tables import Catalog
 
     cat = Catalog(spark, small)
     names = catalog.sheet_album_artists(cat.sheet_rows)
-    short = sorted(tuple(r) for r in catalog.releases_by_artist_names(cat.releases, names).collect())
-    monkeypatch.setattr(catalog, "SMALL_NAME_LIST", 0)
-    joined = sorted(tuple(r) for r in catalog.releases_by_artist_names(cat.releases, names).collect())
-    assert short == joined and len(short) > 0
+    found = sorted((r["release_id"], r["name"]) for r in catalog.releases_by_artist_names(cat.releases, names).collect())
+    wanted = [r["name"] for r in names.collect()]
+    expected = [(r["id"], name) for r in cat.releases.collect() for name in wanted
+                if any(name.lower() in (artist or "").lower() for artist in (r["album_artist"], r["track_artist"]))]
+    assert found == sorted(expected)
+
+
+def test_global_rank_holds_when_partitions_are_merged_differently(spark):
+    """Wide rows over many small shuffle partitions: counting needs less data than numbering, so
+    adaptive execution merges their partitions differently. One value is very frequent."""
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+                "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        df = spark.range(6000).select("id", F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 100).alias("v"),
+                                      F.repeat(F.sha2(F.col("id").cast("string"), 256), 8).alias("wide"))
+        by_id = [r["id"] for r in global_rank(df, [F.col("v").desc(), F.col("id").asc()]).orderBy("rank").collect()]
+        value = lambda i: 7 if i % 3 == 0 else i % 100
+        assert by_id == sorted(range(6000), key=lambda i: (-value(i), i))
+        tied = global_rank(df, [F.col("v").asc()]).orderBy("rank").collect()
+        assert [r["rank"] for r in tied] == list(range(1, 6001))
+        assert [r["v"] for r in tied] == sorted(map(value, range(6000)))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

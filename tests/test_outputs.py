@@ -7,6 +7,7 @@ import tempfile
 
 from cadenza.operators import reconcile
 from cadenza.plans import outputs
+from cadenza.session import shared_folder
 
 
 def test_append_new_rows_is_idempotent(spark):
@@ -65,12 +66,12 @@ class _StubSession:
         self.conf = _StubConf()
 
 
-def test_work_root_refuses_local_folder_on_cluster():
+def test_shared_folder_refuses_local_folder_on_cluster():
     import pytest
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        outputs.work_root(_StubSession("spark://cluster-head:7077"))
+        shared_folder(_StubSession("spark://cluster-head:7077"))
 
 
-def test_work_root_uses_session_checkpoint_folder(spark):
-    assert outputs.work_root(spark) == spark.sparkContext.getCheckpointDir()
+def test_shared_folder_uses_session_checkpoint_folder(spark):
+    assert shared_folder(spark) == spark.sparkContext.getCheckpointDir()
