@@ -127,7 +127,8 @@ def fit(decided: DataFrame) -> UrlModels:
         # The share of accepted URLs lost below each score plus that of rejected ones let through.
         errors = np.concatenate([[0], np.cumsum(good)]) / good.sum() + 1 - np.concatenate([[0], np.cumsum(bad)]) / bad.sum()
         best = np.flatnonzero(errors == errors.min())
-        limits = np.concatenate([steps["score"].iloc[:1] - 0.01, steps["score"]]) + 0.005
+        score = np.pad(steps["score"].to_numpy(), 1, mode="edge") + np.array([-0.01, *[0] * len(steps), 0.01])
+        limits = (score[1:] + score[:-1]) / 2
         threshold = float(min(limits[best], key=abs))
     return UrlModels(counts.sum(axis=0), threshold)
 
