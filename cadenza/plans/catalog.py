@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.operators import audit, catalog, matching, reconcile
+from cadenza.operators import audit, catalog, matching, reconcile, reports
 from cadenza.plans import outputs
 from cadenza.sources.tables import Catalog
 
@@ -235,3 +235,20 @@ def run_media_storage_audit(spark: SparkSession, base_dir: str, out_dir: str) ->
 
 def media_probe_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.media_probe_metrics(Catalog(spark, base_dir).object_inventory)
+
+
+def run_report_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.run_report_history(Catalog(spark, base_dir).run_reports)
+
+
+def lost_media_by_cdn(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = Catalog(spark, base_dir)
+    return reports.lost_media_by_cdn(cat.datasources, cat.object_inventory)
+
+
+def run_lost_media_by_cdn(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the lost files and their counts as tables."""
+    cat = Catalog(spark, base_dir)
+    run_id = outputs.new_run_id()
+    return {"lost_files": outputs.write_snapshot(reports.lost_files(cat.datasources, cat.object_inventory), out_dir, "lost_files", run_id),
+            "counts": outputs.write_snapshot(lost_media_by_cdn(spark, base_dir), out_dir, "lost_media_by_cdn", run_id)}

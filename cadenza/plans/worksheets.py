@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.operators import reconcile, tasks, validation
+from cadenza.operators import contributions, reconcile, tasks, validation
 from cadenza.operators.catalog import url_keys as _url_keys
 from cadenza.operators.requests import keep_first_report
 from cadenza.plans import outputs
@@ -328,3 +328,18 @@ def run_album_crawl_check(spark: SparkSession, base_dir: str, out_dir: str,
                                .otherwise(F.lit("running")).alias("status"))
     new = _report_rows(as_status, cat.sheet_rows, as_of, ["complete", "incomplete"])
     return {"sheet": sheet, "report": _upsert_report(spark, out_dir, cat.sheet_rows, new, run_id)}
+
+
+def resolve_contributions(spark: SparkSession, base_dir: str, review_date: str | None = None) -> DataFrame:
+    cat = Catalog(spark, base_dir)
+    return contributions.resolve_contributions(cat.sheet_rows, cat.review_tasks, cat.albums, cat.album_track, cat.tracks,
+                                               cat.datasources, cat.fetched_videos, review_date)
+
+
+def run_resolve_contributions(spark: SparkSession, base_dir: str, out_dir: str, review_date: str | None = None) -> str:
+    """Write crawl tasks, tracks and similarity beside the contribution lines; lines of other
+    review dates keep the values they have."""
+    found = resolve_contributions(spark, base_dir, review_date)
+    lines = sheets.conform(Catalog(spark, base_dir).sheet_rows, "C_11")
+    lines = lines.drop("track_id", "track_title", "similarity")
+    return outputs.write_snapshot(outputs.beside_lines(lines, found, contributions.RESULT), out_dir, "contribution_sheet")

@@ -19,6 +19,9 @@ CATALOG_TABLES = (
     "releases",
     "pointlogs",
     "absence_records",
+    "review_tasks",
+    "fetched_videos",
+    "run_reports",
 )
 
 
