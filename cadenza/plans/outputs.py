@@ -78,6 +78,13 @@ def write_statements(df: DataFrame, path: str, column: str = "statement", append
     df.select(F.col(column).alias("value")).write.mode("append" if append else "overwrite").text(path)
 
 
+def replace_tabs(sheet_rows: DataFrame, tabs: DataFrame) -> DataFrame:
+    """All worksheet lines, with those of the tabs that occur in ``tabs`` replaced by the lines
+    given there. Other tabs stay as they are."""
+    replaced = tabs.select("workbook_id", "tab").distinct()
+    return sheet_rows.join(replaced, ["workbook_id", "tab"], "left_anti").select(sheet_rows.columns).unionByName(tabs)
+
+
 def beside_lines(lines: DataFrame, results: DataFrame, columns: list[str]) -> DataFrame:
     """Sheet lines with result columns on the same row; lines without a result get ''."""
     res = results.select(*LINE_KEY, *[F.col(c).cast("string").alias(c) for c in columns])

@@ -289,21 +289,20 @@ def run_video_crawl_check(spark: SparkSession, base_dir: str, out_dir: str,
     return {"sheet": sheet, "report": _upsert_report(spark, out_dir, cat.sheet_rows, new, run_id)}
 
 
+def image_retry_tab(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = Catalog(spark, base_dir)
+    return reconcile.image_retry_tab(cat.sheet_rows, cat.crawlingtasks, cat.artists, cat.albums)
+
+
 def run_image_crawl_check(spark: SparkSession, base_dir: str, out_dir: str,
                           as_of: str = "2024-12-31 00:00:00") -> dict[str, str]:
-    """Write a retry tab per workbook (retry rows with a blank URL, or the success note when
-    there are none) and upsert the run report with accuracy notices."""
+    """Write the worksheets with their retry tabs replaced, and upsert the run report with
+    accuracy notices."""
     cat = Catalog(spark, base_dir)
     run_id = outputs.new_run_id()
     checked = reconcile.image_crawl_check(cat.sheet_rows, cat.crawlingtasks, cat.artists, cat.albums)
-    retry = checked.filter("retry").select("workbook_id", "object_id", "name", F.lit("").alias("url_to_add"))
-    workbooks = checked.select("workbook_id").distinct()
-    with_retry = retry.select("workbook_id").distinct().withColumn("_has", F.lit(True))
-    success = workbooks.join(with_retry, "workbook_id", "left_anti").select(
-        "workbook_id", F.lit(None).cast("string").alias("object_id"),
-        F.lit("Upload successfully").alias("name"), F.lit("").alias("url_to_add"))
-    retry_tab = retry.unionByName(success).withColumn("tab", F.lit("Artist_image_cant_crawl"))
-    tab_path = outputs.write_snapshot(retry_tab, out_dir, "image_retry_tab", run_id)
+    tabs = outputs.replace_tabs(cat.sheet_rows, image_retry_tab(spark, base_dir))
+    tab_path = outputs.write_snapshot(tabs, out_dir, "sheet_rows", run_id)
     accuracy = reconcile.image_batch_accuracy(checked)
     new = _report_rows(checked.drop("batch"), cat.sheet_rows, as_of, ["complete", "incomplete"])
     notices = checked.select("workbook_id", "tab", "batch").distinct().join(accuracy, "batch").join(
@@ -311,7 +310,7 @@ def run_image_crawl_check(spark: SparkSession, base_dir: str, out_dir: str,
         "workbook", "tab", F.when(F.col("accuracy") == "ok", F.lit("")).otherwise(F.col("accuracy")).alias("_n"))
     new = new.join(notices, ["workbook", "tab"], "left").withColumn(
         "notice", F.coalesce("_n", F.lit(""))).drop("_n")
-    return {"retry_tab": tab_path, "report": _upsert_report(spark, out_dir, cat.sheet_rows, new, run_id)}
+    return {"sheets": tab_path, "report": _upsert_report(spark, out_dir, cat.sheet_rows, new, run_id)}
 
 
 def run_album_crawl_check(spark: SparkSession, base_dir: str, out_dir: str,

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
-
 from cadenza.operators import features
 
 
@@ -16,8 +14,6 @@ def test_one_hot_drops_first_level_and_zeroes_nulls(spark):
     assert [tuple(r) for r in out.collect()] == [(1, 0, 1), (2, 0, 0), (3, 0, 0), (4, 1, 0), (5, 0, 1), (6, 0, 1)]
 
 
-def test_fit_levels_refuses_a_non_categorical_column(spark):
-    df = spark.range(50).withColumnRenamed("id", "v")
-    assert len(features.fit_levels(df, "v", max_levels=50)) == 50
-    with pytest.raises(ValueError, match="more than 49"):
-        features.fit_levels(df, "v", max_levels=49)
+def test_every_level_is_fitted(spark):
+    df = spark.range(1500).withColumnRenamed("id", "v")
+    assert features.fit_levels(df, "v") == list(range(1500))
