@@ -18,10 +18,10 @@ def _run(spark: SparkSession, base_dir: str, kind: str, work_dir: str | None = N
     cat = Catalog(spark, base_dir)
     query = status.start_monitor(spark, table_path(base_dir, "task_updates"), cat.crawlingtasks, work_dir, kind)
     query.awaitTermination()
-    # The current-status table as of the last processed change, for readers outside the stream.
-    status.read_current_status(spark, cat.crawlingtasks, work_dir).write.mode("overwrite").parquet(
-        os.path.join(work_dir, "current_status"))
-    return status.read_results(spark, work_dir, kind)
+    if kind == "tasks":
+        # The current-status table as of the last processed change, for readers outside the stream.
+        status.read_current_status(spark, work_dir).write.mode("overwrite").parquet(os.path.join(work_dir, "current_status"))
+    return status.read_results(spark, work_dir)
 
 
 def task_status_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -1,34 +1,36 @@
 """Monitoring crawl batches from the task status-change feed with Structured Streaming.
 
-Design
-------
-* The feed is read with ``readStream``. Each micro-batch folds its own rows into the
-  newest change per task (greatest ``(seq, updated_at)``) and writes them to an
-  append-only change log under ``changes/batch_id=<n>``. Re-writing a micro-batch
-  after a failure replaces the same folder, so replays are idempotent, and the
-  query's checkpoint makes the monitor restartable where it stopped.
-* A task's current status is the newest change over the whole log, or its stored
-  status when it never changed. Because the newest change wins, repeated deliveries
-  and out-of-order or late changes give the same answer as a batch computation
-  over the whole feed; no change is dropped.
-* Results per crawl batch are kept in ``results/bucket=<b>`` (a hash bucket of the
-  batch name). A micro-batch recomputes and overwrites only the buckets holding
-  batches whose tasks changed (dynamic partition overwrite); the log and the static
-  queue are read, never the results being written.
+Everything lies in one work folder, in tables that are written once and never changed:
+
+* ``tasks``: the queue as it was when the folder was first used, in parts (``bucket``) by crawl
+  batch. A task lies with the batch whose result it counts for.
+* ``changes/version=<n>``: what micro-batch n says about queued tasks.
+* ``status/version=<n>``: the newest change per task, for the parts that micro-batch n touched.
+  ``latest/version=<n>`` names the version of every part that holds as of n.
+* ``results/version=<n>``: results of the crawl batches that micro-batch n changed. The newest
+  version of a batch's result counts.
+
+So a micro-batch looks up the batches of its tasks, reads and merges only the parts these lie in, and
+writes results only for them; its cost does not grow with the feed's history. The newest change
+(greatest ``(seq, updated_at)``) wins, so repeated and late deliveries give the same answer as
+a batch computation. A micro-batch that is run again after a failure builds on the version
+before it and replaces its own.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cadenza.functions.payloads import newest, task_view
 
-RESULT_BUCKETS = 64
+BUCKETS = 64
 TERMINAL = ["complete", "incomplete"]
+#: Version of what is written before the first micro-batch, which is number 0.
+START = -1
 
 
 def fold_changes(changes: DataFrame) -> DataFrame:
@@ -37,31 +39,23 @@ def fold_changes(changes: DataFrame) -> DataFrame:
         F.max(F.struct("seq", "updated_at", "status", "message")).alias("last"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
+def placed_tasks(crawlingtasks: DataFrame, kind: str) -> DataFrame:
+    """The tasks that count for each crawl batch. Album chains count for the batch of the album
+    task; its child is listed there too, marked ``is_child``."""
+    view = task_view(crawlingtasks)
+    if kind == "tasks":
+        return view.select("batch", "task_id", "status")
+    parents = view.where("actionid = 'ALBUM_CRAWL'").select(
+        "batch", "task_id", "status", "created_at", "album_id", "child_task_id", F.lit(False).alias("is_child"))
+    named = parents.select("batch", F.col("child_task_id").alias("task_id")).distinct()
+    children = named.join(view.select("task_id", "status"), "task_id").withColumn("is_child", F.lit(True))
+    return parents.unionByName(children, allowMissingColumns=True)
 
-def change_log(spark: SparkSession, work_dir: str) -> DataFrame | None:
-    path = os.path.join(work_dir, "changes")
-    if not _exists(spark, path):
-        return None
-    return spark.read.parquet(path)
 
-
-def current_status(crawlingtasks: DataFrame, log: DataFrame | None) -> DataFrame:
-    """Every queued task with its batch and current status (newest change, else stored)."""
-    tasks = task_view(crawlingtasks).select("task_id", "actionid", "batch", "status", "created_at",
-                                            "album_id", "child_task_id")
-    if log is None:
-        return tasks
-    last = fold_changes(log.select("task_id", "last.*"))
-    joined = tasks.join(last, "task_id", "left")
-    return joined.select("task_id", "actionid", "batch",
-                         F.when(F.col("last").isNotNull(), F.col("last.status")).otherwise(F.col("status"))
-                         .alias("status"), "created_at", "album_id", "child_task_id")
+def with_changes(placed: DataFrame, last: DataFrame) -> DataFrame:
+    """Placed tasks with their current status: that of the newest change, else the stored one."""
+    status = F.when(F.col("last").isNotNull(), F.col("last.status")).otherwise(F.col("status"))
+    return placed.join(last.select("task_id", "last"), "task_id", "left").withColumn("status", status).drop("last")
 
 
 def task_batch_summary(current: DataFrame) -> DataFrame:
@@ -77,11 +71,11 @@ def task_batch_summary(current: DataFrame) -> DataFrame:
 def chain_batch_summary(current: DataFrame) -> DataFrame:
     """Per batch of album crawls: newest parent per album, whether its chain is settled
     (parent failed, or parent complete with a settled child) and right (both complete)."""
-    parents = current.filter(F.col("actionid") == "ALBUM_CRAWL")
-    latest = newest(parents, ["batch", "album_id"], ["created_at", "task_id"],
-                    ["task_id", "status", "child_task_id"]).drop("n_rows")
-    children = current.select(F.col("task_id").alias("_cid"), F.col("status").alias("child_status"))
-    chains = latest.join(children, latest.child_task_id == children._cid, "left")
+    latest = newest(current.where("not is_child"), ["batch", "album_id"], ["created_at", "task_id"],
+                    ["status", "child_task_id"]).drop("n_rows")
+    children = current.where("is_child").select(
+        F.col("batch").alias("_batch"), F.col("task_id").alias("_cid"), F.col("status").alias("child_status"))
+    chains = latest.join(children, F.col("batch").eqNullSafe(F.col("_batch")) & (F.col("child_task_id") == F.col("_cid")), "left")
     p, c = F.col("status"), F.col("child_status")
     terminal = (p == "incomplete") | ((p == "complete") & F.col("_cid").isNotNull() & c.isin(TERMINAL))
     right = (p == "complete") & (c == "complete")
@@ -94,56 +88,84 @@ def chain_batch_summary(current: DataFrame) -> DataFrame:
 SUMMARIES = {"tasks": task_batch_summary, "chains": chain_batch_summary}
 
 
-def _bucket(c) -> F.Column:
-    return F.pmod(F.xxhash64(c), F.lit(RESULT_BUCKETS)).cast("int")
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _write_results(summary: DataFrame, work_dir: str, only_buckets: DataFrame | None) -> None:
-    out = summary.withColumn("bucket", _bucket(F.col("batch")))
-    if only_buckets is not None:
-        out = out.join(F.broadcast(only_buckets), "bucket", "left_semi")
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(os.path.join(work_dir, "results")))
+def _bucket(batch: str) -> Column:
+    return F.pmod(F.xxhash64(batch), F.lit(BUCKETS)).cast("int")
+
+
+def _write_parts(df: DataFrame, path: str) -> None:
+    """Write by bucket. Rebalancing gives small buckets one file and large ones several."""
+    df.hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 
 class BatchMonitor:
-    """``foreachBatch`` handler: log the micro-batch's changes, then refresh the results of
-    the crawl batches they touch."""
+    """``foreachBatch`` handler: merges a micro-batch's changes into the parts they touch, then
+    writes new results for the crawl batches that changed."""
 
     def __init__(self, crawlingtasks: DataFrame, work_dir: str, kind: str = "tasks"):
-        self.tasks = crawlingtasks
+        self.queue = crawlingtasks
         self.work_dir = work_dir
-        self.summary = SUMMARIES[kind]
         self.kind = kind
 
+    def _path(self, table: str, version: int) -> str:
+        return os.path.join(self.work_dir, table, f"version={version}")
+
     def initialise(self, spark: SparkSession) -> None:
-        """Write results for every batch from the stored statuses, unless results exist."""
-        if not _exists(spark, os.path.join(self.work_dir, "results")):
-            _write_results(self.summary(current_status(self.tasks, change_log(spark, self.work_dir))),
-                           self.work_dir, None)
+        """Store the queue and the results of its stored statuses, unless that is done."""
+        if _exists(spark, os.path.join(self._path("results", START), "_SUCCESS")):
+            return
+        tasks = os.path.join(self.work_dir, "tasks")
+        _write_parts(placed_tasks(self.queue, self.kind).withColumn("bucket", _bucket("batch")), tasks)
+        SUMMARIES[self.kind](spark.read.parquet(tasks)).write.mode("overwrite").parquet(self._path("results", START))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        folded = fold_changes(batch.select("task_id", "seq", "updated_at", "status", "message"))
-        folded.write.mode("overwrite").parquet(os.path.join(self.work_dir, "changes", f"batch_id={batch_id}"))
-        changed_ids = spark.read.parquet(os.path.join(self.work_dir, "changes", f"batch_id={batch_id}")).select(
-            "task_id")
-        view = task_view(self.tasks)
-        touched = view.join(changed_ids, "task_id", "left_semi").select("batch")
-        if self.kind == "chains":
-            parents_of_children = view.filter(F.col("actionid") == "ALBUM_CRAWL").join(
-                changed_ids.select(F.col("task_id").alias("child_task_id")), "child_task_id", "left_semi")
-            touched = touched.unionByName(parents_of_children.select("batch"))
-        buckets = touched.select(_bucket(F.col("batch")).alias("bucket")).distinct()
-        current = current_status(self.tasks, change_log(spark, self.work_dir))
-        _write_results(self.summary(current), self.work_dir, buckets)
+        tasks = spark.read.parquet(os.path.join(self.work_dir, "tasks"))
+        places = tasks.select("task_id", "batch", "bucket").distinct()
+        places.join(fold_changes(batch), "task_id").write.mode("overwrite").parquet(self._path("changes", batch_id))
+        changes = spark.read.parquet(self._path("changes", batch_id))
+        touched = [r["bucket"] for r in changes.select("bucket").distinct().collect()]  # BUCKETS at most
+        versions = part_versions(spark, self.work_dir, batch_id - 1)
+        if touched:
+            known = changes.select("task_id", "last", "bucket")
+            earlier = read_parts(spark, self.work_dir, {b: v for b, v in versions.items() if b in touched})
+            if earlier is not None:
+                known = known.unionByName(earlier)
+            _write_parts(known.groupBy("bucket", "task_id").agg(F.max("last").alias("last")), self._path("status", batch_id))
+            changed = changes.select(F.col("batch").alias("_changed")).distinct()
+            due = tasks.where(F.col("bucket").isin(touched)).join(changed, F.col("batch").eqNullSafe(F.col("_changed")), "left_semi")
+            # A task that counts for batches in several parts has the same newest change in each.
+            last = spark.read.parquet(self._path("status", batch_id)).select("task_id", "last").distinct()
+            SUMMARIES[self.kind](with_changes(due, last)).write.mode("overwrite").parquet(self._path("results", batch_id))
+        versions |= dict.fromkeys(touched, batch_id)
+        spark.createDataFrame(list(versions.items()), "bucket int, at long").coalesce(1).write.mode("overwrite").parquet(
+            self._path("latest", batch_id))
+
+
+def part_versions(spark: SparkSession, work_dir: str, version: int) -> dict[int, int]:
+    """For each part of the status table that has changes, the version that holds as of ``version``."""
+    if version == START:
+        return {}
+    rows = spark.read.parquet(os.path.join(work_dir, "latest", f"version={version}")).collect()
+    return {r["bucket"]: r["at"] for r in rows}
+
+
+def read_parts(spark: SparkSession, work_dir: str, versions: dict[int, int]) -> DataFrame | None:
+    """Newest change per task in the given parts, None if there are no parts."""
+    root = os.path.join(work_dir, "status")
+    paths = [os.path.join(root, f"version={version}", f"bucket={bucket}") for bucket, version in versions.items()]
+    return spark.read.option("basePath", root).parquet(*paths).select("task_id", "last", "bucket") if paths else None
 
 
 def start_monitor(spark: SparkSession, updates_path: str, crawlingtasks: DataFrame, work_dir: str,
                   kind: str = "tasks", available_now: bool = True,
                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the monitor over a folder of status-change files. ``work_dir`` holds the
-    query checkpoint, the change log and the results; reuse it to resume."""
+    query checkpoint and the monitor's tables; reuse it to resume."""
     schema = spark.read.parquet(updates_path).schema
     reader = spark.readStream.format("parquet").schema(schema)
     if max_files_per_trigger:
@@ -162,18 +184,26 @@ def start_monitor(spark: SparkSession, updates_path: str, crawlingtasks: DataFra
     return writer.start()
 
 
-def read_results(spark: SparkSession, work_dir: str, kind: str = "tasks") -> DataFrame:
-    cols = (["batch", "n_tasks", "n_complete", "n_incomplete", "n_running", "settled"] if kind == "tasks"
-            else ["batch", "n_chains", "n_terminal", "n_right", "settled"])
-    return spark.read.parquet(os.path.join(work_dir, "results")).select(*cols)
+def read_results(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The newest result of every crawl batch."""
+    results = spark.read.parquet(os.path.join(work_dir, "results"))
+    fields = [c for c in results.columns if c not in ("batch", "version")]
+    return newest(results, ["batch"], ["version"], fields).drop("n_rows")
 
 
-def read_current_status(spark: SparkSession, crawlingtasks: DataFrame, work_dir: str) -> DataFrame:
-    """The current-status table: one row per queued task."""
-    return current_status(crawlingtasks, change_log(spark, work_dir)).select("task_id", "batch", "status")
+def read_current_status(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Every task with its crawl batch and current status."""
+    tasks = spark.read.parquet(os.path.join(work_dir, "tasks"))
+    latest = os.path.join(work_dir, "latest")
+    versions = {}
+    if _exists(spark, latest):
+        rows = spark.read.parquet(latest).groupBy("bucket").agg(F.max("at").alias("at")).collect()
+        versions = {r["bucket"]: r["at"] for r in rows}
+    last = read_parts(spark, work_dir, versions)
+    current = tasks if last is None else with_changes(tasks, last.select("task_id", "last").distinct())
+    return current.select("task_id", "batch", "status")
 
 
 def batch_equivalent(crawlingtasks: DataFrame, task_updates: DataFrame, kind: str = "tasks") -> DataFrame:
     """The same result computed in batch over the whole feed."""
-    log = fold_changes(task_updates).select("task_id", "last")
-    return SUMMARIES[kind](current_status(crawlingtasks, log))
+    return SUMMARIES[kind](with_changes(placed_tasks(crawlingtasks, kind), fold_changes(task_updates)))

@@ -32,6 +32,43 @@ def test_stream_equals_batch_after_restart(spark, tiny, kind):
     query = status.start_monitor(spark, os.path.join(feed, "part=1"), cat.crawlingtasks, work, kind,
                                  max_files_per_trigger=1)
     query.awaitTermination()
-    got = status.read_results(spark, work, kind)
+    got = status.read_results(spark, work)
     expected = status.batch_equivalent(cat.crawlingtasks, updates, kind).select(*got.columns)
     assert as_rows(got.collect()) == as_rows(expected.collect())
+
+
+def test_micro_batches_touch_only_changed_batches(spark):
+    """Made-up tasks: album a1 of batch x has a child, which finishes late; batch y never changes."""
+    def task(key: str, action: str, batch: str, child: str | None = None) -> tuple:
+        detail = f'{{"album_id": "a1", "region": "us", "PIC": "{batch}"}}'
+        return key, action, "u", 1, detail, child and f'{{"itunes_track_task_id": "{child}"}}', "pending"
+
+    queue = spark.createDataFrame(
+        [task("p", "ALBUM_CRAWL", "x", "c"), task("c", "ALBUM_TRACK_CRAWL", "other"), task("q", "ALBUM_CRAWL", "y")],
+        "id string, actionid string, objectid string, priority short, taskdetail string, ext string, status string",
+    ).selectExpr("*", "timestamp_ntz '2024-01-01' created_at", "timestamp_ntz '2024-01-01' updated_at")
+    root = tempfile.mkdtemp(prefix="cadenza-stream-test-")
+
+    def change(task_id: str, seq: int, state: str):
+        return spark.createDataFrame([(task_id, seq, state, None)], "task_id string, seq long, status string, message string").selectExpr(
+            "*", "timestamp_ntz '2024-02-01' updated_at")
+
+    def files() -> dict[str, float]:
+        return {os.path.join(at, name): os.path.getmtime(os.path.join(at, name))
+                for at, _, names in os.walk(root) for name in names if name.endswith(".parquet")}
+
+    monitor = status.BatchMonitor(queue, root, "chains")
+    monitor.initialise(spark)
+    expected = {"x": (1, 0, 0, False), "y": (1, 0, 0, False)}
+    steps = [(change("p", 2, "complete"), {"x"}), (change("unknown", 1, "complete"), set()), (change("c", 1, "complete"), {"x"}),
+             (change("p", 1, "incomplete"), {"x"})]  # the last one is late and changes nothing
+    for number, (feed, changed) in enumerate(steps):
+        before = files()
+        monitor(feed, number)
+        monitor(feed, number)  # as after a failure
+        assert before.items() <= files().items()
+        written = os.path.join(root, "results", f"version={number}")
+        assert {r["batch"] for r in spark.read.parquet(written).collect()} == changed if changed else not os.path.exists(written)
+        if number == 2:
+            expected["x"] = (1, 1, 1, True)
+        assert {r[0]: tuple(r[1:]) for r in status.read_results(spark, root).collect()} == expected
