@@ -257,10 +257,9 @@ def latest_live_record(datasources: DataFrame) -> DataFrame:
 def ordered_page(crawlingtasks: DataFrame, offset: int = 1000, limit: int = 1000) -> DataFrame:
     """Rows (offset, offset + limit] of the queue by priority desc, created_at asc (NULLs first), id."""
     order = [F.col("priority").desc(), F.col("created_at").asc_nulls_first(), F.col("id").asc()]
-    top = top_rows(crawlingtasks.select("id", "priority", "created_at", "status"), order, offset + limit)
-    return top.filter(F.col("position") > offset).select(
-        F.col("position").cast("bigint").alias("position"), F.col("id").alias("task_id"), "priority",
-        "created_at", "status")
+    ranked = global_rank(crawlingtasks.select("id", "priority", "created_at", "status"), order, "position")
+    return ranked.where((F.col("position") > offset) & (F.col("position") <= offset + limit)).select(
+        "position", F.col("id").alias("task_id"), "priority", "created_at", "status")
 
 
 def distinct_values(datasources: DataFrame) -> DataFrame:

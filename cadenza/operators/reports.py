@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.columns import not_blank
-from cadenza.functions.payloads import media_view
+from cadenza.functions.payloads import media_view, task_view
 from cadenza.operators.audit import BACKGROUND_FORMATS, STATIC_FORMAT, main_file_key, thumb_prefix
+from cadenza.operators.reconcile import latest_changes
+
+#: Formats that every live track should have.
+FULL_FORMATS = ["MP3_FULL", "MP4_FULL"]
 
 
 def run_report_history(run_reports: DataFrame) -> DataFrame:
@@ -60,8 +64,43 @@ def lost_media_by_cdn(datasources: DataFrame, object_inventory: DataFrame) -> Da
         F.count_distinct(F.when(lost, F.col("media_id"))).alias("n_media"))
 
 
+def missing_media_worklist(tracks: DataFrame, datasources: DataFrame, crawlingtasks: DataFrame, task_updates: DataFrame) -> DataFrame:
+    """Live tracks without live full audio or video and without a download under way, with their
+    failed downloads and the newest one."""
+    keys, full = ["track_id", "format_id"], F.col("format_id").isin(FULL_FORMATS)
+    downloads = task_view(crawlingtasks.where("actionid = 'VIDEO_DOWNLOAD'")).where(full).select(
+        "task_id", F.col("objectid").alias("track_id"), "format_id", "status", "created_at")
+    state = F.when(F.col("_last").isNotNull(), F.col("_last.status")).otherwise(F.col("status"))
+    current = downloads.join(latest_changes(task_updates), "task_id", "left").withColumn("status", state)
+    ended = F.coalesce(F.col("status").isin("complete", "incomplete"), F.lit(False))
+    history = current.groupBy(*keys).agg(
+        F.bool_and(ended).alias("ended"), F.count_if(F.col("status") == "incomplete").alias("n_failed"),
+        F.max(F.struct("created_at", "task_id", "status")).alias("last"))
+    wanted = tracks.where("valid = 1").select(
+        F.col("id").alias("track_id"), F.explode(F.array(*map(F.lit, FULL_FORMATS))).alias("format_id"), "title", "artist")
+    held = datasources.where(full & (F.col("valid") == 1)).select(*keys)
+    return wanted.join(held, keys, "left_anti").join(history, keys, "left").where("ended is null or ended").select(
+        *keys, "title", "artist", F.coalesce("n_failed", F.lit(0)).alias("n_failed"), F.col("last.task_id").alias("last_task_id"),
+        F.col("last.status").alias("last_status"))
+
+
 # Independent SQL (DuckDB dialect) stating the results.
 
+MISSING_MEDIA_WORKLIST_SQL = """
+WITH c AS (SELECT task_id, max(row(seq, updated_at, status)) AS newest FROM task_updates GROUP BY task_id),
+t AS (SELECT id, objectid, taskdetail->>'$.data_source_format_id' AS format_id, created_at,
+             CASE WHEN c.task_id IS NULL THEN k.status ELSE newest[3] END AS state
+      FROM crawlingtasks k LEFT JOIN c ON c.task_id = k.id WHERE actionid = 'VIDEO_DOWNLOAD'),
+w AS (SELECT id AS track_id, format_id, title, artist FROM tracks, (VALUES ('MP3_FULL'), ('MP4_FULL')) f(format_id) WHERE valid = 1)
+SELECT w.*, (SELECT count(*) FROM t WHERE objectid = track_id AND t.format_id = w.format_id AND state = 'incomplete') AS n_failed,
+       n.id AS last_task_id, n.state AS last_status
+FROM w LEFT JOIN (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY objectid, format_id ORDER BY created_at DESC, id DESC) = 1) n
+  ON n.objectid = w.track_id AND n.format_id = w.format_id
+WHERE NOT EXISTS (SELECT 1 FROM datasources d WHERE d.valid = 1 AND d.track_id = w.track_id AND d.format_id = w.format_id)
+  AND NOT EXISTS (SELECT 1 FROM t WHERE objectid = w.track_id AND t.format_id = w.format_id
+                  AND (state IS NULL OR state NOT IN ('complete', 'incomplete')))
+"""
+
 RUN_REPORT_HISTORY_SQL = """
 WITH once AS (SELECT min(report_id) AS report_id, workbook, tab, running_time, status, count_complete, count_incomplete, notice
               FROM run_reports GROUP BY ALL)

@@ -277,12 +277,18 @@ def contribution_verdicts(sheet_rows: DataFrame, pointlogs: DataFrame, review_da
     first = keep_first(
         lines.select("pointlogsid", "row_no", "content_type", "track_id", "contribution_link", "review_batch"),
         ["pointlogsid"])
+    return judged_contributions(first, pointlogs)
+
+
+def judged_contributions(lines: DataFrame, pointlogs: DataFrame, how: str = "inner") -> DataFrame:
+    """Verdict and new values of the contributions that ``lines`` (one per ``pointlogsid``) review.
+    With ``how`` = "right", contributions without a line are there too, with a null verdict."""
     type_map = F.create_map(*[x for k, (fmt, pol) in CONTENT_TYPES.items()
                               for x in (F.lit(k), F.struct(F.lit(fmt).alias("format_id"),
                                                            F.lit(pol).alias("when_exists")))])
-    looked = first.withColumn("_type", F.try_element_at(type_map, F.col("content_type")))
+    looked = lines.withColumn("_type", F.try_element_at(type_map, F.col("content_type")))
     logs = pointlogs.select(F.col("id").alias("pointlog_id"), "valid", "target_id", "verified_info")
-    joined = looked.join(logs, looked.pointlogsid == logs.pointlog_id)
+    joined = looked.join(logs, looked.pointlogsid == logs.pointlog_id, how)
     accept = F.col("_type").isNotNull() & not_blank("track_id")
     reject = ~accept & truth(F.col("content_type").contains("REJECT"))
     verdict = F.when(accept, F.lit("accept")).when(reject, F.lit("reject")).otherwise(F.lit("unchanged"))
@@ -291,11 +297,11 @@ def contribution_verdicts(sheet_rows: DataFrame, pointlogs: DataFrame, review_da
         "youtube_url": F.col("contribution_link"), "data_source_format_id": F.col("_type.format_id"),
     })
     return joined.select(
-        "pointlog_id", verdict.alias("verdict"),
+        "pointlog_id", F.when(F.col("pointlogsid").isNotNull(), verdict).alias("verdict"),
         F.when(accept, F.lit(1)).when(reject, F.lit(-2)).otherwise(F.col("valid")).cast("smallint").alias("new_valid"),
         F.when(accept, F.col("track_id")).otherwise(F.col("target_id")).alias("target_id"),
         F.when(accept, merged).otherwise(F.col("verified_info")).alias("verified_info"),
-        F.when(~accept & ~reject,
+        F.when(F.col("pointlogsid").isNotNull() & ~accept & ~reject,
                F.when(F.col("_type").isNull(), F.lit("unknown content type")).otherwise(F.lit("no track id")))
         .alias("reason"),
     )

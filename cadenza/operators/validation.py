@@ -290,6 +290,19 @@ def workbook_check_report(sheet_rows: DataFrame) -> DataFrame:
     return out.join(workbook_state, "workbook_id")
 
 
+def check_report_tab(sheet_rows: DataFrame, tab: str = "check_result") -> DataFrame:
+    """The check report of each workbook as lines of a worksheet tab: a header, then one line per
+    checked tab with its status and the failing keys."""
+    place = F.array_position(F.array(*map(F.lit, REPORT_TABS)), F.col("tab"))
+    report = workbook_check_report(sheet_rows)
+    lines = report.select("workbook_id", F.lit(tab).alias("tab"), (place + 1).alias("row_no"),
+                          F.array("tab", "status", F.array_join("failed_keys", ", ")).alias("cells"))
+    header = sheet_rows.select("workbook_id").distinct().select(
+        "workbook_id", F.lit(tab).alias("tab"), F.lit(1).cast("long").alias("row_no"),
+        F.array(*map(F.lit, ["sheet_name", "status", "comment"])).alias("cells"))
+    return header.unionByName(lines)
+
+
 # Independent SQL (DuckDB dialect) stating the failing lines of several rule sets.
 
 def _rule_sql() -> dict[str, str]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cadenza.operators import audit, catalog, matching, reconcile, reports
 from cadenza.plans import outputs
+from cadenza.sources import sheets
 from cadenza.sources.tables import Catalog
 
 
@@ -181,16 +182,37 @@ def match_tracks_to_videos(spark: SparkSession, base_dir: str) -> DataFrame:
     return matching.match_tracks_to_videos(cat.sheet_rows, cat.tracks, cat.datasources)
 
 
+def _as_cells(scores: DataFrame) -> DataFrame:
+    """Scores, or why there is none, as the text that goes beside the sheet lines."""
+    return scores.select(*outputs.LINE_KEY, F.coalesce(F.col("score").cast("string"), F.col("status")).alias("similarity"))
+
+
+def _video_lines(sheet_rows: DataFrame) -> DataFrame:
+    return sheets.conform(sheet_rows, "MP_4").unionByName(sheets.conform(sheet_rows, "MP_3"), allowMissingColumns=True)
+
+
 def run_match_tracks_to_videos(spark: SparkSession, base_dir: str, out_dir: str) -> str:
     """Write similarity scores beside the audio and video sheet lines."""
-    from cadenza.sources import sheets
+    scores = _as_cells(match_tracks_to_videos(spark, base_dir))
+    lines = _video_lines(Catalog(spark, base_dir).sheet_rows)
+    return outputs.write_snapshot(outputs.beside_lines(lines, scores, ["similarity"]), out_dir, "similarity_sheet")
+
 
+def rescore_row_range(spark: SparkSession, base_dir: str, workbook: str = "TopSingle_master", tab: str = "MP_4",
+                      start_row: int = 5, stop_row: int = 5000) -> DataFrame:
     cat = Catalog(spark, base_dir)
-    scores = matching.match_tracks_to_videos(cat.sheet_rows, cat.tracks, cat.datasources).select(
-        "workbook_id", "tab", "row_no", F.coalesce(F.col("score").cast("string"), F.col("status")).alias("similarity"))
-    lines = sheets.conform(cat.sheet_rows, "MP_4").unionByName(sheets.conform(cat.sheet_rows, "MP_3"),
-                                                                allowMissingColumns=True)
-    return outputs.write_snapshot(outputs.beside_lines(lines, scores, ["similarity"]), out_dir, "similarity_sheet")
+    return matching.rescore_row_range(cat.sheet_rows, cat.tracks, cat.datasources, cat.fetched_videos, workbook, tab, start_row, stop_row)
+
+
+def run_rescore_row_range(spark: SparkSession, base_dir: str, out_dir: str, workbook: str = "TopSingle_master", tab: str = "MP_4",
+                          start_row: int = 5, stop_row: int = 5000) -> str:
+    """Write new scores beside the chosen rows. All other rows keep the scores last written to ``out_dir``."""
+    scores = _as_cells(rescore_row_range(spark, base_dir, workbook, tab, start_row, stop_row)).withColumnRenamed("similarity", "_new")
+    sheet = outputs.latest_snapshot(spark, out_dir, "similarity_sheet")
+    if sheet is None:
+        sheet = _video_lines(Catalog(spark, base_dir).sheet_rows).withColumn("similarity", F.lit(""))
+    updated = sheet.join(scores, outputs.LINE_KEY, "left").withColumn("similarity", F.coalesce("_new", "similarity"))
+    return outputs.write_snapshot(updated.select(sheet.columns), out_dir, "similarity_sheet")
 
 
 def verify_albums(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -241,6 +263,11 @@ def run_report_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.run_report_history(Catalog(spark, base_dir).run_reports)
 
 
+def missing_media_worklist(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = Catalog(spark, base_dir)
+    return reports.missing_media_worklist(cat.tracks, cat.datasources, cat.crawlingtasks, cat.task_updates)
+
+
 def lost_media_by_cdn(spark: SparkSession, base_dir: str) -> DataFrame:
     cat = Catalog(spark, base_dir)
     return reports.lost_media_by_cdn(cat.datasources, cat.object_inventory)

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.session import shared_folder
+from cadenza.session import saved, shared_folder
 
 LINE_KEY = ["workbook_id", "tab", "row_no"]
 
@@ -85,6 +85,20 @@ def replace_tabs(sheet_rows: DataFrame, tabs: DataFrame) -> DataFrame:
     return sheet_rows.join(replaced, ["workbook_id", "tab"], "left_anti").select(sheet_rows.columns).unionByName(tabs)
 
 
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """Lines of a worksheet store, a Parquet table with one folder per tab name."""
+    return spark.read.schema("workbook_id string, row_no long, cells array<string>, tab string").parquet(store).select(
+        *LINE_KEY, "cells")
+
+
+def publish_tab(lines: DataFrame, store: str, tab: str) -> None:
+    """Replace the tab ``tab`` of the workbooks in ``lines`` in a worksheet store. Only files of that tab
+    are written; workbooks that ``lines`` leaves out keep theirs."""
+    stored = read_store(lines.sparkSession, store).where(F.col("tab") == tab)
+    # Saved first, since the files that are read here are replaced.
+    saved(replace_tabs(stored, lines)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("tab").parquet(store)
+
+
 def beside_lines(lines: DataFrame, results: DataFrame, columns: list[str]) -> DataFrame:
     """Sheet lines with result columns on the same row; lines without a result get ''."""
     res = results.select(*LINE_KEY, *[F.col(c).cast("string").alias(c) for c in columns])

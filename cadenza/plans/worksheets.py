@@ -16,6 +16,7 @@ from cadenza.operators import contributions, reconcile, tasks, validation
 from cadenza.operators.catalog import url_keys as _url_keys
 from cadenza.operators.requests import keep_first_report
 from cadenza.plans import outputs
+from cadenza.session import saved
 from cadenza.sources import sheets
 from cadenza.sources.tables import Catalog
 
@@ -342,3 +343,27 @@ def run_resolve_contributions(spark: SparkSession, base_dir: str, out_dir: str,
     lines = sheets.conform(Catalog(spark, base_dir).sheet_rows, "C_11")
     lines = lines.drop("track_id", "track_title", "similarity")
     return outputs.write_snapshot(outputs.beside_lines(lines, found, contributions.RESULT), out_dir, "contribution_sheet")
+
+
+def apply_contribution_review(spark: SparkSession, base_dir: str, review_date: str | None = None) -> DataFrame:
+    cat = Catalog(spark, base_dir)
+    return contributions.apply_contribution_review(cat.sheet_rows, cat.pointlogs, cat.review_tasks, cat.albums, cat.album_track,
+                                                   cat.tracks, review_date).drop("reason")
+
+
+def run_apply_contribution_review(spark: SparkSession, base_dir: str, out_dir: str, review_date: str | None = None) -> dict[str, str]:
+    """Write all contributions as they stand after the review, and why some lines changed nothing."""
+    cat = Catalog(spark, base_dir)
+    run_id = outputs.new_run_id()
+    reviewed = saved(contributions.apply_contribution_review(cat.sheet_rows, cat.pointlogs, cat.review_tasks, cat.albums,
+                                                             cat.album_track, cat.tracks, review_date))
+    values = reviewed.select(F.col("pointlog_id").alias("id"), "valid", "target_id", "verified_info")
+    after = cat.pointlogs.drop("valid", "target_id", "verified_info").join(values, "id").select(cat.pointlogs.columns)
+    return {"pointlogs": outputs.write_snapshot(after, out_dir, "pointlogs", run_id),
+            "unchanged": outputs.write_snapshot(reviewed.where("verdict = 'unchanged'").select("pointlog_id", "reason"), out_dir,
+                                                "contribution_unchanged", run_id)}
+
+
+def publish_check_report(sheet_rows: DataFrame, store: str) -> None:
+    """Publish the check report of every workbook as its tab ``check_result`` in a worksheet store."""
+    outputs.publish_tab(validation.check_report_tab(sheet_rows), store, "check_result")
