@@ -27,7 +27,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cadenza.functions.payloads import newest, task_view
 
-BUCKETS = 64
+#: Parts that the queue is stored in. More parts let a micro-batch read less of a large queue and
+#: cost a few files each.
+PARTS = 16
 TERMINAL = ["complete", "incomplete"]
 #: Version of what is written before the first micro-batch, which is number 0.
 START = -1
@@ -93,10 +95,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _bucket(batch: str) -> Column:
-    return F.pmod(F.xxhash64(batch), F.lit(BUCKETS)).cast("int")
-
-
 def _write_parts(df: DataFrame, path: str) -> None:
     """Write by bucket. Rebalancing gives small buckets one file and large ones several."""
     df.hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(path)
@@ -106,8 +104,9 @@ class BatchMonitor:
     """``foreachBatch`` handler: merges a micro-batch's changes into the parts they touch, then
     writes new results for the crawl batches that changed."""
 
-    def __init__(self, crawlingtasks: DataFrame, work_dir: str, kind: str = "tasks"):
+    def __init__(self, crawlingtasks: DataFrame, work_dir: str, kind: str = "tasks", parts: int = PARTS):
         self.queue = crawlingtasks
+        self.parts = parts
         self.work_dir = work_dir
         self.kind = kind
 
@@ -119,7 +118,8 @@ class BatchMonitor:
         if _exists(spark, os.path.join(self._path("results", START), "_SUCCESS")):
             return
         tasks = os.path.join(self.work_dir, "tasks")
-        _write_parts(placed_tasks(self.queue, self.kind).withColumn("bucket", _bucket("batch")), tasks)
+        bucket = F.pmod(F.xxhash64("batch"), F.lit(self.parts)).cast("int")
+        _write_parts(placed_tasks(self.queue, self.kind).withColumn("bucket", bucket), tasks)
         SUMMARIES[self.kind](spark.read.parquet(tasks)).write.mode("overwrite").parquet(self._path("results", START))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -128,7 +128,7 @@ class BatchMonitor:
         places = tasks.select("task_id", "batch", "bucket").distinct()
         places.join(fold_changes(batch), "task_id").write.mode("overwrite").parquet(self._path("changes", batch_id))
         changes = spark.read.parquet(self._path("changes", batch_id))
-        touched = [r["bucket"] for r in changes.select("bucket").distinct().collect()]  # BUCKETS at most
+        touched = [r["bucket"] for r in changes.select("bucket").distinct().collect()]  # at most all parts
         versions = part_versions(spark, self.work_dir, batch_id - 1)
         if touched:
             known = changes.select("task_id", "last", "bucket")
@@ -163,9 +163,10 @@ def read_parts(spark: SparkSession, work_dir: str, versions: dict[int, int]) ->
 
 def start_monitor(spark: SparkSession, updates_path: str, crawlingtasks: DataFrame, work_dir: str,
                   kind: str = "tasks", available_now: bool = True,
-                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+                  max_files_per_trigger: int | None = None, parts: int = PARTS) -> StreamingQuery:
     """Start the monitor over a folder of status-change files. ``work_dir`` holds the
-    query checkpoint and the monitor's tables; reuse it to resume."""
+    query checkpoint and the monitor's tables; reuse it to resume. ``parts`` counts only when
+    ``work_dir`` is new."""
     schema = spark.read.parquet(updates_path).schema
     reader = spark.readStream.format("parquet").schema(schema)
     if max_files_per_trigger:
@@ -176,7 +177,7 @@ def start_monitor(spark: SparkSession, updates_path: str, crawlingtasks: DataFra
         source = os.path.dirname(updates_path)
         reader = reader.option("pathGlobFilter", os.path.basename(updates_path))
     stream = reader.load(source)
-    monitor = BatchMonitor(crawlingtasks, work_dir, kind)
+    monitor = BatchMonitor(crawlingtasks, work_dir, kind, parts)
     monitor.initialise(spark)
     writer = (stream.writeStream.foreachBatch(monitor)
               .option("checkpointLocation", os.path.join(work_dir, "checkpoint")))
