@@ -6,8 +6,10 @@ are close share a bucket in some of several tables with different rotations; que
 look into the buckets of their next nearest axes. Whatever shares a bucket with a query is
 scored exactly.
 
-Largest inner products are found as nearest directions: a vector shorter than the longest
-gets one more component that lifts it onto the sphere, and for queries that component is 0.
+Largest inner products are found as nearest directions. Vectors are banded by length, and
+one more component lifts each onto the sphere of its band's longest; for queries that
+component is 0. Every query searches all bands. A band with fewer vectors than a table has
+buckets is searched whole: its best can lie at wide angles, where hashing would miss them.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 AXES_TOGETHER = 64
 #: Vectors and queries that such a task gets; more are split among several.
 BLOCK_VECTORS, BLOCK_QUERIES = 8192, 2048
+#: Bands of length for each doubling.
+BANDS = 2
 
 
 def rotate(vectors: np.ndarray, seed: int) -> np.ndarray:
@@ -55,26 +59,23 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
     return out
 
 
-def _axes(vector: Column, longest: float, width: int, tables: int, probes: int, lifted: bool) -> Column:
-    """For each vector, structs (``region``, ``axes``): a table's axes lie in regions of
-    ``AXES_TOGETHER``, and ``axes`` holds those of the region that the vector falls to."""
-    size = 1 << width.bit_length()  # room for the added component
+def _axes(vector: Column, share: Column, width: int, size: int, tables: int, probes: int) -> Column:
+    """For each vector, lifted from ``share`` of the sphere's radius, structs (``region``,
+    ``axes``): a table's axes lie in regions of ``AXES_TOGETHER``, and ``axes`` holds those of
+    the region that the vector falls to."""
 
     @F.pandas_udf("array<struct<region int, axes array<int>>>")
-    def found(vectors: pd.Series) -> pd.Series:
-        rows = _matrix(vectors, size)
-        norms = np.linalg.norm(rows, axis=1)
-        if lifted:
-            rows[:, width] = np.sqrt(np.maximum(longest**2 - norms**2, 0.0))
-            rows /= longest
-        else:
-            rows /= norms[:, None]
+    def found(vectors: pd.Series, shares: pd.Series) -> pd.Series:
+        rows, radius = _matrix(vectors, size), np.minimum(shares.to_numpy(), 1.0)
+        rows /= np.abs(rows).max(axis=1)[:, None]
+        rows *= (radius / np.linalg.norm(rows, axis=1))[:, None]
+        rows[:, width] = np.sqrt(1 - radius**2)
         axes = np.concatenate([nearest_axes(rows, t, probes) + t * 2 * size for t in range(tables)], axis=1)
         axes.sort(axis=1)
         return pd.Series([[{"region": int(group[0]) // AXES_TOGETHER, "axes": group.astype(np.int32)}
                            for group in np.split(row, np.flatnonzero(np.diff(row // AXES_TOGETHER)) + 1)] for row in axes])
 
-    return found(vector)
+    return found(vector, share)
 
 
 def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, vector_ids: np.ndarray,
@@ -99,7 +100,7 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 8, probes: int = 32,
                        id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """For each row that ``is_query`` selects, the ``k`` other rows with the largest inner
-    product among those that share a bucket with it.
+    product among those that share a bucket with it or are of a length that few have.
 
     Returns ``query_id``, ``rank`` (from 1), the id column and ``score``, the inner product in
     double precision; equal scores are ranked by smaller id. More ``tables`` or ``probes``
@@ -114,29 +115,42 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
     rows = vectors.select(vectors[id_col].cast("long").alias("id"), whole.alias("vector"), is_query.alias("asks")).where(
         "id is not null and vector is not null "
         "and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(vector, x -> x != 0)")
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    width, longest = rows.agg(F.max(F.size("vector")), F.max(norm)).first()
-    width, longest = width or 1, longest or 1.0
+    # Lengths are kept as logarithms to base 2, which neither overflow nor vanish.
+    rows = rows.withColumn("peak", F.array_max(F.transform("vector", F.abs)))
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + (x / F.col("peak")) * (x / F.col("peak")))
+    rows = rows.withColumn("length", F.log2("peak") + F.log2(squares) / 2)
+    rows = rows.withColumn("band", F.round(F.col("length") * BANDS).cast("int"))
+    # One row per band, whose number the range of doubles bounds.
+    bands = rows.groupBy("band").agg(F.max("length").alias("longest"), F.count("*").alias("n"), F.max(F.size("vector")).alias("width")).collect()
+    width = max((b["width"] for b in bands), default=1)
+    size = 1 << width.bit_length()  # room for the added component
+    known = F.broadcast(vectors.sparkSession.createDataFrame(
+        [(b["band"], b["longest"], b["n"] < 2 * size) for b in bands], "band int, longest double, sparse boolean"))
 
     # Of equal vectors only the k + 1 with the smallest ids can be anyone's neighbours.
     copies = Window.partitionBy("vector").orderBy("id")
-    kept = rows.select("id", "vector").withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
-    stored = kept.select("id", "vector", F.explode(_axes(F.col("vector"), longest, width, tables, 1, True)).alias("at"))
-    stored = stored.select("id", "vector", "at.region", F.col("at.axes")[0].alias("axis"))
+    kept = rows.select("id", "vector", "length", "band").withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
+    # Where all queries meet the vectors of sparse bands.
+    common = F.array(F.struct(F.lit(-1).alias("region"), F.array(F.lit(-1)).alias("axes")))
+    hashed = _axes(F.col("vector"), F.pow(F.lit(2.0), F.col("length") - F.col("longest")), width, size, tables, 1)
+    stored = kept.join(known, "band").select(
+        "id", "vector", F.when(F.col("sparse"), 0).otherwise(F.col("band")).alias("band"),
+        F.explode(F.when(F.col("sparse"), common).otherwise(hashed)).alias("at"))
+    stored = stored.select("id", "vector", "band", "at.region", F.col("at.axes")[0].alias("axis"))
     asked = rows.where("asks").select(
-        "id", "vector", F.explode(_axes(F.col("vector"), longest, width, tables, probes, False)).alias("at"))
+        "id", "vector", F.explode(F.concat(common, _axes(F.col("vector"), F.lit(1.0), width, size, tables, probes))).alias("at"))
     asked = asked.select(F.col("id").alias("query_id"), F.col("vector").alias("query"), "at.*")
 
-    # A region with many vectors or queries is searched in parts. At most one row per region,
-    # and their number depends on the tables and the vectors' length alone.
-    many = stored.groupBy("region").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("parts"))
+    # A region with many vectors or queries is searched in parts. At most one row per band and
+    # region, and the regions' number depends on the tables and the vectors' width alone.
+    many = stored.groupBy("band", "region").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("parts"))
     asks = asked.groupBy("region").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("turns"))
     split = F.broadcast(many.join(asks, "region"))
-    stored = stored.join(split, "region").select(
-        "id", "vector", "region", "axis", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part"),
+    stored = stored.join(split, ["band", "region"]).select(
+        "id", "vector", "band", "region", "axis", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part"),
         F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn"))
     asked = asked.join(split, "region").select(
-        "query_id", "query", "region", "axes", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+        "query_id", "query", F.col("band").alias("band"), "region", "axes", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
         F.pmod(F.xxhash64("query_id"), F.col("turns")).cast("int").alias("turn"))
 
     def search(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
@@ -159,7 +173,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
         best = best[np.arange(len(q)) - np.searchsorted(q[best], q[best]) < k]
         return pd.DataFrame({"query_id": own[q[best]], "id": near[best], "score": score[best]})
 
-    keys = ["region", "part", "turn"]
+    keys = ["band", "region", "part", "turn"]
     hits = asked.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInPandas(search, "query_id long, id long, score double")
     # A neighbour found in several tables has the same score, and so the same dense rank.
     place = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cadenza.llm import chat, neighbours, url_filter
@@ -31,6 +32,23 @@ def test_neighbours_against_brute_force(spark, monkeypatch):
     assert neighbours.nearest_neighbours(rows.where("false"), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("lengths", ["one very long", "widely spread"])
+def test_neighbours_among_vectors_of_different_lengths(spark, lengths):
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(2000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    if lengths == "one very long":
+        vectors[7] *= 100
+    else:
+        vectors *= np.exp(2 * random.normal(size=2000))[:, None]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(rows, F.col("vec_id") % 40 == 0, k=10).collect()
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    best = {(q, v) for q in range(0, 2000, 40) for v in np.argsort(-scores[q])[:10].tolist()}
+    assert len(found) == 500 and len(best & {(r["query_id"], r["vec_id"]) for r in found}) >= 0.9 * 500
+
+
 def test_urls_by_rules_and_models(spark):
     rules = [UrlRule("org", "/", True), UrlRule("bad.org", "/ads/", False)]
     urls = [f"http://www.news{i}.org/story/{i}" for i in range(200)] + [f"http://x{i}.bad.org/ads/win-{i}-now" for i in range(200)]
