@@ -3,12 +3,14 @@
 How far zstandard shrinks a text shows how much it repeats itself. Prose stays within a
 band that depends on its length; text above the band repeats itself, text below it is
 random characters. Both the whole text and its fixed-size chunks are measured, so a long
-document that is junk only in parts is found too.
+document that is junk only in parts is found too. The bands can be fitted to texts known to
+be good, which makes them far narrower than bands for any prose.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from bisect import bisect
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -83,11 +85,19 @@ def compression_ratio(data: bytes) -> float:
     return len(data) / len(_compressor().compress(data)) if data else 1.0
 
 
+def band_of(size: int, bands: tuple[CompressionBand, ...]) -> CompressionBand:
+    return bands[bisect(bands, size, key=lambda b: b.min_bytes) - 1]
+
+
 def in_band(size: int, ratio: float, rules: QualityRules) -> bool:
-    band = [b for b in rules.bands if b.min_bytes <= size][-1]
+    band = band_of(size, rules.bands)
     return band.lowest <= ratio <= band.highest
 
 
+def chunks_of(data: bytes, rules: QualityRules) -> list[bytes]:
+    return [data[i:i + rules.chunk_bytes] for i in range(0, len(data) - rules.chunk_bytes + 1, rules.chunk_bytes)]
+
+
 def judge(text: str | None, rules: QualityRules) -> tuple:
     """The fields of ``RESULT`` for one text."""
     data = (text or "").encode()
@@ -104,12 +114,56 @@ def judge(text: str | None, rules: QualityRules) -> tuple:
     symbols = len(data) - len(data.translate(None, SYMBOLS))
     failed = len(words) < rules.min_words or 100 * repeats > rules.max_repeat_percent * len(words)
     ratio = compression_ratio(data)
-    chunks = [data[i:i + rules.chunk_bytes] for i in range(0, len(data) - rules.chunk_bytes + 1, rules.chunk_bytes)]
+    chunks = chunks_of(data, rules)
     bad = sum(not in_band(len(c), compression_ratio(c), rules) for c in chunks) / max(1, len(chunks))
     kept = not failed and in_band(len(data), ratio, rules) and bad <= rules.max_bad_chunks
     return chars, len(words), symbols, duplicates, repeats, ratio, bad, failed, kept
 
 
+#: Where length classes begin, in bytes: two for each doubling.
+CLASS_STARTS = (0, *(round(2 ** (half / 2)) for half in range(8, 64)))
+
+
+def fit(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules(), texts: int = 10_000, least_pieces: int = 50,
+        outside: float = 0.005, margin: float = 0.03, id_col: str = "doc_id", text_col: str = "text",
+        label_col: str = "quality") -> QualityRules:
+    """``rules`` with bands fitted to good texts: about ``texts`` of those labelled 1 that pass the
+    other rules, chosen by a hash of the id. Ids whose labels contradict each other are passed over.
+
+    A length class's band leaves the share ``outside`` of its texts and chunks out on either side,
+    and is then widened by ``margin``. Longer texts shrink further, so a class with fewer than
+    ``least_pieces`` takes the lower limit of the next shorter class that has enough, and the upper
+    limit of the next longer one; where there is none, the limit stays as it was.
+    """
+    good = labels.where(labels[id_col].isNotNull() & labels[label_col].isNotNull()).groupBy(labels[id_col].alias("id")).agg(
+        F.min(label_col).cast("int").alias("low"), F.max(label_col).cast("int").alias("high")).where("low = 1 and high = 1")
+    share = min(1.0, texts / max(1, good.count()))
+    chosen = good.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20)).select("id")
+
+    @F.pandas_udf("array<struct<place int, ratio double>>")
+    def measured(found: pd.Series) -> pd.Series:
+        out = []
+        for text in found:
+            data, failed = text.encode(), judge(text, rules)[-2]
+            pieces = [] if failed else [data, *chunks_of(data, rules)]
+            out.append([{"place": bisect(CLASS_STARTS, len(p)) - 1, "ratio": round(compression_ratio(p), 3)} for p in pieces])
+        return pd.Series(out)
+
+    # The sample's size is bounded above, so each task can hold its ids.
+    sample = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text")).where("text is not null").join(
+        F.broadcast(chosen), "id")
+    pieces = sample.select(F.explode(measured("text")).alias("piece")).select("piece.*")
+    limits = pieces.groupBy("place").agg(F.count("*").alias("n"), F.percentile("ratio", [outside, 1 - outside]).alias("ends"))
+    ends = {r["place"]: r["ends"] for r in limits.collect() if r["n"] >= least_pieces}
+    bands = []
+    for place, start in enumerate(CLASS_STARTS):
+        usual = band_of(start, rules.bands)
+        shorter, longer = [p for p in ends if p <= place], [p for p in ends if p >= place]
+        bands.append(CompressionBand(start, ends[max(shorter)][0] * (1 - margin) if shorter else usual.lowest,
+                                     ends[min(longer)][1] * (1 + margin) if longer else usual.highest))
+    return replace(rules, bands=tuple(bands))
+
+
 def quality_report(text: Column, rules: QualityRules = QualityRules()) -> Column:
     """A struct of counts, compression ratios and the verdict ``kept`` for each whole text.
 

@@ -108,6 +108,7 @@ def formatted_conversations(rows: DataFrame) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, compression ratios and verdict of the quality rules for every document."""
     docs = read_table(spark, folder, "documents")
-    judged = docs.select("doc_id", quality.quality_report(F.col("text")).alias("found"))
+    rules = quality.fit(docs, read_table(spark, folder, "labels"))
+    judged = docs.select("doc_id", quality.quality_report(F.col("text"), rules).alias("found"))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio", "bad_chunks")
     return judged.select("doc_id", *[F.col(f"found.{name}") for name in names])

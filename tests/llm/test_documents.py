@@ -190,6 +190,20 @@ def test_quality_keeps_prose_and_drops_junk(spark):
     assert [r["doc_id"] for r in quality.keep_good_documents(rows).collect()] == [1, 1]
 
 
+def test_quality_bands_fitted_to_good_texts(spark):
+    # Made-up texts: good ones draw on many words, poor ones say the same few sentences in turn.
+    words = ["".join(random.Random(i).choices("aeiounrstlmd", k=2 + i % 8)) for i in range(3000)]
+    good = lambda seed: " ".join(random.Random(seed).choices(words, k=300))
+    poor = lambda seed: " ".join(random.Random(seed).choices(words[:60], k=300))
+    rows = [(i, good(i) if i % 4 else poor(i)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.where("doc_id < 200").select("doc_id", (F.col("doc_id") % 4 != 0).cast("int").alias("quality"))
+    held = docs.where("doc_id >= 200")
+    kept = {r["doc_id"] for r in quality.keep_good_documents(held, quality.fit(docs, labels)).collect()}
+    assert len([i for i in kept if i % 4]) >= 145 and not [i for i in kept if i % 4 == 0]
+    assert quality.fit(docs, labels.where("false")).bands[-1].highest == quality.QualityRules().bands[-1].highest
+
+
 def test_languages_of_held_out_texts():
     # Made-up languages: words over different letters.
     letters = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "ijklmnop"}
