@@ -37,8 +37,8 @@ class CompressionBand:
 @dataclass(frozen=True)
 class QualityRules:
     """Limits of the rules. ``bands`` go from short to long texts. A document is also
-    rejected if more than ``max_bad_chunks`` of its chunks of ``chunk_bytes`` lie outside
-    the band of their size."""
+    rejected if more than ``max_bad_chunks`` of its bytes are in chunks of ``chunk_bytes`` or,
+    at its end, less that lie outside the band of their size."""
 
     min_words: int = 20
     max_repeat_percent: int = 30
@@ -95,7 +95,10 @@ def in_band(size: int, ratio: float, rules: QualityRules) -> bool:
 
 
 def chunks_of(data: bytes, rules: QualityRules) -> list[bytes]:
-    return [data[i:i + rules.chunk_bytes] for i in range(0, len(data) - rules.chunk_bytes + 1, rules.chunk_bytes)]
+    """All of a text in chunks, the last one maybe shorter; none if it would be the only one."""
+    if len(data) <= rules.chunk_bytes:
+        return []
+    return [data[i:i + rules.chunk_bytes] for i in range(0, len(data), rules.chunk_bytes)]
 
 
 def judge(text: str | None, rules: QualityRules) -> tuple:
@@ -115,7 +118,7 @@ def judge(text: str | None, rules: QualityRules) -> tuple:
     failed = len(words) < rules.min_words or 100 * repeats > rules.max_repeat_percent * len(words)
     ratio = compression_ratio(data)
     chunks = chunks_of(data, rules)
-    bad = sum(not in_band(len(c), compression_ratio(c), rules) for c in chunks) / max(1, len(chunks))
+    bad = sum(len(c) for c in chunks if not in_band(len(c), compression_ratio(c), rules)) / max(1, len(data))
     kept = not failed and in_band(len(data), ratio, rules) and bad <= rules.max_bad_chunks
     return chars, len(words), symbols, duplicates, repeats, ratio, bad, failed, kept
 

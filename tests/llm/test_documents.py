@@ -190,6 +190,15 @@ def test_quality_keeps_prose_and_drops_junk(spark):
     assert [r["doc_id"] for r in quality.keep_good_documents(rows).collect()] == [1, 1]
 
 
+def test_quality_judges_the_last_part_of_a_text():
+    # A made-up text: prose, then random characters that end in the middle of a chunk.
+    words = ["".join(random.Random(i).choices("aeiounrstlmd", k=2 + i % 8)) for i in range(3000)]
+    clean = " ".join(random.Random(1).choices(words, k=1000))[:4096]
+    noise = "".join(random.Random(2).choices([chr(c) for c in range(33, 127)], k=6000))
+    bad_chunks, *_, kept = quality.judge(clean + noise, quality.QualityRules())[-3:]
+    assert bad_chunks == 6000 / 10_096 and not kept
+
+
 def test_quality_bands_fitted_to_good_texts(spark):
     # Made-up texts: good ones draw on many words, poor ones say the same few sentences in turn.
     words = ["".join(random.Random(i).choices("aeiounrstlmd", k=2 + i % 8)) for i in range(3000)]
