@@ -10,17 +10,19 @@ calibrated on a tenth of the decided URLs, scored by models counted from the oth
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.session import saved
+
 LONGEST_CONTEXT = 5
-#: Counts are kept by hash in this many places, which bounds the models' size.
-PLACES = 1 << 20
+#: Columns for the bytes of a context and the one after it.
+BYTES = [*(f"before_{n}" for n in range(LONGEST_CONTEXT, 0, -1)), "byte"]
+#: Trial models are counted without the URLs that calibrate the threshold.
+MODELS = ["trial_allow", "trial_block", "final_allow", "final_block"]
 #: How much the estimate from the next shorter context weighs, in occurrences.
 SMOOTHING = 2.0
 
@@ -59,78 +61,71 @@ def deciding_rule(host: Column, path: Column, rules: list[UrlRule], value) -> Co
     return decided
 
 
-def places(url: str) -> tuple[np.ndarray, np.ndarray]:
-    """Where each byte of the URL, and its end, is counted: after its context, and the context
-    alone. One row per context length."""
-    data = np.frombuffer(b"\2" * LONGEST_CONTEXT + url.encode() + b"\3", np.uint8).astype(np.uint64)
-    size = len(data) - LONGEST_CONTEXT
-    context, rows = np.zeros(size, dtype=np.uint64), []
-    for length in range(LONGEST_CONTEXT + 1):
-        if length:
-            context = context | data[LONGEST_CONTEXT - length:][:size] << np.uint64(8 * length)
-        rows.append((context | data[LONGEST_CONTEXT:] | np.uint64(2 * length + 1 << 56), context | np.uint64(2 * length << 56)))
-    hashed = np.array(rows) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(65 - PLACES.bit_length())
-    return hashed[:, 0].astype(np.int64), hashed[:, 1].astype(np.int64)
-
-
-@dataclass
-class UrlModels:
-    """``counts[0]`` comes from rejected URLs, ``counts[1]`` from accepted ones."""
-
-    counts: np.ndarray
-    threshold: float = 0.0
-
-    def score(self, url: str | None) -> float:
-        """Log-likelihood ratio per byte; positive if the URL looks accepted."""
-        after, alone = places(url or "")
-        chance = np.full((2, after.shape[1]), 1 / 256)
-        for length in range(LONGEST_CONTEXT + 1):
-            seen = self.counts[:, after[length]]
-            chance = (seen + SMOOTHING * chance) / (np.maximum(self.counts[:, alone[length]], seen) + SMOOTHING)
-        return float(np.log(chance[1] / chance[0]).mean())
-
-
-def scores(url: Column, models: UrlModels) -> Column:
-    @F.pandas_udf("double")
-    def scored(urls: pd.Series) -> pd.Series:
-        return pd.Series([models.score(u) for u in urls], dtype="float64")
-
-    return scored(url)
-
-
-def fit(decided: DataFrame) -> UrlModels:
-    """Count both models over all rows of ``decided`` (``url``, boolean ``allow``). Without URLs
-    of both verdicts the threshold stays at 0."""
-    rows = decided.select(F.coalesce("url", F.lit("")).alias("url"), "allow",
-                          (F.pmod(F.xxhash64("url"), F.lit(10)) == 0).alias("held"))
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros((4, PLACES), dtype=np.int64)
-        for batch in batches:
-            for kind, urls in batch["url"].groupby(2 * batch["held"] + batch["allow"]):
-                for url in urls:
-                    np.add.at(totals[int(kind)], np.concatenate(places(url)).ravel(), 1)
-        kind, place = totals.nonzero()
-        yield pd.DataFrame({"place": kind * PLACES + place, "n": totals[kind, place]})
-
-    # At most four rows per place, however many URLs there are.
-    table = rows.mapInPandas(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(4 * PLACES, dtype=np.float32)
-    counts[table["place"].to_numpy(dtype=np.int64)] = table["n"].to_numpy()
-    counts = counts.reshape(2, 2, PLACES)
-    models = UrlModels(counts[0])
-    steps = rows.where("held").select("allow", F.round(scores(F.col("url"), models), 2).alias("score")).groupBy("score").agg(
-        F.sum(F.col("allow").cast("int")).alias("good"), F.count("*").alias("all")).toPandas().sort_values("score")
+def grams(url: Column) -> Column:
+    """Each byte of the URL, and its end, after the ``LONGEST_CONTEXT`` bytes before it."""
+    data = F.concat(F.lit(b"\2" * LONGEST_CONTEXT), url.cast("binary"), F.lit(b"\3"))
+    return F.transform(F.sequence(F.lit(1), F.octet_length(url) + 1), lambda at: F.substring(data, at, F.lit(LONGEST_CONTEXT + 1)))
+
+
+def _mixed(counts: DataFrame, lengths: range) -> DataFrame:
+    """Carry each model's ``chance_`` column on to contexts of ``lengths``."""
+    for length in lengths:
+        after = Window.partitionBy(*BYTES[LONGEST_CONTEXT - length:])
+        alone = Window.partitionBy(*BYTES[LONGEST_CONTEXT - length:-1])
+        counts = counts.withColumns({
+            f"chance_{m}": (F.sum(m).over(after) + SMOOTHING * F.col(f"chance_{m}")) / (F.sum(m).over(alone) + SMOOTHING)
+            for m in MODELS})
+    return counts
+
+
+def log_ratios(seen: DataFrame) -> DataFrame:
+    """For each ``gram`` of ``seen``, which counts it for each of ``MODELS``, the logarithms of
+    how much likelier its last byte is in accepted URLs: ``trial`` and ``final``."""
+    split = seen.select("gram", *MODELS, *[F.substring("gram", i + 1, 1).alias(name) for i, name in enumerate(BYTES)])
+    # At most one row per pair of bytes, however many URLs there are.
+    pairs = split.groupBy(*BYTES[-2:]).agg(*[F.sum(m).alias(m) for m in MODELS])
+    pairs = _mixed(pairs.withColumns({f"chance_{m}": F.lit(1 / 256) for m in MODELS}), range(2))
+    short = F.broadcast(pairs.select(*BYTES[-2:], *[f"chance_{m}" for m in MODELS]))
+    # All longer contexts of a byte lie in the partition of the two bytes before it.
+    chances = _mixed(split.join(short, BYTES[-2:]).repartition(*BYTES[-3:-1]), range(2, LONGEST_CONTEXT + 1))
+    # Decimals add up to the same score in any order.
+    ratio = lambda name: F.log(F.col(f"chance_{name}_allow") / F.col(f"chance_{name}_block")).cast("decimal(18,12)").alias(name)
+    return chances.select("gram", ratio("trial"), ratio("final"))
+
+
+def score_urls(urls: DataFrame) -> DataFrame:
+    """Score the distinct URLs among ``urls`` (``url``, and ``allow``, which is null where no rule
+    decided): ``score`` is the log-likelihood ratio per byte, positive if the URL looks accepted.
+
+    Undecided URLs are scored by models counted from all decided rows, and a tenth of the decided
+    ones by models counted from the others. Returns these with ``n``, their number of rows.
+    """
+    texts = saved(urls.groupBy("url", "allow").agg(F.count("*").alias("n")).withColumns({
+        "number": F.monotonically_increasing_id(), "held": F.pmod(F.xxhash64("url"), F.lit(10)) == 0}))
+    places = texts.select("number", "allow", "held", "n", F.explode(grams(F.col("url"))).alias("gram"))
+    count = lambda which: F.sum(F.when(which, F.col("n")).otherwise(0))
+    allow, held = F.col("allow"), F.col("held")
+    seen = saved(places.groupBy("gram").agg(
+        count(allow & ~held).alias("trial_allow"), count(~allow & ~held).alias("trial_block"),
+        count(allow).alias("final_allow"), count(~allow).alias("final_block")))
+    asked = places.where("allow is null or held").join(log_ratios(seen), "gram")
+    found = asked.groupBy("number").agg(F.avg(F.when(allow.isNull(), F.col("final")).otherwise(F.col("trial"))).cast("double").alias("score"))
+    return saved(texts.join(found, "number").select("url", "allow", "n", "score"))
+
+
+def best_threshold(scored: DataFrame) -> float:
+    """The score that best separates accepted from rejected URLs; 0 without URLs of both verdicts."""
+    steps = scored.where("allow is not null").groupBy(F.round("score", 2).alias("score")).agg(
+        F.sum(F.col("n") * F.col("allow").cast("int")).alias("good"), F.sum("n").alias("all")).toPandas().sort_values("score")
     good, bad = steps["good"].to_numpy(dtype=float), (steps["all"] - steps["good"]).to_numpy(dtype=float)
-    threshold = 0.0
-    if good.sum() and bad.sum():
-        # The share of accepted URLs lost below each score plus that of rejected ones let through.
-        errors = np.concatenate([[0], np.cumsum(good)]) / good.sum() + 1 - np.concatenate([[0], np.cumsum(bad)]) / bad.sum()
-        best = np.flatnonzero(errors == errors.min())
-        score = np.pad(steps["score"].to_numpy(), 1, mode="edge") + np.array([-0.01, *[0] * len(steps), 0.01])
-        limits = (score[1:] + score[:-1]) / 2
-        threshold = float(min(limits[best], key=abs))
-    return UrlModels(counts.sum(axis=0), threshold)
+    if not good.sum() or not bad.sum():
+        return 0.0
+    # The share of accepted URLs lost below each score plus that of rejected ones let through.
+    errors = np.concatenate([[0], np.cumsum(good)]) / good.sum() + 1 - np.concatenate([[0], np.cumsum(bad)]) / bad.sum()
+    best = np.flatnonzero(errors == errors.min())
+    score = np.pad(steps["score"].to_numpy(), 1, mode="edge") + np.array([-0.01, *[0] * len(steps), 0.01])
+    limits = (score[1:] + score[:-1]) / 2
+    return float(min(limits[best], key=abs))
 
 
 def filter_urls(pages: DataFrame, rules: list[UrlRule], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
@@ -145,10 +140,10 @@ def filter_urls(pages: DataFrame, rules: list[UrlRule], id_col: str = "page_id",
     url = pages[url_col].cast("string")
     rows = pages.select(pages[id_col].alias("id"), url.alias("url"), url_host(url).alias("host"), url_path(url).alias("path"))
     decide = lambda value: deciding_rule(F.col("host"), F.col("path"), rules, value)
-    models = fit(rows.withColumn("allow", decide(lambda r: r.allow).cast("boolean")).where("allow is not null"))
-    judged = rows.withColumn("rule", decide(lambda r: r.name).cast("string")).withColumn(
-        "ratio", scores(F.when(F.col("rule").isNull(), F.coalesce("url", F.lit(""))).otherwise(""), models))
+    rows = rows.withColumns({"text": F.coalesce("url", F.lit("")), "rule": decide(lambda r: r.name).cast("string")})
+    scored = score_urls(rows.select(F.col("text").alias("url"), decide(lambda r: r.allow).cast("boolean").alias("allow")))
+    threshold = best_threshold(scored)
+    judged = rows.join(scored.where("allow is null").select(F.col("url").alias("text"), "score"), "text", "left")
     by_rule = decide(lambda r: "allow" if r.allow else "block")
-    by_model = F.when(F.col("ratio") >= models.threshold, "allow").otherwise("block")
-    return judged.select(F.col("id").alias(id_col), "host", "path", "rule", F.coalesce(by_rule, by_model).alias("verdict"),
-                         F.when(F.col("rule").isNull(), F.col("ratio")).alias("score"))
+    by_model = F.when(F.col("score") >= threshold, "allow").otherwise("block")
+    return judged.select(F.col("id").alias(id_col), "host", "path", "rule", F.coalesce(by_rule, by_model).alias("verdict"), "score")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +67,26 @@ def test_urls_by_rules_and_models(spark):
     assert url_filter.filter_urls(rows.where("false"), rules).count() == 0
 
 
+def test_url_scores_count_every_context_exactly(spark):
+    # Made-up URLs of random letters, which have about a million different contexts.
+    draw = random.Random(5)
+    urls = [f"http://{'ab'[i % 2]}.{('org', 'com', 'net')[i % 3]}/" + "".join(draw.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=300)) for i in range(900)]
+    rows = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_filter.filter_urls(rows, [UrlRule("org", "/", True), UrlRule("com", "/", False)]).where("page_id < 30").collect()
+    seen = Counter()
+    spots = lambda url: [(b"\2" * 5 + url.encode() + b"\3")[i:i + 6] for i in range(len(url) + 1)]
+    for i, url in enumerate(urls):
+        seen.update((i % 3, end, gram[5 - n:6 - (not end)]) for gram in spots(url) for n in range(6) for end in (0, 1))
+    for row in found:
+        total = 0.0
+        for gram in spots(urls[row["page_id"]]):
+            chance = [1 / 256, 1 / 256]
+            for n in range(6):
+                chance = [(seen[side, 1, gram[5 - n:]] + 2 * c) / (seen[side, 0, gram[5 - n:5]] + 2) for side, c in enumerate(chance)]
+            total += math.log(chance[0] / chance[1])
+        assert row["score"] == (pytest.approx(total / (len(urls[row["page_id"]]) + 1), abs=1e-9) if row["page_id"] % 3 == 2 else None)
+
+
 def test_events_fold_to_the_final_conversation(spark):
     # A made-up log: streamed pieces, an edit, and an answer written anew.
     events = [
