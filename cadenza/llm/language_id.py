@@ -123,16 +123,16 @@ def _calibrated(model: LanguageModel, held: list[tuple[np.ndarray, int]], wanted
 
 
 def fit(docs: DataFrame, texts_per_language: int = 400, text_col: str = "text", language_col: str = "lang") -> LanguageModel:
-    """Train on about ``texts_per_language`` whole texts of each language, chosen by a hash of
-    the text. Rows without text or language are passed over."""
+    """Train on about ``texts_per_language`` different whole texts of each language, chosen by a
+    hash of the text; copies count once. Rows without text or language are passed over."""
     rows = docs.select(docs[text_col].alias("text"), docs[language_col].alias("language")).where(
         "text is not null and language is not null")
-    counts = rows.groupBy("language").count().collect()
+    counts = rows.select("language", F.xxhash64("text")).distinct().groupBy("language").count().collect()
     if not counts:
         return train([], [])
     share = F.create_map(*[F.lit(v) for r in counts for v in (r["language"], min(1.0, texts_per_language / r["count"]))])
     chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("language")] * (1 << 20)
-    sample = sorted((r["text"], r["language"]) for r in rows.where(chosen).collect())
+    sample = sorted((r["text"], r["language"]) for r in rows.where(chosen).distinct().collect())
     order = np.random.default_rng(0).permutation(len(sample))
     return train([sample[i][0] for i in order], [sample[i][1] for i in order])
 

@@ -230,6 +230,13 @@ def test_languages_of_held_out_texts():
     assert 0 < len(accepted) < len(judged) and np.mean(accepted) > np.mean([right for right, _ in judged])
 
 
+def test_language_sample_counts_copies_once(spark, monkeypatch):
+    rows = [(prose(i, 9), "aa") for i in range(20)] + [(prose(i % 3, 8), "bb") for i in range(900)]
+    monkeypatch.setattr(language_id, "train", lambda texts, languages: sorted(zip(languages, texts)))
+    sample = language_id.fit(spark.createDataFrame(rows, "text string, lang string"), texts_per_language=20)
+    assert sample == sorted({(lang, text) for text, lang in rows})
+
+
 def test_toxic_words_are_learnt_and_long_clean_texts_stay(spark):
     # Made-up insults, mixed into made-up prose.
     insults = ["grobble", "snarfing", "vilework"]
