@@ -78,22 +78,30 @@ def _axes(vector: Column, share: Column, width: int, size: int, tables: int, pro
     return found(vector, share)
 
 
+def first_places(q: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Positions of each query's ``k`` best ids, best first; an id counts once, by its best score."""
+    order = np.lexsort((-scores, ids, q))
+    order = order[np.r_[True, (np.diff(q[order]) != 0) | (np.diff(ids[order]) != 0)][:len(order)]]
+    order = order[np.lexsort((ids[order], -scores[order], q[order]))]
+    return order[np.arange(len(order)) - np.searchsorted(q[order], q[order]) < k]
+
+
 def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, vector_ids: np.ndarray,
                   k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's ``k`` vectors of largest inner product, itself left out: positions of the
-    queries and of the vectors, and scores. Ties go to the smaller id."""
+    """Each query's ``k`` ids of largest inner product, itself left out: positions of the queries
+    and of the vectors, and scores. Ties go to the smaller id."""
     scores = queries @ vectors.T
     scores[query_ids[:, None] == vector_ids] = -np.inf
-    if len(vectors) > k:  # the k best and whatever is as good as the last of them, but for rounding
-        least = np.partition(scores, len(vectors) - k, axis=1)[:, len(vectors) - k, None]
+    order = np.argsort(vector_ids)
+    starts = np.unique(vector_ids[order], return_index=True)[1]
+    if len(starts) > k:  # the k best and whatever is as good as the last of them, but for rounding
+        best = scores if len(starts) == len(vectors) else np.maximum.reduceat(scores[:, order], starts, axis=1)
+        least = np.partition(best, len(starts) - k, axis=1)[:, len(starts) - k, None]
         q, v = np.nonzero((scores >= least - 1e-9 * np.abs(least)) & (scores > -np.inf))
     else:
         q, v = np.nonzero(scores > -np.inf)
     exact = np.einsum("ij,ij->i", queries[q], vectors[v])
-    order = np.lexsort((vector_ids[v], -exact, q))
-    q, v, exact = q[order], v[order], exact[order]
-    rank = np.arange(len(q)) - np.searchsorted(q, q)
-    best = rank < k
+    best = first_places(q, vector_ids[v], exact, k)
     return q[best], v[best], exact[best]
 
 
@@ -106,10 +114,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
     double precision; equal scores are ranked by smaller id. More ``tables`` or ``probes``
     find more of the true neighbours and cost more.
 
-    Rows whose id is null, or whose vector is null, empty, zero or holds a null or a
-    non-finite component, take no part. Shorter vectors count as padded with zeros. A row with
-    a repeated id takes part like any other, but no row is a neighbour of its own id. An empty
-    table gives no rows; other columns are not read.
+    Rows whose id is null, or whose vector is null, empty, zero or holds a null or a non-finite
+    component, take no part. Shorter vectors count as padded with zeros. A row with a repeated
+    id takes part like any other, but an id takes one place among the neighbours, by its best
+    score, and no row is a neighbour of its own id. An empty table gives no rows; other columns
+    are not read.
     """
     whole = F.transform(vectors[vector_col], lambda x: x.cast("double"))
     rows = vectors.select(vectors[id_col].cast("long").alias("id"), whole.alias("vector"), is_query.alias("asks")).where(
@@ -127,9 +136,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
     known = F.broadcast(vectors.sparkSession.createDataFrame(
         [(b["band"], b["longest"], b["n"] < 2 * size) for b in bands], "band int, longest double, sparse boolean"))
 
-    # Of equal vectors only the k + 1 with the smallest ids can be anyone's neighbours.
+    # Of equal vectors only those with the k + 1 smallest ids can be anyone's neighbours, each once.
     copies = Window.partitionBy("vector").orderBy("id")
-    kept = rows.select("id", "vector", "length", "band").withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
+    kept = rows.select("id", "vector", "length", "band").withColumn("copy", F.dense_rank().over(copies)).where(F.col("copy") <= k + 1).distinct()
     # Where all queries meet the vectors of sparse bands.
     common = F.array(F.struct(F.lit(-1).alias("region"), F.array(F.lit(-1)).alias("axes")))
     hashed = _axes(F.col("vector"), F.pow(F.lit(2.0), F.col("length") - F.col("longest")), width, size, tables, 1)
@@ -169,13 +178,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
         if not found:
             return pd.DataFrame({"query_id": [], "id": [], "score": []})
         q, near, score = map(np.concatenate, zip(*found))
-        best = np.lexsort((near, -score, q))
-        best = best[np.arange(len(q)) - np.searchsorted(q[best], q[best]) < k]
+        best = first_places(q, near, score, k)
         return pd.DataFrame({"query_id": own[q[best]], "id": near[best], "score": score[best]})
 
     keys = ["band", "region", "part", "turn"]
     hits = asked.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInPandas(search, "query_id long, id long, score double")
-    # A neighbour found in several tables has the same score, and so the same dense rank.
+    # A neighbour found in several tables, or stored with several vectors, takes one place.
+    hits = hits.repartition("query_id").groupBy("query_id", "id").agg(F.max("score").alias("score"))
     place = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    best = hits.withColumn("rank", F.dense_rank().over(place)).where(F.col("rank") <= k).distinct()
+    best = hits.withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= k)
     return best.select("query_id", F.col("rank").cast("int").alias("rank"), F.col("id").alias(id_col), "score")

@@ -36,6 +36,15 @@ def test_neighbours_against_brute_force(spark, monkeypatch):
     assert neighbours.nearest_neighbours(rows.where("false"), F.lit(True)).count() == 0
 
 
+def test_a_repeated_id_takes_one_place_among_neighbours(spark):
+    vectors = np.random.default_rng(4).normal(size=(30, 24))
+    near = [(100, (vectors[0] * (2 + i / 100)).tolist()) for i in range(40)]  # one id, many vectors close to the query
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] * 15 + near, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(rows, F.col("vec_id") == 0, k=10).orderBy("rank").collect()
+    others = np.argsort(-(vectors[1:] @ vectors[0])) + 1
+    assert [(r["rank"], r["vec_id"]) for r in found] == list(enumerate([100, *others[:9].tolist()], 1))
+
+
 @pytest.mark.parametrize("lengths", ["one very long", "widely spread"])
 def test_neighbours_among_vectors_of_different_lengths(spark, lengths):
     random = np.random.default_rng(3)
