@@ -10,7 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadenza.llm import bpe, chat, language_id, neighbours, packing, quality, sharding, simhash, toxicity, url_filter
+from cadenza.llm import (
+    bpe,
+    chat,
+    harmonic,
+    importance,
+    language_id,
+    neighbours,
+    packing,
+    quality,
+    sharding,
+    simhash,
+    spelling,
+    toxicity,
+    url_filter,
+)
 from cadenza.llm.tokens import vocabulary_path
 from cadenza.llm.url_filter import UrlRule
 from cadenza.sources.tables import read_table
@@ -112,3 +126,20 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     judged = docs.select("doc_id", quality.quality_report(F.col("text"), rules).alias("found"))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio", "bad_chunks")
     return judged.select("doc_id", *[F.col(f"found.{name}") for name in names])
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark texts, with every document's score."""
+    drawn = importance.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), percent=10)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def spelling_forms(docs: DataFrame) -> DataFrame:
+    """The usual form of every word in ``docs`` of six letters or more that occurs five times."""
+    return spelling.spelling_variants(docs, min_length=6, min_count=5, times=5)
+
+
+def class_packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document's tokens in sequences of 1,024, without padding."""
+    pieces = harmonic.pack_by_class(read_table(spark, folder, "documents"), vocabulary_path(), capacity=1024, end_token=0)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
@@ -34,6 +35,7 @@ class Vocabulary:
     text become those tokens."""
 
     def __init__(self, path: str):
+        self._path = path
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         letters = _byte_letters()
@@ -46,8 +48,15 @@ class Vocabulary:
         for token, i in [*ranks.items(), *((text.encode(), i) for text, i in special.items())]:
             self._bytes[i] = token
 
+    @cached_property
+    def _library(self) -> Tokenizer:
+        return Tokenizer.from_file(self._path)
+
     def encode(self, text: str) -> np.ndarray:
-        return self._encoding.encode_to_numpy(text, allowed_special=self._special, disallowed_special=())
+        try:
+            return self._encoding.encode_to_numpy(text, allowed_special=self._special, disallowed_special=())
+        except ValueError:  # its pattern gives up on a very long run of white space
+            return np.array(self._library.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, special tokens included; broken UTF-8 becomes U+FFFD."""

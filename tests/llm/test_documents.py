@@ -118,6 +118,15 @@ def test_chunked_encoding_equals_the_tokenizers_library(docs, vocabulary):
         assert (r["doc_id"], r["decoded"]) in {(i, t or "") for i, t, _ in ROWS}
 
 
+@pytest.mark.parametrize("gap", [" ", "\n", " \n"])
+def test_a_million_white_spaces_are_encoded_like_any_text(vocabulary, gap):
+    library, run = Tokenizer.from_file(vocabulary), gap * (1_000_000 // len(gap))
+    for text in (run, f"{prose(1, 40)}{run}{prose(2, 3000)}"):
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert load_vocabulary(vocabulary).encode(text).tolist() == expected
+        assert bpe.ChunkEncoder(load_vocabulary(vocabulary)).encode(text).tolist() == expected
+
+
 def test_close_pairs_equal_brute_force():
     random_bits = np.random.default_rng(1)
     prints = random_bits.integers(0, 1 << 62, 200, dtype=np.uint64)
