@@ -99,3 +99,14 @@ def stable_id(*cols) -> Column:
     """Deterministic 32-hex id from business-key columns: reruns give the same id."""
     parts = [F.coalesce(col_(c).cast("string"), F.lit("\u0000")) for c in cols]
     return F.substring(F.sha2(F.concat_ws("\u001f", *parts), 256), 1, 32)
+
+
+def micros(moment) -> Column:
+    """Microseconds since 1970 of a time without zone."""
+    value = F.col(moment) if isinstance(moment, str) else moment
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), value)
+
+
+def from_micros(value) -> Column:
+    """The time without zone so many microseconds after 1970."""
+    return F.timestamp_add("MICROSECOND", F.col(value) if isinstance(value, str) else value, F.lit("1970-01-01").cast("timestamp_ntz"))

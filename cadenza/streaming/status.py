@@ -1,210 +1,178 @@
 """Monitoring crawl batches from the task status-change feed with Structured Streaming.
 
-Everything lies in one work folder, in tables that are written once and never changed:
-
-* ``tasks``: the queue as it was when the folder was first used, in parts (``bucket``) by crawl
-  batch. A task lies with the batch whose result it counts for.
-* ``changes/version=<n>``: what micro-batch n says about queued tasks.
-* ``status/version=<n>``: the newest change per task, for the parts that micro-batch n touched.
-  ``latest/version=<n>`` names the version of every part that holds as of n.
-* ``results/version=<n>``: results of the crawl batches that micro-batch n changed. The newest
-  version of a batch's result counts.
-
-So a micro-batch looks up the batches of its tasks, reads and merges only the parts these lie in, and
-writes results only for them; its cost does not grow with the feed's history. The newest change
-(greatest ``(seq, updated_at)``) wins, so repeated and late deliveries give the same answer as
-a batch computation. A micro-batch that is run again after a failure builds on the version
-before it and replaces its own.
+A unit is what a batch's result counts: a task, or a chain of an album task and the track task it
+names. Spark keeps the newest change (greatest ``(seq, updated_at)``) of every task as keyed state,
+in groups of about ``GROUP_TASKS``, and each micro-batch adds a line to the ``changes`` table for
+every unit whose statuses it altered: what they were, and what they are now. Late and repeated
+deliveries alter nothing that a newer change has settled.
+
+Results start from the stored statuses of the queue and add up the changes. So they equal a batch
+computation over the whole feed, also after a restart, and a micro-batch costs what its changes cost.
+
+The work folder holds the ``units`` (the queue as it was when the folder was first used), the
+``changes`` and the checkpoint.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
+from cadenza.functions.columns import micros
 from cadenza.functions.payloads import newest, task_view
+from cadenza.plans.outputs import path_exists
+from cadenza.streaming.feed import TERMINAL, read_feed, start_stateful
 
-#: Parts that the queue is stored in. More parts let a micro-batch read less of a large queue and
-#: cost a few files each.
-PARTS = 16
-TERMINAL = ["complete", "incomplete"]
-#: Version of what is written before the first micro-batch, which is number 0.
-START = -1
+GROUP_TASKS = 1000
+FEED_SCHEMA = "task_id string, seq long, status string, updated_at timestamp_ntz"
+CHANGES_SCHEMA = ("batch string, unit string, has_child boolean, parent_before string, child_before string, parent string, "
+                  "child string, seq long, at long")
 
 
-def fold_changes(changes: DataFrame) -> DataFrame:
-    """Newest change per task within a set of change rows."""
-    return changes.groupBy("task_id").agg(
-        F.max(F.struct("seq", "updated_at", "status", "message")).alias("last"))
+def task_units(crawlingtasks: DataFrame) -> DataFrame:
+    """Every task, as a unit of its own."""
+    return task_view(crawlingtasks).select(
+        "batch", F.col("task_id").alias("unit"), F.col("status").alias("parent"), F.lit(None).cast("string").alias("child"),
+        F.lit(False).alias("has_child"), F.array("task_id").alias("tasks"))
 
 
-def placed_tasks(crawlingtasks: DataFrame, kind: str) -> DataFrame:
-    """The tasks that count for each crawl batch. Album chains count for the batch of the album
-    task; its child is listed there too, marked ``is_child``."""
+def chain_units(crawlingtasks: DataFrame) -> DataFrame:
+    """The newest album task per batch and album, with the track task it names if there is one."""
     view = task_view(crawlingtasks)
-    if kind == "tasks":
-        return view.select("batch", "task_id", "status")
-    parents = view.where("actionid = 'ALBUM_CRAWL'").select(
-        "batch", "task_id", "status", "created_at", "album_id", "child_task_id", F.lit(False).alias("is_child"))
-    named = parents.select("batch", F.col("child_task_id").alias("task_id")).distinct()
-    children = named.join(view.select("task_id", "status"), "task_id").withColumn("is_child", F.lit(True))
-    return parents.unionByName(children, allowMissingColumns=True)
-
-
-def with_changes(placed: DataFrame, last: DataFrame) -> DataFrame:
-    """Placed tasks with their current status: that of the newest change, else the stored one."""
-    status = F.when(F.col("last").isNotNull(), F.col("last.status")).otherwise(F.col("status"))
-    return placed.join(last.select("task_id", "last"), "task_id", "left").withColumn("status", status).drop("last")
-
-
-def task_batch_summary(current: DataFrame) -> DataFrame:
-    """Per batch: task counts by state and whether every task is terminal."""
-    s = F.col("status")
-    out = current.groupBy("batch").agg(
-        F.count(F.lit(1)).alias("n_tasks"), F.count_if(s == "complete").alias("n_complete"),
-        F.count_if(s == "incomplete").alias("n_incomplete"))
-    return out.withColumn("n_running", F.col("n_tasks") - F.col("n_complete") - F.col("n_incomplete")).withColumn(
-        "settled", F.col("n_running") == 0)
-
-
-def chain_batch_summary(current: DataFrame) -> DataFrame:
-    """Per batch of album crawls: newest parent per album, whether its chain is settled
-    (parent failed, or parent complete with a settled child) and right (both complete)."""
-    latest = newest(current.where("not is_child"), ["batch", "album_id"], ["created_at", "task_id"],
-                    ["status", "child_task_id"]).drop("n_rows")
-    children = current.where("is_child").select(
-        F.col("batch").alias("_batch"), F.col("task_id").alias("_cid"), F.col("status").alias("child_status"))
-    chains = latest.join(children, F.col("batch").eqNullSafe(F.col("_batch")) & (F.col("child_task_id") == F.col("_cid")), "left")
-    p, c = F.col("status"), F.col("child_status")
-    terminal = (p == "incomplete") | ((p == "complete") & F.col("_cid").isNotNull() & c.isin(TERMINAL))
-    right = (p == "complete") & (c == "complete")
-    out = chains.groupBy("batch").agg(
-        F.count(F.lit(1)).alias("n_chains"), F.count_if(F.coalesce(terminal, F.lit(False))).alias("n_terminal"),
-        F.count_if(F.coalesce(right, F.lit(False))).alias("n_right"))
-    return out.withColumn("settled", F.col("n_terminal") == F.col("n_chains"))
-
-
-SUMMARIES = {"tasks": task_batch_summary, "chains": chain_batch_summary}
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def _write_parts(df: DataFrame, path: str) -> None:
-    """Write by bucket. Rebalancing gives small buckets one file and large ones several."""
-    df.hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(path)
-
-
-class BatchMonitor:
-    """``foreachBatch`` handler: merges a micro-batch's changes into the parts they touch, then
-    writes new results for the crawl batches that changed."""
-
-    def __init__(self, crawlingtasks: DataFrame, work_dir: str, kind: str = "tasks", parts: int = PARTS):
-        self.queue = crawlingtasks
-        self.parts = parts
-        self.work_dir = work_dir
-        self.kind = kind
-
-    def _path(self, table: str, version: int) -> str:
-        return os.path.join(self.work_dir, table, f"version={version}")
-
-    def initialise(self, spark: SparkSession) -> None:
-        """Store the queue and the results of its stored statuses, unless that is done."""
-        if _exists(spark, os.path.join(self._path("results", START), "_SUCCESS")):
-            return
-        tasks = os.path.join(self.work_dir, "tasks")
-        bucket = F.pmod(F.xxhash64("batch"), F.lit(self.parts)).cast("int")
-        _write_parts(placed_tasks(self.queue, self.kind).withColumn("bucket", bucket), tasks)
-        SUMMARIES[self.kind](spark.read.parquet(tasks)).write.mode("overwrite").parquet(self._path("results", START))
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tasks = spark.read.parquet(os.path.join(self.work_dir, "tasks"))
-        places = tasks.select("task_id", "batch", "bucket").distinct()
-        places.join(fold_changes(batch), "task_id").write.mode("overwrite").parquet(self._path("changes", batch_id))
-        changes = spark.read.parquet(self._path("changes", batch_id))
-        touched = [r["bucket"] for r in changes.select("bucket").distinct().collect()]  # at most all parts
-        versions = part_versions(spark, self.work_dir, batch_id - 1)
-        if touched:
-            known = changes.select("task_id", "last", "bucket")
-            earlier = read_parts(spark, self.work_dir, {b: v for b, v in versions.items() if b in touched})
-            if earlier is not None:
-                known = known.unionByName(earlier)
-            _write_parts(known.groupBy("bucket", "task_id").agg(F.max("last").alias("last")), self._path("status", batch_id))
-            changed = changes.select(F.col("batch").alias("_changed")).distinct()
-            due = tasks.where(F.col("bucket").isin(touched)).join(changed, F.col("batch").eqNullSafe(F.col("_changed")), "left_semi")
-            # A task that counts for batches in several parts has the same newest change in each.
-            last = spark.read.parquet(self._path("status", batch_id)).select("task_id", "last").distinct()
-            SUMMARIES[self.kind](with_changes(due, last)).write.mode("overwrite").parquet(self._path("results", batch_id))
-        versions |= dict.fromkeys(touched, batch_id)
-        spark.createDataFrame(list(versions.items()), "bucket int, at long").coalesce(1).write.mode("overwrite").parquet(
-            self._path("latest", batch_id))
-
-
-def part_versions(spark: SparkSession, work_dir: str, version: int) -> dict[int, int]:
-    """For each part of the status table that has changes, the version that holds as of ``version``."""
-    if version == START:
-        return {}
-    rows = spark.read.parquet(os.path.join(work_dir, "latest", f"version={version}")).collect()
-    return {r["bucket"]: r["at"] for r in rows}
-
-
-def read_parts(spark: SparkSession, work_dir: str, versions: dict[int, int]) -> DataFrame | None:
-    """Newest change per task in the given parts, None if there are no parts."""
-    root = os.path.join(work_dir, "status")
-    paths = [os.path.join(root, f"version={version}", f"bucket={bucket}") for bucket, version in versions.items()]
-    return spark.read.option("basePath", root).parquet(*paths).select("task_id", "last", "bucket") if paths else None
-
-
-def start_monitor(spark: SparkSession, updates_path: str, crawlingtasks: DataFrame, work_dir: str,
-                  kind: str = "tasks", available_now: bool = True,
-                  max_files_per_trigger: int | None = None, parts: int = PARTS) -> StreamingQuery:
-    """Start the monitor over a folder of status-change files. ``work_dir`` holds the
-    query checkpoint and the monitor's tables; reuse it to resume. ``parts`` counts only when
-    ``work_dir`` is new."""
-    schema = spark.read.parquet(updates_path).schema
-    reader = spark.readStream.format("parquet").schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    source = updates_path
-    if os.path.isfile(updates_path):
-        # A single file: watch its folder, filtered to that file name.
-        source = os.path.dirname(updates_path)
-        reader = reader.option("pathGlobFilter", os.path.basename(updates_path))
-    stream = reader.load(source)
-    monitor = BatchMonitor(crawlingtasks, work_dir, kind, parts)
-    monitor.initialise(spark)
-    writer = (stream.writeStream.foreachBatch(monitor)
-              .option("checkpointLocation", os.path.join(work_dir, "checkpoint")))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def read_results(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The newest result of every crawl batch."""
-    results = spark.read.parquet(os.path.join(work_dir, "results"))
-    fields = [c for c in results.columns if c not in ("batch", "version")]
-    return newest(results, ["batch"], ["version"], fields).drop("n_rows")
+    parents = newest(view.where("actionid = 'ALBUM_CRAWL'"), ["batch", "album_id"], ["created_at", "task_id"],
+                     ["task_id", "status", "child_task_id"])
+    children = view.select(F.col("task_id").alias("child_id"), F.col("status").alias("child"))
+    return parents.join(children, F.col("child_task_id") == F.col("child_id"), "left").select(
+        "batch", F.col("task_id").alias("unit"), F.col("status").alias("parent"), "child",
+        F.col("child_id").isNotNull().alias("has_child"), F.array("task_id", "child_id").alias("tasks"))
+
+
+def _task_marks(parent: Column, child: Column, has_child: Column) -> dict[str, Column]:
+    return {"n_complete": parent == "complete", "n_incomplete": parent == "incomplete"}
+
+
+def _chain_marks(parent: Column, child: Column, has_child: Column) -> dict[str, Column]:
+    """A chain has ended when its parent failed, or is complete and its child has ended."""
+    over = (parent == "incomplete") | ((parent == "complete") & has_child & child.isin(TERMINAL))
+    return {"n_terminal": over, "n_right": (parent == "complete") & (child == "complete")}
+
+
+#: Per kind of monitor: its units, the marks that are counted, and the result's columns.
+KINDS = {
+    "tasks": (task_units, _task_marks, ["batch", "n_units AS n_tasks", "n_complete", "n_incomplete",
+                                        "n_units - n_complete - n_incomplete AS n_running",
+                                        "n_units = n_complete + n_incomplete AS settled"]),
+    "chains": (chain_units, _chain_marks, ["batch", "n_units AS n_chains", "n_terminal", "n_right", "n_terminal = n_units AS settled"]),
+}
+
+
+class NewestChanges(StatefulProcessor):
+    """Keeps the newest change per task, and tells which units a micro-batch altered."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.newest = handle.getListState("newest", "unit string, is_child boolean, seq long, at long, status string")
+
+    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
+        known = {(unit, is_child): tuple(change) for unit, is_child, *change in self.newest.get()}
+        altered = {}
+
+        def statuses(row: Row) -> tuple[str | None, str | None]:
+            return tuple(known[place][2] if (place := (row["unit"], is_child)) in known else row[name]
+                         for is_child, name in ((False, "parent"), (True, "child")))
+
+        for row in rows:
+            place, change = (row["unit"], row["is_child"]), (row["seq"], row["at"], row["status"])
+            last = known.get(place)
+            if last is None or (*change[:2], change[2] or "") > (*last[:2], last[2] or ""):
+                altered.setdefault(row["unit"], (row, statuses(row)))
+                known[place] = change
+        if altered:
+            self.newest.put([(*place, *change) for place, change in known.items()])
+        for unit, (row, before) in altered.items():
+            parent, child = statuses(row)
+            seq, at, _ = known.get((unit, False), (None, None, None))
+            yield Row(batch=row["batch"], unit=unit, has_child=row["has_child"], parent_before=before[0], child_before=before[1],
+                      parent=parent, child=child, seq=seq, at=at)
+
+    def close(self) -> None:
+        pass
+
+
+def start_monitor(spark: SparkSession, updates_path: str, crawlingtasks: DataFrame, work_dir: str, kind: str = "tasks",
+                  available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the monitor over a folder of status-change files, and reuse ``work_dir`` to resume it."""
+    path = os.path.join(work_dir, "units")
+    if not path_exists(spark, os.path.join(path, "_SUCCESS")):
+        KINDS[kind][0](crawlingtasks).write.mode("overwrite").parquet(path)
+    units = spark.read.parquet(path)
+    groups = max(1, units.count() // GROUP_TASKS)
+    members = units.select("batch", "unit", "parent", "child", "has_child", F.posexplode("tasks").alias("place", "task_id")).select(
+        "*", (F.col("place") == 1).alias("is_child"), F.pmod(F.xxhash64("unit"), F.lit(groups)).alias("part"))
+    feed = read_feed(spark, updates_path, FEED_SCHEMA, max_files_per_trigger).withColumn("at", micros("updated_at"))
+    changes = feed.join(members, "task_id").groupBy("part").transformWithState(NewestChanges(), CHANGES_SCHEMA, "Append", "None")
+    return start_stateful(changes, os.path.join(work_dir, "changes"), os.path.join(work_dir, "checkpoint"), available_now)
+
+
+def read_results(spark: SparkSession, work_dir: str, kind: str = "tasks") -> DataFrame:
+    """The current result of every crawl batch."""
+    _, marks, columns = KINDS[kind]
+    units = spark.read.parquet(os.path.join(work_dir, "units"))
+    changes = spark.read.schema(CHANGES_SCHEMA).parquet(os.path.join(work_dir, "changes"))
+
+    def counted(parent: str, child: str) -> dict[str, Column]:
+        found = marks(F.col(parent), F.col(child), F.col("has_child"))
+        return {name: F.coalesce(mark, F.lit(False)).cast("long") for name, mark in found.items()}
+
+    now, before = counted("parent", "child"), counted("parent_before", "child_before")
+    stored = units.select("batch", F.lit(1).cast("long").alias("n_units"), *[mark.alias(name) for name, mark in now.items()])
+    since = changes.select("batch", F.lit(0).cast("long").alias("n_units"), *[(now[name] - before[name]).alias(name) for name in now])
+    totals = stored.unionByName(since).groupBy("batch").agg(*[F.sum(name).alias(name) for name in ("n_units", *now)])
+    return totals.selectExpr(*columns)
 
 
 def read_current_status(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Every task with its crawl batch and current status."""
-    tasks = spark.read.parquet(os.path.join(work_dir, "tasks"))
-    latest = os.path.join(work_dir, "latest")
-    versions = {}
-    if _exists(spark, latest):
-        rows = spark.read.parquet(latest).groupBy("bucket").agg(F.max("at").alias("at")).collect()
-        versions = {r["bucket"]: r["at"] for r in rows}
-    last = read_parts(spark, work_dir, versions)
-    current = tasks if last is None else with_changes(tasks, last.select("task_id", "last").distinct())
-    return current.select("task_id", "batch", "status")
-
-
-def batch_equivalent(crawlingtasks: DataFrame, task_updates: DataFrame, kind: str = "tasks") -> DataFrame:
-    """The same result computed in batch over the whole feed."""
-    return SUMMARIES[kind](with_changes(placed_tasks(crawlingtasks, kind), fold_changes(task_updates)))
+    """Every task with its crawl batch and current status, from the folder of a monitor of tasks."""
+    units = spark.read.parquet(os.path.join(work_dir, "units")).select(F.col("unit").alias("task_id"), "batch", F.col("parent").alias("stored"))
+    changes = spark.read.schema(CHANGES_SCHEMA).parquet(os.path.join(work_dir, "changes"))
+    last = changes.groupBy(F.col("unit").alias("task_id")).agg(F.max(F.struct("seq", "at", "parent")).alias("last"))
+    status = F.when(F.col("last").isNotNull(), F.col("last.parent")).otherwise(F.col("stored"))
+    return units.join(last, "task_id", "left").select("task_id", "batch", status.alias("status"))
+
+
+# Independent SQL (DuckDB dialect) stating what the monitors must report once the feed is read.
+
+TASK_STATUS_STREAM_SQL = """
+WITH last AS (
+  SELECT task_id, arg_max(status, (seq, updated_at)) AS status, bool_and(true) AS changed FROM
+    (SELECT task_id, seq, updated_at, coalesce(status, '') AS status FROM task_updates) GROUP BY task_id),
+current AS (
+  SELECT try(json_extract_string(taskdetail, '$.PIC')) AS batch, CASE WHEN l.changed THEN l.status ELSE t.status END AS status
+  FROM crawlingtasks t LEFT JOIN last l ON l.task_id = t.id)
+SELECT batch, count(*), count(*) FILTER (status = 'complete'), count(*) FILTER (status = 'incomplete'),
+       count(*) FILTER (status IS NULL OR status NOT IN ('complete', 'incomplete')),
+       bool_and(coalesce(status IN ('complete', 'incomplete'), false))
+FROM current GROUP BY batch
+"""
+
+ALBUM_CHAIN_STREAM_SQL = """
+WITH last AS (
+  SELECT task_id, arg_max(coalesce(status, ''), (seq, updated_at)) AS status FROM task_updates GROUP BY task_id),
+current AS (
+  SELECT t.id, actionid, created_at, taskdetail, ext, coalesce(l.status, t.status) AS status
+  FROM crawlingtasks t LEFT JOIN last l ON l.task_id = t.id),
+parents AS (
+  SELECT try(json_extract_string(taskdetail, '$.PIC')) AS batch, try(json_extract_string(ext, '$.itunes_track_task_id')) AS child_id, status,
+         row_number() OVER (PARTITION BY try(json_extract_string(taskdetail, '$.PIC')), try(json_extract_string(taskdetail, '$.album_id'))
+                            ORDER BY created_at DESC, id DESC) AS age
+  FROM current WHERE actionid = 'ALBUM_CRAWL'),
+chains AS (
+  SELECT batch, p.status = 'complete' AND c.status = 'complete' AS is_right,
+         p.status = 'incomplete' OR (p.status = 'complete' AND c.status IN ('complete', 'incomplete')) AS over
+  FROM parents p LEFT JOIN current c ON c.id = p.child_id WHERE age = 1)
+SELECT batch, count(*), count(*) FILTER (over), count(*) FILTER (is_right), count(*) FILTER (over) = count(*) FROM chains GROUP BY batch
+"""

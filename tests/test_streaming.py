@@ -1,74 +1,108 @@
-"""The stream monitors equal the batch computation, also after a stop and restart."""
+"""The stream monitors equal independent SQL over the whole feed, also after stops and restarts."""
 
 from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime, timedelta
 
+import duckdb
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cadenza.sources.tables import Catalog
-from cadenza.streaming import status
+from cadenza.sources.tables import Catalog, table_path
+from cadenza.streaming import deadlines, status
 from conftest import as_rows
 
+NOON = datetime(2024, 5, 1, 12)
 
-@pytest.mark.parametrize("kind", ["tasks", "chains"])
-def test_stream_equals_batch_after_restart(spark, tiny, kind):
-    cat = Catalog(spark, tiny)
-    updates = cat.task_updates
-    root = tempfile.mkdtemp(prefix="cadenza-stream-test-")
+
+@pytest.fixture
+def root():
+    return tempfile.mkdtemp(prefix="cadenza-stream-test-")
+
+
+def feed_in_thirds(spark, folder: str, target: str):
+    """Writes a third of the feed of a small catalog, in the order of arrival, each time it is called."""
+    ordered = Catalog(spark, folder).task_updates.withColumn("_part", F.ntile(3).over(Window.orderBy("received_at", "task_id", "seq")))
+    for part in (1, 2, 3):
+        ordered.where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(target)
+        yield part
+
+
+def from_sql(folder: str, sql: str) -> list[tuple]:
+    con = duckdb.connect()
+    for name in ("crawlingtasks", "task_updates"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(folder, name)}')")
+    return con.execute(sql).fetchall()
+
+
+@pytest.mark.parametrize(("kind", "sql"), [("tasks", status.TASK_STATUS_STREAM_SQL), ("chains", status.ALBUM_CHAIN_STREAM_SQL)])
+def test_status_monitor_resumes_where_it_stopped(spark, tiny, root, monkeypatch, kind, sql):
+    monkeypatch.setattr(status, "GROUP_TASKS", 40)
+    feed, work, queue = os.path.join(root, "feed"), os.path.join(root, "work"), Catalog(spark, tiny).crawlingtasks
+    thirds = feed_in_thirds(spark, tiny, feed)
+    next(thirds)
+    status.start_monitor(spark, feed, queue, work, kind).awaitTermination()
+    list(thirds)  # arrives while the monitor is stopped
+    status.start_monitor(spark, feed, queue, work, kind, max_files_per_trigger=1).awaitTermination()
+    assert as_rows(status.read_results(spark, work, kind).collect()) == as_rows(from_sql(tiny, sql))
+    changes = os.path.join(work, "changes")
+    before = spark.read.parquet(changes).count()
+    Catalog(spark, tiny).task_updates.coalesce(1).write.mode("append").parquet(feed)  # everything is delivered again
+    status.start_monitor(spark, feed, queue, work, kind).awaitTermination()
+    assert spark.read.parquet(changes).count() == before
+
+
+def test_deadlines_after_restarts_equal_one_run(spark, tiny, root, monkeypatch):
+    monkeypatch.setattr(deadlines, "GROUP_REQUESTS", 3)
+    feed, work, queue = os.path.join(root, "feed"), os.path.join(root, "work"), Catalog(spark, tiny).crawlingtasks
+    seen = 0
+    for _ in feed_in_thirds(spark, tiny, feed):
+        deadlines.start_deadline_monitor(spark, feed, queue, work).awaitTermination()
+        reports = deadlines.read_reports(spark, work).count()
+        assert reports > seen
+        seen = reports
+    deadlines.advance_clock(spark, work, datetime(2030, 1, 1))
+    deadlines.start_deadline_monitor(spark, feed, queue, work).awaitTermination()
+    assert as_rows(deadlines.read_reports(spark, work).collect()) == as_rows(from_sql(tiny, deadlines.BATCH_DEADLINE_SQL))
+
+
+def task(key: str, batch: str | None, state: str | None, hours: int = 0) -> tuple:
+    """A made-up queue row of a batch."""
+    return key, "VIDEO_DOWNLOAD", key, 1, batch and f'{{"PIC": "{batch}"}}', None, state, NOON + timedelta(hours=hours), NOON
+
+
+def test_batches_settle_once_or_are_given_up(spark, root):
+    queue = spark.createDataFrame([
+        task("a1", "a", "pending"), task("a2", "a", None, 1), task("b1", "never ends", "pending"), task("c1", "too late", "pending"),
+        task("d1", "stored", "complete", 2), task("e1", "reopened", "complete"), task("e2", "reopened", "pending"),
+        task("f1", "at the end", "pending"), task("g1", None, "pending")],
+        "id string, actionid string, objectid string, priority short, taskdetail string, ext string, status string, "
+        "created_at timestamp_ntz, updated_at timestamp_ntz")
     feed, work = os.path.join(root, "feed"), os.path.join(root, "work")
-    # The feed of the smallest tables is tiny, so one ordered window splits it into thirds.
-    ordered = updates.withColumn("_part", F.ntile(3).over(Window.orderBy("received_at", "task_id", "seq")))
-    parts = [ordered.filter(F.col("_part") == i).drop("_part") for i in (1, 2, 3)]
-    parts[0].coalesce(1).write.parquet(os.path.join(feed, "part=1"))
-    query = status.start_monitor(spark, os.path.join(feed, "part=1"), cat.crawlingtasks, work, kind)
-    query.awaitTermination()
-    # Later files arrive while the monitor is stopped; the restart resumes from its checkpoint.
-    for i in (2, 3):
-        parts[i - 1].coalesce(1).write.mode("append").parquet(os.path.join(feed, "part=1"))
-    query = status.start_monitor(spark, os.path.join(feed, "part=1"), cat.crawlingtasks, work, kind,
-                                 max_files_per_trigger=1)
-    query.awaitTermination()
-    got = status.read_results(spark, work)
-    expected = status.batch_equivalent(cat.crawlingtasks, updates, kind).select(*got.columns)
-    assert as_rows(got.collect()) == as_rows(expected.collect())
-
-
-def test_micro_batches_touch_only_changed_batches(spark):
-    """Made-up tasks: album a1 of batch x has a child, which finishes late; batch y never changes."""
-    def task(key: str, action: str, batch: str, child: str | None = None) -> tuple:
-        detail = f'{{"album_id": "a1", "region": "us", "PIC": "{batch}"}}'
-        return key, action, "u", 1, detail, child and f'{{"itunes_track_task_id": "{child}"}}', "pending"
-
-    queue = spark.createDataFrame(
-        [task("p", "ALBUM_CRAWL", "x", "c"), task("c", "ALBUM_TRACK_CRAWL", "other"), task("q", "ALBUM_CRAWL", "y")],
-        "id string, actionid string, objectid string, priority short, taskdetail string, ext string, status string",
-    ).selectExpr("*", "timestamp_ntz '2024-01-01' created_at", "timestamp_ntz '2024-01-01' updated_at")
-    root = tempfile.mkdtemp(prefix="cadenza-stream-test-")
-
-    def change(task_id: str, seq: int, state: str):
-        return spark.createDataFrame([(task_id, seq, state, None)], "task_id string, seq long, status string, message string").selectExpr(
-            "*", "timestamp_ntz '2024-02-01' updated_at")
-
-    def files() -> dict[str, float]:
-        return {os.path.join(at, name): os.path.getmtime(os.path.join(at, name))
-                for at, _, names in os.walk(root) for name in names if name.endswith(".parquet")}
-
-    monitor = status.BatchMonitor(queue, root, "chains")
-    monitor.initialise(spark)
-    expected = {"x": (1, 0, 0, False), "y": (1, 0, 0, False)}
-    steps = [(change("p", 2, "complete"), {"x"}), (change("unknown", 1, "complete"), set()), (change("c", 1, "complete"), {"x"}),
-             (change("p", 1, "incomplete"), {"x"})]  # the last one is late and changes nothing
-    for number, (feed, changed) in enumerate(steps):
-        before = files()
-        monitor(feed, number)
-        monitor(feed, number)  # as after a failure
-        assert before.items() <= files().items()
-        written = os.path.join(root, "results", f"version={number}")
-        assert {r["batch"] for r in spark.read.parquet(written).collect()} == changed if changed else not os.path.exists(written)
-        if number == 2:
-            expected["x"] = (1, 1, 1, True)
-        assert {r[0]: tuple(r[1:]) for r in status.read_results(spark, root).collect()} == expected
+
+    def run(*changes: tuple[str, int, str | None, float]) -> dict[str, tuple]:
+        rows = [(key, seq, state, NOON + timedelta(hours=seq), NOON + timedelta(hours=hours)) for key, seq, state, hours in changes]
+        schema = "task_id string, seq long, status string, updated_at timestamp_ntz, received_at timestamp_ntz"
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(feed)
+        deadlines.start_deadline_monitor(spark, feed, queue, work, deadline=timedelta(hours=10)).awaitTermination()
+        rows = deadlines.read_reports(spark, work).collect()
+        assert len({r["batch"] for r in rows}) == len(rows)
+        return {r["batch"]: (r["outcome"], r["decided_at"] - NOON, r["n_ended"]) for r in rows}
+
+    hours = lambda n: timedelta(hours=n)
+    expected = {"stored": ("settled", hours(2), 1)}
+    # One request runs again just before the other ends.
+    assert run(("a1", 2, "complete", 0.5), ("e1", 1, "processing", 2.9), ("e2", 1, "complete", 3), ("g1", 1, "complete", 4)) == expected
+    expected["a"] = ("settled", hours(5), 2)
+    # An older change of a1 arrives late and does not count.
+    assert run(("a1", 1, "processing", 4.5), ("a2", 1, "incomplete", 5), ("zz", 1, None, 6)) == expected
+    # a is settled, whatever follows. Repeated deliveries change nothing.
+    assert run(("a1", 3, "processing", 6.5), ("a2", 1, "incomplete", 7), ("f1", 1, "complete", 10), ("zz", 1, None, 10)) == expected
+    given_up = {"never ends": ("gave up", hours(10), 0), "too late": ("gave up", hours(10), 0), "reopened": ("gave up", hours(10), 1)}
+    expected |= given_up | {"at the end": ("settled", hours(10), 1)}
+    assert run(("c1", 1, "complete", 10.01), ("zz", 1, None, 12)) == expected
+    deadlines.advance_clock(spark, work, NOON + timedelta(days=9))
+    assert run(("b1", 1, "complete", 400)) == expected
