@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.operators import audit, catalog, matching, reconcile, reports
+from cadenza.operators import audit, catalog, matching, reconcile, reports, store
 from cadenza.plans import outputs
 from cadenza.sources import sheets
 from cadenza.sources.tables import Catalog
@@ -279,3 +279,14 @@ def run_lost_media_by_cdn(spark: SparkSession, base_dir: str, out_dir: str) -> d
     run_id = outputs.new_run_id()
     return {"lost_files": outputs.write_snapshot(reports.lost_files(cat.datasources, cat.object_inventory), out_dir, "lost_files", run_id),
             "counts": outputs.write_snapshot(lost_media_by_cdn(spark, base_dir), out_dir, "lost_media_by_cdn", run_id)}
+
+
+def run_store_album_import(spark: SparkSession, responses_path: str, pages_path: str, out_dir: str) -> dict[str, str]:
+    """Import albums from tables of stored lookups (``album_id``, ``region``, ``response``) and stored
+    album pages (``album_id``, ``region``, ``html``). Writes the albums' tracks, and the unusable
+    responses with the reason, as tables."""
+    run_id = outputs.new_run_id()
+    payloads = spark.read.parquet(outputs.write_snapshot(store.album_payloads(spark.read.parquet(responses_path)), out_dir, "payloads", run_id))
+    albums = store.import_albums(payloads, spark.read.parquet(pages_path))
+    return {"albums": outputs.write_snapshot(albums, out_dir, "store_albums", run_id),
+            "problems": outputs.write_snapshot(payloads.where("problem is not null").select(*store.ALBUM, "problem"), out_dir, "unusable_responses", run_id)}
