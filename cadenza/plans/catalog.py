@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.operators import audit, catalog, matching, reconcile, reports, store
+from cadenza.operators import audit, catalog, matching, reconcile, references, reports, store
 from cadenza.plans import outputs
 from cadenza.sources import sheets
 from cadenza.sources.tables import Catalog
@@ -134,15 +134,27 @@ def document_search(spark: SparkSession, base_dir: str, hour: str = "2024-06-30
     return catalog.document_search(Catalog(spark, base_dir).crawlingtasks, hour)
 
 
+def _documents(cat: Catalog) -> dict[str, tuple[DataFrame, str]]:
+    """The catalog's JSON columns, by name."""
+    columns = {"crawlingtasks": ["taskdetail", "ext"], "datasources": ["info", "ext"], "pointlogs": ["info", "verified_info", "ext"],
+               "tracks": ["info"], "albums": ["info"]}
+    return {f"{table}.{column}": (getattr(cat, table), column) for table, names in columns.items() for column in names}
+
+
 def document_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog.document_fields(_documents(Catalog(spark, base_dir)))
+
+
+def media_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every media row is used, to see what its retirement touches."""
+    cat = Catalog(spark, base_dir)
+    return references.media_references(cat.datasources, {name: (table, "id", text) for name, (table, text) in _documents(cat).items()})
+
+
+def album_artists(spark: SparkSession, base_dir: str, external_ids: list[int] | None = None) -> DataFrame:
     cat = Catalog(spark, base_dir)
-    tasks, media, logs = cat.crawlingtasks, cat.datasources, cat.pointlogs
-    return catalog.document_fields({
-        "crawlingtasks.taskdetail": (tasks, "taskdetail"), "crawlingtasks.ext": (tasks, "ext"),
-        "datasources.info": (media, "info"), "datasources.ext": (media, "ext"),
-        "pointlogs.info": (logs, "info"), "pointlogs.verified_info": (logs, "verified_info"),
-        "pointlogs.ext": (logs, "ext"), "tracks.info": (cat.tracks, "info"), "albums.info": (cat.albums, "info"),
-    })
+    wanted = None if external_ids is None else spark.createDataFrame([(i,) for i in external_ids], "external_id int")
+    return references.album_artists(cat.albums, cat.artists, wanted)
 
 
 def object_listing(spark: SparkSession, base_dir: str, prefixes=("videos/", "audio/", "tmp/"),
