@@ -18,36 +18,21 @@ from cadenza.operators.profile import exact_quantiles, numeric_columns
 LABEL = "absenteeism_time_in_hours"
 
 
-@dataclass
-class Imputation:
-    means: dict[str, float]
-    has_nulls: dict[str, bool]
-
-
-def fit_impute(df: DataFrame, exclude=(LABEL,)) -> Imputation:
-    cols = [c for c in numeric_columns(df) if c not in exclude]
-    row = df.agg(*[F.avg(c).alias(f"m_{c}") for c in cols],
-                 *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"n_{c}") for c in cols]).first()
-    return Imputation({c: row[f"m_{c}"] for c in cols}, {c: row[f"n_{c}"] > 0 for c in cols})
-
-
-def apply_impute(df: DataFrame, fit: Imputation, text_fill: str = "unknown") -> DataFrame:
-    out = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        if f.name in fit.means and fit.has_nulls.get(f.name):
-            mean = fit.means[f.name]
-            out.append(F.coalesce(c.cast("double"), F.lit(mean).cast("double")).alias(f.name))
-        elif isinstance(f.dataType, T.StringType):
-            out.append(F.coalesce(c, F.lit(text_fill)).alias(f.name))
-        else:
-            out.append(c)
-    return df.select(*out)
-
-
-def impute(df: DataFrame, exclude=(LABEL,)) -> DataFrame:
-    """Numeric NULLs to the column mean (int columns with NULLs become double), text NULLs
-    to 'unknown'; the label is left as it is."""
+def fit_impute(df: DataFrame, exclude=("employee_id", LABEL)) -> dict[str, float]:
+    """The mean of every numeric column but the excluded ones."""
+    columns = [c for c in numeric_columns(df) if c not in exclude]
+    return df.agg(*[F.avg(c).alias(c) for c in columns]).first().asDict() if columns else {}
+
+
+def apply_impute(df: DataFrame, means: dict[str, float], text_fill: str = "unknown") -> DataFrame:
+    """Fill nulls of the fitted columns, which become double whether or not they hold any, and of text."""
+    filled = {name: F.coalesce(F.col(name).cast("double"), F.lit(mean).cast("double")) for name, mean in means.items()}
+    filled |= {f.name: F.coalesce(f.name, F.lit(text_fill)) for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.withColumns(filled)
+
+
+def impute(df: DataFrame, exclude=("employee_id", LABEL)) -> DataFrame:
+    """Numeric nulls to the column's mean, text nulls to 'unknown'. The id and the label stay as they are."""
     return apply_impute(df, fit_impute(df, exclude))
 
 
@@ -158,16 +143,15 @@ def exp_expr(c: str) -> Column:
     return F.exp(F.col(c))
 
 
-def fit_levels(df: DataFrame, column: str) -> list:
-    """Distinct non-null levels of a categorical column, sorted ascending. Each becomes a
-    column of the one-hot output, so they have to fit on the Spark driver."""
-    return sorted(r[0] for r in df.select(column).filter(F.col(column).isNotNull()).distinct().collect())
+def fit_levels(df: DataFrame, column: str, known: tuple = ()) -> list:
+    """The known levels of a categorical column and all others that it holds, sorted ascending. Each
+    becomes a column of the one-hot output, so they have to fit on the Spark driver."""
+    return sorted({*known, *(r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect())})
 
 
-def one_hot_exprs(column: str, levels: list, prefix: str | None = None) -> list[Column]:
+def one_hot_exprs(column: str, levels: list) -> list[Column]:
     """One 0/1 column per level except the first; a NULL value gives 0 everywhere."""
-    prefix = prefix or column
-    return [F.coalesce((F.col(column) == F.lit(v)).cast("int"), F.lit(0)).alias(f"{prefix}_{v}") for v in levels[1:]]
+    return [F.coalesce((F.col(column) == F.lit(v)).cast("int"), F.lit(0)).alias(f"{column}_{v}") for v in levels[1:]]
 
 
 def absence_date(c: str = "absence_date") -> Column:
@@ -186,19 +170,20 @@ z AS (
 SELECT * FROM z WHERE z IS NULL OR abs(z) <= 2
 """
 
-def _impute_sql() -> str:
-    numeric = ["employee_id", "reason_for_absence", "transportation_expense", "distance_to_work", "age",
-               "daily_work_load_average", "body_mass_index", "education", "children", "pets"]
-    stats = ", ".join(f"avg({c}) AS m_{c}, count(*) FILTER (WHERE {c} IS NULL) AS n_{c}" for c in numeric)
-    filled = {c: f"CASE WHEN n_{c} > 0 THEN coalesce(CAST({c} AS DOUBLE), m_{c}) ELSE {c} END AS {c}" for c in numeric}
-    order = ["employee_id", "reason_for_absence", "absence_date", "transportation_expense", "distance_to_work", "age",
-             "daily_work_load_average", "body_mass_index", "education", "children", "pets", "absenteeism_time_in_hours"]
-    select = ", ".join(filled.get(c, "coalesce(absence_date, 'unknown') AS absence_date" if c == "absence_date" else c)
-                       for c in order)
-    return f"WITH m AS (SELECT {stats} FROM absence_records) SELECT {select} FROM absence_records, m"
-
+IMPUTE_SQL = """
+SELECT employee_id, coalesce(reason_for_absence, avg(reason_for_absence) OVER ()), coalesce(absence_date, 'unknown'),
+       coalesce(transportation_expense, avg(transportation_expense) OVER ()), coalesce(distance_to_work, avg(distance_to_work) OVER ()),
+       coalesce(age, avg(age) OVER ()), coalesce(daily_work_load_average, avg(daily_work_load_average) OVER ()),
+       coalesce(body_mass_index, avg(body_mass_index) OVER ()), coalesce(education, avg(education) OVER ()),
+       coalesce(children, avg(children) OVER ()), coalesce(pets, avg(pets) OVER ()), absenteeism_time_in_hours
+FROM absence_records
+"""
 
-IMPUTE_SQL = _impute_sql()
+# For levels 1 to 4, whether or not the table holds them.
+ONE_HOT_SQL = """
+SELECT employee_id, absence_date, coalesce((education = 2)::INT, 0), coalesce((education = 3)::INT, 0), coalesce((education = 4)::INT, 0)
+FROM absence_records
+"""
 
 STANDARDIZE_SQL = """
 WITH s AS (SELECT avg(transportation_expense) AS m1, stddev_pop(transportation_expense) AS s1,

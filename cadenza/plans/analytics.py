@@ -100,12 +100,10 @@ def log_scale(spark: SparkSession, base_dir: str, columns=("transportation_expen
     return df.select(*KEEP, *[features.log_expr(c).alias(c) for c in columns])
 
 
-def one_hot(spark: SparkSession, base_dir: str, column: str = "education") -> DataFrame:
-    """One 0/1 column per level but the first; columns are named with the capitalised
-    column name (``Education_2``) as the reporting layout expects."""
+def one_hot(spark: SparkSession, base_dir: str, column: str = "education", levels: tuple = (1, 2, 3, 4)) -> DataFrame:
+    """One 0/1 column per level but the first; ``levels`` have theirs in any case."""
     df = _absence(spark, base_dir)
-    levels = features.fit_levels(df, column)
-    return df.select(*KEEP, *features.one_hot_exprs(column, levels, prefix=column[:1].upper() + column[1:]))
+    return df.select(*KEEP, *features.one_hot_exprs(column, features.fit_levels(df, column, levels)))
 
 
 def shape_moments(spark: SparkSession, base_dir: str) -> DataFrame:
