@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -66,6 +67,35 @@ def test_shards_are_equal_gapless_and_keep_copies_together(spark):
     assert sum(len(h) > 1 for h in homes.values()) <= 7
 
 
+def test_cuts_divide_the_bytes_as_a_sorted_list_would(spark):
+    drawn = random.Random(5)
+    keys = [drawn.randrange(-(2**63), 2**63) for _ in range(3000)] + [(7 << 32) + i for i in range(2000)] + [99 << 40] * 500
+    rows = sorted((key, drawn.randrange(1, 2000)) for key in keys)
+    sizes = spark.createDataFrame(rows, "key long, size long").repartition(5)
+    below = dict(zip([k for k, _ in reversed(rows)], reversed(np.cumsum([0, *(n for _, n in rows)])[:-1].tolist())))
+    total = sum(n for _, n in rows)
+    cuts = sharding.find_cuts(sizes, 6, 0.001)
+    for i, cut in enumerate(cuts.tolist(), 1):
+        found = next((below[k] for k, _ in rows if k >= cut), total)
+        best = min(abs(n - total * i / 6) for n in [*below.values(), total])
+        assert abs(found - total * i / 6) <= max(best, 0.001 * total / 6)
+    starts = sharding.range_starts(sizes, cuts, 20_000).tolist()
+    assert starts[0] == -(2**63) and set(cuts.tolist()) <= set(starts)
+    held = defaultdict(list)
+    for key, n in rows:
+        held[np.searchsorted(starts, key, side="right")].append((key, n))
+    assert all(sum(n for _, n in own) <= 20_000 or len({k for k, _ in own}) == 1 for own in held.values())
+    assert len(starts) < 2.5 * total / 20_000 + 10
+
+
+def test_a_terabyte_is_cut_within_seconds(spark):
+    # Made-up sizes of 100,000 texts of 10 MB.
+    sizes = spark.range(100_000).select(F.xxhash64("id").alias("key"), F.lit(10_000_000).cast("long").alias("size"))
+    start = time.time()
+    starts = sharding.range_starts(sizes, sharding.find_cuts(sizes, 8, 0.002), 32 << 20)
+    assert 31_000 < len(starts) < 70_000 and time.time() - start < 60
+
+
 def test_shards_of_odd_rows(docs):
     rows = sharding.shard_documents(docs, 3).collect()
     assert Counter((r["doc_id"], r["text"]) for r in rows) == Counter(r[:2] for r in ROWS)
