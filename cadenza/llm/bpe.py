@@ -24,9 +24,10 @@ from cadenza.llm.tokens import Vocabulary, load_vocabulary
 #: Bytes under the rolling hash, mean bytes between cuts (a power of two), and bytes of
 #: chunk text that a task remembers, twice.
 WINDOW, MEAN_CHUNK, REMEMBERED_BYTES = 24, 1024, 8 << 20
-#: A token always ends between a printable ASCII character and the white space after it:
-#: no rule of the split pattern matches a character and then white space.
-TOKEN_BREAK = re.compile(rb"(?<=[!-~])[ \n]")
+#: Where a token ends whatever stands around it: no rule of the split pattern matches a character and
+#: then white space, or a letter and then punctuation. The second is used for Chinese and Japanese,
+#: which have no spaces; its punctuation occurs in no special token.
+TOKEN_BREAK = re.compile("(?<=\\S)(?=[ \n])|(?<=[A-Za-zぁ-ゖァ-ヺ一-龥])(?=[、。，！？：；（）])")
 
 _BYTE_HASHES = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64)
 
@@ -49,27 +50,22 @@ class ChunkEncoder:
 
     def __init__(self, vocabulary: Vocabulary, remembered: int = REMEMBERED_BYTES):
         self.vocabulary, self.remembered = vocabulary, remembered
-        self.recent: dict[bytes, tuple[bytes, np.ndarray | None, bytes]] = {}
+        self.recent: dict[bytes, tuple[str, np.ndarray | None, str]] = {}
         self.older, self.size, self.reused = {}, 0, 0
 
-    def _encode(self, data: bytes) -> np.ndarray:
-        return self.vocabulary.encode(data.decode()).view(np.int32)
+    def _encode(self, text: str) -> np.ndarray:
+        return self.vocabulary.encode(text).view(np.int32)
 
-    def _chunk(self, data: bytes) -> tuple[bytes, np.ndarray | None, bytes]:
+    def _chunk(self, data: bytes) -> tuple[str, np.ndarray | None, str]:
         """Text before the chunk's first token break, tokens between the first and the last
         break, text after the last. Without a break all text is in the first part."""
         known = self.recent.get(data) or self.older.get(data)
         if known:
-            self.reused += 1
+            self.reused += known[1] is not None
         else:
-            first = TOKEN_BREAK.search(data)
-            if first is None:
-                known = (data, None, b"")
-            else:
-                last = max(data.rfind(b" "), data.rfind(b"\n"))
-                while not TOKEN_BREAK.match(data, last):
-                    last = max(data.rfind(b" ", 0, last), data.rfind(b"\n", 0, last))
-                known = (data[:first.start()], self._encode(data[first.start():last]), data[last:])
+            text = data.decode()
+            breaks = [found.start() for found in TOKEN_BREAK.finditer(text)]
+            known = (text[:breaks[0]], self._encode(text[breaks[0]:breaks[-1]]), text[breaks[-1]:]) if breaks else (text, None, "")
         if data not in self.recent:
             if self.size > self.remembered:
                 self.older, self.recent, self.size = self.recent, {}, 0
@@ -80,15 +76,15 @@ class ChunkEncoder:
     def encode(self, text: str) -> np.ndarray:
         """Token ids of the whole text."""
         data = text.encode()
-        parts, open_text, start = [], b"", 0
+        parts, open_texts, start = [], [], 0
         for end in [*content_cuts(data), len(data)]:
             head, tokens, tail = self._chunk(data[start:end])
-            open_text += head
+            open_texts.append(head)
             if tokens is not None:
-                parts += [self._encode(open_text), tokens]
-                open_text = tail
+                parts += [self._encode("".join(open_texts)), tokens]
+                open_texts = [tail]
             start = end
-        parts.append(self._encode(open_text))
+        parts.append(self._encode("".join(open_texts)))
         return np.concatenate(parts)
 
 

@@ -9,7 +9,6 @@ and a threshold on them says which predictions to reject.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,12 +17,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 MAX_LENGTH = 4
+#: Whole texts are learnt from in excerpts of so many words.
+EXCERPT_WORDS = 25
 #: ASCII letters stay, other ASCII characters end a word; other bytes belong to words.
 _WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
 
 
+def has_letter(text: str) -> bool:
+    """Signs for numbers, such as ² or Ⅷ, are not letters."""
+    return any(map(str.isalpha, text))
+
+
+def thinned(text: str, excerpt_words: int, most_excerpts: int) -> str:
+    """The text, or as many excerpts of it as allowed, evenly spread. None exceeds 1,000 characters."""
+    words = text.split()
+    starts = range(0, len(words), excerpt_words)
+    step = max(1, -(-len(starts) // most_excerpts))
+    return " ".join(" ".join(words[i:i + excerpt_words])[:1000] for i in starts[::step])
+
+
 def subwords(text: str, buckets: int) -> np.ndarray:
     """Hashed subwords of the whole text, repeats included; ``buckets`` is a power of two."""
     data = b" " + b" ".join(text.lower().encode().translate(_WORD_BYTES).split()) + b" "
@@ -57,7 +70,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, calibrated probability, and whether it reaches the threshold."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not has_letter(text):
             return UNDETERMINED, 0.0, False
         odds = np.exp((z := self.logits(text) / self.temperature) - z.max())
         best = int(odds.argmax())
@@ -66,7 +79,7 @@ class LanguageModel:
 
 
 def train(texts: list[str], languages: list[str], buckets: int = 1 << 16, size: int = 16, passes: int = 3,
-          rate: float = 0.5, excerpt_words: int = 25, seed: int = 0, wanted_precision: float = 0.99) -> LanguageModel:
+          rate: float = 0.5, excerpt_words: int = EXCERPT_WORDS, seed: int = 0, wanted_precision: float = 0.99) -> LanguageModel:
     """Fit a model. Whole texts are cut into excerpts, so that it also learns to judge short
     texts. Every fifth text is kept out of the descent and calibrates the model."""
     known = sorted(set(languages))
@@ -78,7 +91,7 @@ def train(texts: list[str], languages: list[str], buckets: int = 1 << 16, size:
         words = text.split()
         for start in range(0, len(words), excerpt_words):
             part = " ".join(words[start:start + excerpt_words])
-            if LETTER.search(part):
+            if has_letter(part):
                 (held if number % 5 == 4 else fitted).append((subwords(part, buckets), known.index(language)))
     embeddings = random.uniform(-1 / size, 1 / size, (buckets, size))
     layer, bias = np.zeros((size, len(known))), np.zeros(len(known))
@@ -122,9 +135,16 @@ def _calibrated(model: LanguageModel, held: list[tuple[np.ndarray, int]], wanted
     return model
 
 
-def fit(docs: DataFrame, texts_per_language: int = 400, text_col: str = "text", language_col: str = "lang") -> LanguageModel:
-    """Train on about ``texts_per_language`` different whole texts of each language, chosen by a
-    hash of the text; copies count once. Rows without text or language are passed over."""
+def fit(docs: DataFrame, texts_per_language: int = 400, excerpts_per_text: int = 100, text_col: str = "text",
+        language_col: str = "lang") -> LanguageModel:
+    """Train on about ``texts_per_language`` different texts of each language, chosen by a hash of the
+    text; copies count once. Of longer texts, ``excerpts_per_text`` are learnt from. Rows without text
+    or language are passed over, and without any rows every text is undetermined."""
+
+    @F.pandas_udf("string")
+    def shortened(texts: pd.Series) -> pd.Series:
+        return pd.Series([thinned(text, EXCERPT_WORDS, excerpts_per_text) for text in texts])
+
     rows = docs.select(docs[text_col].alias("text"), docs[language_col].alias("language")).where(
         "text is not null and language is not null")
     counts = rows.select("language", F.xxhash64("text")).distinct().groupBy("language").count().collect()
@@ -132,14 +152,14 @@ def fit(docs: DataFrame, texts_per_language: int = 400, text_col: str = "text",
         return train([], [])
     share = F.create_map(*[F.lit(v) for r in counts for v in (r["language"], min(1.0, texts_per_language / r["count"]))])
     chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("language")] * (1 << 20)
-    sample = sorted((r["text"], r["language"]) for r in rows.where(chosen).distinct().collect())
+    sample = sorted(map(tuple, rows.where(chosen).select(shortened("text"), "language").distinct().collect()))
     order = np.random.default_rng(0).permutation(len(sample))
     return train([sample[i][0] for i in order], [sample[i][1] for i in order])
 
 
 def predict_language(text: Column, model: LanguageModel) -> Column:
     """A struct (``lang``, ``score``, ``accepted``) for each whole text. ``lang`` is one that the
-    model has learnt, or ``und`` with score 0 if the text is null or has no letter."""
+    model has learnt, or ``und`` with score 0 if the text is null or has no letter. Equal texts get equal results."""
 
     @F.pandas_udf("lang string, score double, accepted boolean")
     def predicted(texts: pd.Series) -> pd.DataFrame:

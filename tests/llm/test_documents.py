@@ -148,6 +148,18 @@ def test_chunked_encoding_equals_the_tokenizers_library(docs, vocabulary):
         assert (r["doc_id"], r["decoded"]) in {(i, t or "") for i, t, _ in ROWS}
 
 
+@pytest.mark.parametrize(("letters", "space", "stops"), [("abcdefghijklmnopqrstuvwxyz", " ", ".,'"), ("абвгдежзийклмнопрстуфхцчшщъыьэюя", " ", ".,!"),
+    ("天地玄黄宇宙洪荒日月盈昃辰宿列张寒来暑往秋收冬藏", "", "，。"), ("あいうえおかきくけこカキクケコ", "", "、。")])
+def test_chunks_are_reused_in_every_script(vocabulary, letters, space, stops):
+    drawn = random.Random(letters)
+    words = ["".join(drawn.choices(letters, k=5)) + drawn.choice([space or "了", *stops]) + space for _ in range(4000)]
+    shared, library = "".join(words), Tokenizer.from_file(vocabulary)
+    encoder = bpe.ChunkEncoder(load_vocabulary(vocabulary))
+    for text in (shared, f"Before{space}{shared}", shared[7:] + "<|endoftext|>。a<|endoftext|>"):
+        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert encoder.reused > 1.5 * len(bpe.content_cuts(shared.encode()))
+
+
 @pytest.mark.parametrize("gap", [" ", "\n", " \n"])
 def test_a_million_white_spaces_are_encoded_like_any_text(vocabulary, gap):
     library, run = Tokenizer.from_file(vocabulary), gap * (1_000_000 // len(gap))
@@ -260,7 +272,7 @@ def test_languages_of_held_out_texts():
     model = language_id.train([t for t, _ in samples], [lang for _, lang in samples])
     held = [(text(lang, i), lang) for i in range(100, 150) for lang in letters]
     assert sum(model.predict(t)[0] == lang for t, lang in held) >= 0.97 * len(held)
-    assert model.predict(None) == model.predict("") == model.predict("12 345 !?") == ("und", 0.0, False)
+    assert {model.predict(t) for t in (None, "", "12 345 !?", "² ½ ① Ⅷ 3_4")} == {("und", 0.0, False)}
     assert model.predict("x")[0] in letters and 0 < model.predict("x")[1] <= 1
     # Single words share letters between languages: what the model accepts is right more often.
     words = [(word, lang) for t, lang in held for word in t.split()]
@@ -276,6 +288,14 @@ def test_language_sample_counts_copies_once(spark, monkeypatch):
     assert sample == sorted({(lang, text) for text, lang in rows})
 
 
+def test_long_texts_are_thinned_before_training():
+    words = [f"w{i}" for i in range(1000)]
+    assert language_id.thinned(" ".join(words), 10, 200) == " ".join(words)
+    kept = language_id.thinned(" ".join(words), 10, 7).split()
+    assert len(kept) == 70 and kept[:11] == [*words[:10], "w150"]
+    assert len(language_id.thinned("x" * 10**6, 10, 7)) == 1000
+
+
 def test_toxic_words_are_learnt_and_long_clean_texts_stay(spark):
     # Made-up insults, mixed into made-up prose.
     insults = ["grobble", "snarfing", "vilework"]
