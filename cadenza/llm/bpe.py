@@ -29,6 +29,9 @@ WINDOW, MEAN_CHUNK, REMEMBERED_BYTES = 24, 1024, 8 << 20
 #: which have no spaces; its punctuation occurs in no special token.
 TOKEN_BREAK = re.compile("(?<=\\S)(?=[ \n])|(?<=[A-Za-zぁ-ゖァ-ヺ一-龥])(?=[、。，！？：；（）])")
 
+#: The last token break of a chunk is looked for in so many characters; if none is there, any break serves.
+NEAR_END = 64
+
 _BYTE_HASHES = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -64,8 +67,12 @@ class ChunkEncoder:
             self.reused += known[1] is not None
         else:
             text = data.decode()
-            breaks = [found.start() for found in TOKEN_BREAK.finditer(text)]
-            known = (text[:breaks[0]], self._encode(text[breaks[0]:breaks[-1]]), text[breaks[-1]:]) if breaks else (text, None, "")
+            first = TOKEN_BREAK.search(text)
+            if first is None:
+                known = (text, None, "")
+            else:
+                last = max(TOKEN_BREAK.finditer(text, max(0, len(text) - NEAR_END)), key=re.Match.start, default=first)
+                known = (text[:first.start()], self._encode(text[first.start():last.start()]), text[last.start():])
         if data not in self.recent:
             if self.size > self.remembered:
                 self.older, self.recent, self.size = self.recent, {}, 0
