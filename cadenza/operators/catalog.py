@@ -616,3 +616,18 @@ LIVE_RECORDS_SQL = _MORE_SQL["live_records"]
 NAME_AMBIGUITY_SQL = _MORE_SQL["name_ambiguity"]
 VIDEO_METADATA_SQL = _MORE_SQL["video_metadata"]
 DOCUMENT_FIELDS_SQL = _MORE_SQL["document_fields"]
+
+CONTRIBUTION_QUEUE_SQL = """
+WITH pending AS (
+  SELECT *, try(json_extract_string(ext, '$.crawler_id')) AS crawler_id FROM pointlogs WHERE action_type = 'CY' AND valid = 0
+    AND created_at > (SELECT max(created_at) FROM pointlogs WHERE action_type = 'CY' AND valid <> 0)),
+places AS (
+  SELECT track_id, album_uuid, row_number() OVER (PARTITION BY track_id ORDER BY disc_number NULLS FIRST, track_number NULLS FIRST, album_uuid) AS place
+  FROM album_track)
+SELECT p.id, p.created_at, try(json_extract_string(p.info, '$.email')), try(json_extract_string(p.info, '$.youtube_url')),
+       try(json_extract_string(p.info, '$.content_type')), t.id, t.status, r.id, r.title, a.album_uuid,
+       (SELECT arg_max(title, id) FROM albums b WHERE b.uuid = a.album_uuid), d.id, d.format_id,
+       row_number() OVER (ORDER BY p.created_at DESC, p.id DESC)
+FROM pending p LEFT JOIN crawlingtasks t ON t.id = p.crawler_id LEFT JOIN tracks r ON r.id = p.target_id
+  LEFT JOIN places a ON a.track_id = r.id AND a.place = 1 LEFT JOIN datasources d ON d.id = try(json_extract_string(t.ext, '$.data_source_id'))
+"""

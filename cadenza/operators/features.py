@@ -70,12 +70,18 @@ def iqr_outliers(df: DataFrame, column: str = "transportation_expense",
     return out.filter(v.isNull() | inside)
 
 
+def _correlation(a: str, b: str) -> Column:
+    """Pearson correlation where both are given; null, not an error, if either is constant there."""
+    x, y = F.when(F.col(b).isNotNull(), F.col(a).cast("double")), F.when(F.col(a).isNotNull(), F.col(b).cast("double"))
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+
 def prune_correlated(df: DataFrame, threshold: float = 0.8) -> DataFrame:
     """For numeric columns in table order: greatest |corr| with any earlier column, and
     whether the column is kept (dropped when that exceeds ``threshold``)."""
     cols = numeric_columns(df)
     pairs = [(i, j) for j in range(len(cols)) for i in range(j)]
-    row = df.agg(*[F.corr(cols[i], cols[j]).alias(f"c_{i}_{j}") for i, j in pairs]).first() if pairs else {}
+    row = df.agg(*[_correlation(cols[i], cols[j]).alias(f"c_{i}_{j}") for i, j in pairs]).first() if pairs else {}
     rows = []
     for j, name in enumerate(cols):
         vals = []

@@ -234,29 +234,21 @@ def residual_autocorrelation(df: DataFrame, lags: int = 1, y: str = ABSENCE_TARG
         "lags int, lm double, lm_p double, f double, f_p double")
 
 
-def _skewtest_z(b2: float, n: int) -> float:
-    y = b2 * math.sqrt(((n + 1) * (n + 3)) / (6.0 * (n - 2)))
-    beta2 = (3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2.0) * (n + 5) * (n + 7) * (n + 9)))
-    w2 = -1 + math.sqrt(2 * (beta2 - 1))
-    delta = 1 / math.sqrt(0.5 * math.log(w2))
-    alpha = math.sqrt(2.0 / (w2 - 1))
-    y = 1.0 if y == 0 else y
-    return delta * math.log(y / alpha + math.sqrt((y / alpha) ** 2 + 1))
-
-
-def _kurtosistest_z(b2: float, n: int) -> float:
-    e = 3.0 * (n - 1) / (n + 1)
-    varb2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1.0) * (n + 3) * (n + 5))
-    x = (b2 - e) / math.sqrt(varb2)
-    sqrtbeta1 = (6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9.0))
-                 * math.sqrt((6.0 * (n + 3) * (n + 5)) / (n * (n - 2) * (n - 3))))
-    a = 6.0 + 8.0 / sqrtbeta1 * (2.0 / sqrtbeta1 + math.sqrt(1 + 4.0 / (sqrtbeta1 ** 2)))
-    term1 = 1 - 2 / (9.0 * a)
-    denom = 1 + x * math.sqrt(2 / (a - 4.0))
-    if denom == 0:
-        return float("nan")
-    term2 = math.copysign(abs((1 - 2.0 / a) / denom) ** (1 / 3.0), denom)
-    return (term1 - term2) / math.sqrt(2 / (9.0 * a))
+def skewness_z(skewness: float, n: int) -> float:
+    """D'Agostino's normal transform of a sample skewness."""
+    variance = 6 * (n - 2) / ((n + 1) * (n + 3))
+    tails = 36 * (n - 7) * (n * n + 2 * n - 5) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))  # its excess kurtosis
+    w2 = math.sqrt(2 * tails + 4) - 1
+    return math.asinh(skewness / math.sqrt(variance * 2 / (w2 - 1))) / math.sqrt(math.log(w2) / 2)
+
+
+def kurtosis_z(excess: float, n: int) -> float:
+    """Anscombe and Glynn's normal transform of a sample excess kurtosis."""
+    mean, variance = -6 / (n + 1), 24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
+    lean = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))  # its skewness
+    a = 6 + 8 / lean * (2 / lean + math.sqrt(1 + 4 / lean**2))
+    spread = 1 + (excess - mean) / math.sqrt(variance) * math.sqrt(2 / (a - 4))
+    return math.sqrt(9 * a / 2) * (1 - 2 / (9 * a) - math.cbrt((1 - 2 / a) / spread)) if spread else float("nan")
 
 
 def residual_normality(df: DataFrame, y: str = ABSENCE_TARGET, regressors=ABSENCE_REGRESSORS) -> DataFrame:
@@ -267,7 +259,7 @@ def residual_normality(df: DataFrame, y: str = ABSENCE_TARGET, regressors=ABSENC
     r = rows.agg(F.count(F.lit(1)).alias("n"), F.skewness(e).alias("s"), F.kurtosis(e).alias("k")).first()
     n, skew, kurt = r["n"], r["s"], (r["k"] + 3.0 if r["k"] is not None else None)
     jb = n / 6.0 * (skew ** 2 + (kurt - 3) ** 2 / 4.0)
-    omnibus = _skewtest_z(skew, n) ** 2 + _kurtosistest_z(kurt, n) ** 2
+    omnibus = skewness_z(skew, n) ** 2 + kurtosis_z(kurt - 3, n) ** 2
     return df.sparkSession.createDataFrame(
         [(n, skew, kurt, jb, math.exp(-jb / 2), omnibus, math.exp(-omnibus / 2))],
         "n bigint, skew double, kurtosis double, jb double, jb_p double, omnibus double, omnibus_p double")

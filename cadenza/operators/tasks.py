@@ -367,3 +367,24 @@ FROM l LEFT JOIN datasources d
 # Independent SQL (DuckDB dialect) stating the results of ``stamp_pending`` and ``retire_media``.
 STAMP_PENDING_SQL = _task_sql()["stamp"]
 RETIRE_MEDIA_SQL = _task_sql()["retire"]
+
+
+def _patch_batch_rows_sql() -> str:
+    from cadenza.sources.sheets import conform_sql_ctes
+
+    return "WITH " + conform_sql_ctes("C_11", "s") + """,
+links AS (
+  SELECT *, coalesce(pre_valid = (SELECT max(pre_valid) FROM s), false) AND itune_album_url <> '' AS patched,
+         itune_album_url NOT IN ('None', 'none', 'not found', 'non', 'nan', 'Itunes_Album_Link') AS linked FROM s),
+keys AS (
+  SELECT *, CASE WHEN linked THEN split_part(split_part(itune_album_url, '/', -1), '?', 1) ELSE '' END AS album_id,
+         CASE WHEN linked THEN split_part(itune_album_url, '/', 4) ELSE '' END AS album_region FROM links)
+SELECT workbook_id, tab, row_no, CASE WHEN patched THEN album_id ELSE itune_id END, CASE WHEN patched THEN album_region ELSE region END,
+       CASE WHEN NOT patched THEN checking_validate_itune WHEN linked AND EXISTS (
+         SELECT 1 FROM releases r WHERE r.valid = 1 AND split_part(split_part(itunes_url, '/', -1), '?', 1) = album_id
+           AND split_part(itunes_url, '/', 4) = album_region) THEN 'TRUE' ELSE 'FALSE' END, patched
+FROM keys
+"""
+
+
+PATCH_BATCH_ROWS_SQL = _patch_batch_rows_sql()

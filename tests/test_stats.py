@@ -71,3 +71,57 @@ def test_scaling_inverses(spark):
     logs = df.select(features.log_expr("a").alias("l")).select(features.exp_expr("l").alias("x")).collect()
     assert [r.x for r in logs][:3] == pytest.approx([1.0, 2.0, 4.0])
     assert math.isclose(features.fit_standardize(df, ["a"]).scale["a"], np.std([1, 2, 4]))
+
+
+def test_residual_tests_match_numpy(spark):
+    # Made-up rows whose noise grows with x, and follows the noise of the day before.
+    rnd, rows, last = np.random.default_rng(6), [], 0.0
+    for day in range(300):
+        x, z = rnd.uniform(1, 5), rnd.normal()
+        last = 0.5 * last + x * rnd.exponential()
+        rows.append((day % 7, f"{day % 28 + 1:02d}/{day // 28 + 1:02d}/2023", float(x), float(z), 2 * x - z + last))
+    df = spark.createDataFrame(rows, "employee_id int, absence_date string, x double, z double, y double").repartition(4)
+    table = np.array([r[2:] for r in rows])
+    n, y, base = len(table), table[:, 2], np.column_stack([np.ones(300), table[:, :2]])
+
+    def residuals(design: np.ndarray, target: np.ndarray) -> np.ndarray:
+        return target - design @ np.linalg.lstsq(design, target, rcond=None)[0]
+
+    def auxiliary(design: np.ndarray, target: np.ndarray) -> tuple[float, float]:
+        r2, k = 1 - residuals(design, target).var() / target.var(), design.shape[1] - 1
+        return n * r2, (r2 / k) / ((1 - r2) / (n - k - 1))
+
+    e = residuals(base, y)
+    white = np.column_stack([base, table[:, 0] ** 2, table[:, 0] * table[:, 1], table[:, 1] ** 2])
+    found = {r["test"]: r for r in stats.heteroscedasticity(df, "y", ["x", "z"]).collect()}
+    for name, design in (("breusch_pagan", base), ("white", white)):
+        lm, f = auxiliary(design, e**2)
+        assert (found[name]["lm"], found[name]["f"]) == (pytest.approx(lm, rel=1e-6), pytest.approx(f, rel=1e-6))
+        assert found[name]["lm_p"] == pytest.approx(chi2_sf(lm, design.shape[1] - 1), rel=1e-6)
+
+    lagged = np.column_stack([base, np.r_[0, e[:-1]], np.r_[0, 0, e[:-2]]])
+    r = stats.residual_autocorrelation(df, 2, "y", ["x", "z"]).first()
+    left, full = (residuals(base, e) ** 2).sum(), (residuals(lagged, e) ** 2).sum()
+    assert r["lm"] == pytest.approx(n * (1 - full / (e**2).sum()), rel=1e-6)
+    assert r["f"] == pytest.approx((left - full) / 2 / (full / (n - 5)), rel=1e-6) and r["lm_p"] < 0.01
+
+    r = stats.residual_normality(df, "y", ["x", "z"]).first()
+    skew, kurtosis = (e**3).mean() / e.std() ** 3, (e**4).mean() / e.std() ** 4
+    assert (r["n"], r["skew"], r["kurtosis"]) == (n, pytest.approx(skew), pytest.approx(kurtosis))
+    assert r["jb"] == pytest.approx(n / 6 * (skew**2 + (kurtosis - 3) ** 2 / 4)) and r["omnibus_p"] == pytest.approx(math.exp(-r["omnibus"] / 2))
+
+
+def test_moment_transforms_are_standard_normal():
+    samples = np.random.default_rng(8).normal(size=(20_000, 60))
+    samples = (samples - samples.mean(axis=1)[:, None]) / samples.std(axis=1)[:, None]
+    for z in ([stats.skewness_z(g, 60) for g in (samples**3).mean(axis=1)], [stats.kurtosis_z(g, 60) for g in (samples**4).mean(axis=1) - 3]):
+        assert abs(np.mean(z)) < 0.03 and np.std(z) == pytest.approx(1, abs=0.03)
+    assert stats.skewness_z(0.0, 60) == 0
+
+
+def test_correlated_columns_are_pruned(spark):
+    rows = [(i, -2 * i + i % 3, i * 7 % 11, 5, None if i % 2 else i * 7 % 11) for i in range(40)]
+    found = features.prune_correlated(spark.createDataFrame(rows, "a int, b int, c int, d int, e int")).orderBy("position").collect()
+    assert [(r["column_name"], r["kept"]) for r in found] == [("a", True), ("b", False), ("c", True), ("d", True), ("e", False)]
+    assert found[0]["max_abs_corr"] is None and found[3]["max_abs_corr"] == 0 and found[4]["max_abs_corr"] == pytest.approx(1)
+    assert found[1]["max_abs_corr"] == pytest.approx(abs(np.corrcoef([r[0] for r in rows], [r[1] for r in rows])[0, 1]))
