@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.functions.columns import not_blank
+from cadenza.functions.columns import micros, truth
 from cadenza.functions.payloads import media_view, task_view
 from cadenza.operators.audit import BACKGROUND_FORMATS, STATIC_FORMAT, main_file_key, thumb_prefix
-from cadenza.operators.reconcile import latest_changes
+from cadenza.operators.profile import exact_quantiles
+from cadenza.operators.reconcile import current_tasks, latest_changes
+from cadenza.session import saved
 
 #: Formats that every live track should have.
 FULL_FORMATS = ["MP3_FULL", "MP4_FULL"]
@@ -34,19 +36,56 @@ def run_report_history(run_reports: DataFrame) -> DataFrame:
         F.coalesce(F.max(F.col("status") == "done").over(batch), F.lit(False)).alias("ever_done"))
 
 
-def expected_files(datasources: DataFrame) -> DataFrame:
-    """Storage keys that live media rows name, with CDN, kind of file and media id."""
-    media = media_view(datasources.where("valid = 1"))
+def named_files(datasources: DataFrame, any_format: bool = False) -> DataFrame:
+    """Storage keys that media rows name, with the kind of file and the row's id, CDN, ``valid`` and
+    ``created_at``. Backgrounds and static videos count only in formats that need them, unless
+    ``any_format``."""
+    media = media_view(datasources)
     under = lambda kind, name, folder: F.struct(F.lit(kind).alias("kind"), F.when(F.trim(name) != "", F.concat(folder, name)).alias("key"))
     videos = F.lit("videos/")
-    background = F.coalesce(F.col("format_id").isin(BACKGROUND_FORMATS), F.lit(False))
-    still = F.coalesce(F.col("format_id") == STATIC_FORMAT, F.lit(False))
+    background = F.lit(any_format) | truth(F.col("format_id").isin(BACKGROUND_FORMATS))
+    still = F.lit(any_format) | truth(F.col("format_id") == STATIC_FORMAT)
     files = F.concat(
-        F.array(F.struct(F.lit("file").alias("kind"), F.when(not_blank("file_name"), main_file_key()).alias("key"))),
+        F.array(F.struct(F.lit("file").alias("kind"), F.when(F.trim("file_name") != "", main_file_key()).alias("key"))),
         F.transform(F.coalesce("resize_images", F.array().cast("array<string>")), lambda name: under("thumbnail", name, thumb_prefix())),
         F.array(*[under("background", F.when(background, F.col(c)), videos) for c in ("bg_720_file_name", "bg_360_file_name")],
                 under("static_video", F.when(still, F.col("static_file_name")), videos)))
-    return media.select("cdn", "media_id", F.explode(files).alias("_f")).select("cdn", "media_id", "_f.*").where("key is not null")
+    row = ["cdn", "media_id", "valid", "created_at"]
+    return media.select(*row, F.explode(files).alias("_f")).select(*row, "_f.*").where("key is not null")
+
+
+def expected_files(datasources: DataFrame) -> DataFrame:
+    """Storage keys that live media rows need, with CDN, kind of file and media id."""
+    return named_files(datasources.where("valid = 1")).select("cdn", "media_id", "kind", "key")
+
+
+def unused_media_files(object_inventory: DataFrame, datasources: DataFrame) -> DataFrame:
+    """Stored media files that no live media row names, whatever its format, with the newest row that
+    they belonged to ('retired'), or none ('unknown')."""
+    media = F.col("key").startswith("videos/") | F.col("key").startswith("audio/")
+    named = named_files(datasources, any_format=True).groupBy("key").agg(
+        F.bool_or(truth(F.col("valid") == 1)).alias("used"), F.max(F.struct("created_at", "media_id")).alias("newest"))
+    unused = object_inventory.where(media).join(named, "key", "left").where("used is null or not used")
+    return unused.select("key", "size", "modified_at", F.col("newest.media_id").alias("media_id"),
+                         F.when(F.col("newest").isNull(), "unknown").otherwise("retired").alias("reason"))
+
+
+def task_turnaround(crawlingtasks: DataFrame, task_updates: DataFrame) -> DataFrame:
+    """Per kind of task and month of creation: how many tasks succeeded, failed or still run, and the
+    median and 95th percentile of the hours that the ended ones took."""
+    group = ["actionid", "month"]
+    tasks = current_tasks(crawlingtasks.select("id", "actionid", "status", "created_at", "updated_at"), task_updates)
+    ended = F.col("status").isin("complete", "incomplete")
+    hours = (micros("updated_at") - micros("created_at")) / 3.6e9
+    # Saved, since both the counts and the quantiles read it.
+    timed = saved(tasks.select("actionid", F.date_format("created_at", "yyyy-MM").alias("month"), "status", F.when(ended, hours).alias("hours")))
+    counts = timed.groupBy(*group).agg(
+        F.count("*").alias("n_tasks"), F.count_if(F.col("status") == "complete").alias("n_complete"),
+        F.count_if(F.col("status") == "incomplete").alias("n_incomplete"))
+    times = exact_quantiles(timed, group, "hours", [0.5, 0.95])
+    return counts.join(times, group, "left").select(
+        *group, "n_tasks", "n_complete", "n_incomplete", (F.col("n_tasks") - F.col("n_complete") - F.col("n_incomplete")).alias("n_running"),
+        F.col("q0").alias("median_hours"), F.col("q1").alias("p95_hours"))
 
 
 def lost_files(datasources: DataFrame, object_inventory: DataFrame) -> DataFrame:
@@ -126,3 +165,31 @@ SELECT cdn, kind, count(DISTINCT k.key) AS n_expected, count(DISTINCT k.key) FIL
        count(DISTINCT id) FILTER (o.key IS NULL) AS n_media
 FROM k LEFT JOIN (SELECT DISTINCT key FROM object_inventory) o ON o.key = k.key GROUP BY cdn, kind
 """
+
+UNUSED_MEDIA_FILES_SQL = """
+WITH e AS (
+  SELECT id, valid, created_at, CASE WHEN is_video = 1 THEN 'videos/' ELSE 'audio/' END AS folder, file_name AS name FROM datasources
+  UNION ALL SELECT id, valid, created_at, CASE WHEN contains(cdn, 'video') THEN 'videos/' ELSE 'audio/' END,
+    unnest(CAST(json_extract_string(ext, '$.resize_images[*]') AS VARCHAR[])) FROM datasources
+  UNION ALL SELECT id, valid, created_at, 'videos/',
+    unnest([ext->>'$.bg_720_file_name', ext->>'$.bg_360_file_name', ext->>'$.static_video.file_name']) FROM datasources),
+k AS (SELECT id, valid, created_at, folder || name AS key FROM e WHERE trim(name) <> '')
+SELECT key, size, modified_at, n.id AS media_id, CASE WHEN n.id IS NULL THEN 'unknown' ELSE 'retired' END AS reason
+FROM object_inventory o
+LEFT JOIN (SELECT key, id FROM k QUALIFY row_number() OVER (PARTITION BY key ORDER BY created_at DESC, id DESC) = 1) n USING (key)
+WHERE (starts_with(key, 'videos/') OR starts_with(key, 'audio/')) AND key NOT IN (SELECT key FROM k WHERE valid = 1)
+"""
+
+TASK_TURNAROUND_SQL = """
+WITH c AS (SELECT * FROM task_updates
+           QUALIFY row_number() OVER (PARTITION BY task_id ORDER BY seq DESC, updated_at DESC, status DESC NULLS LAST) = 1),
+t AS (SELECT actionid, strftime(k.created_at, '%Y-%m') AS month, CASE WHEN task_id IS NULL THEN k.status ELSE c.status END AS state,
+             epoch_us(CASE WHEN task_id IS NULL THEN k.updated_at ELSE c.updated_at END) - epoch_us(k.created_at) AS took
+      FROM crawlingtasks k LEFT JOIN c ON task_id = id)
+SELECT actionid, month, count(*) AS n_tasks, count(*) FILTER (state = 'complete') AS n_complete,
+       count(*) FILTER (state = 'incomplete') AS n_incomplete,
+       count(*) FILTER (state IS NULL OR state NOT IN ('complete', 'incomplete')) AS n_running,
+       quantile_cont(took / 3600000000.0, 0.5) FILTER (state IN ('complete', 'incomplete')) AS median_hours,
+       quantile_cont(took / 3600000000.0, 0.95) FILTER (state IN ('complete', 'incomplete')) AS p95_hours
+FROM t GROUP BY actionid, month
+"""

@@ -247,13 +247,24 @@ def _variant_of(c: Column) -> Column:
     return F.variant_get(F.parse_json(F.to_json(F.array(c))), "$[0]", "variant")
 
 
+def json_members(doc: Column) -> Column:
+    """The keys of a JSON object with their values, of a repeated key the last one. A NULL,
+    malformed or non-object document counts as {}."""
+    parsed = F.from_json(doc, "map<string,variant>")
+    names = F.array_distinct(F.map_keys(parsed))
+    values = F.transform(names, lambda name: F.element_at(F.filter(F.map_entries(parsed), lambda e: e.key == name), -1).value)
+    return F.coalesce(F.map_from_arrays(names, values), F.create_map().cast("map<string,variant>"))
+
+
+def json_drop(doc: Column, names: list[str]) -> Column:
+    """A JSON object without some of its top-level keys."""
+    return F.to_json(F.map_filter(json_members(doc), lambda k, v: ~k.isin(names)))
+
+
 def json_set(doc: Column, updates: dict[str, Column]) -> Column:
     """Set or overwrite top-level keys of a JSON object, keeping every other key with its
     type; a NULL, malformed or non-object document counts as {}."""
-    parsed = F.from_json(doc, "map<string,variant>")
-    base = F.coalesce(parsed, F.create_map().cast("map<string,variant>"))
-    names = list(updates)
-    kept = F.map_filter(base, lambda k, v: ~k.isin(names))
+    kept = F.map_filter(json_members(doc), lambda k, v: ~k.isin(list(updates)))
     added = F.create_map(*[x for name, value in updates.items() for x in (F.lit(name), _variant_of(value))])
     return F.to_json(F.map_concat(kept, added))
 

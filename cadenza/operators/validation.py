@@ -175,8 +175,9 @@ def image_lines(sheet_rows: DataFrame) -> DataFrame:
     return lines.withColumn("_album", F.col("kind") == "Album_image").drop("kind")
 
 
-def _wiki_lines(sheet_rows: DataFrame) -> DataFrame:
-    lines = conform_kinds(sheet_rows, ["Artist_wiki", "Album_wiki", "Track_wiki"])
+def wiki_lines(sheet_rows: DataFrame, kinds: list[str]) -> DataFrame:
+    """Wiki lines of these sheet kinds with the id of their subject as ``key``."""
+    lines = conform_kinds(sheet_rows, kinds)
     key = F.when(F.col("kind") == "Track_wiki", F.col("id")).otherwise(F.col("uuid"))
     return lines.select("workbook_id", "tab", "row_no", key.alias("key"), "memo", "url_to_add", "content_to_add",
                         "assignee", (F.col("kind") == "Album_wiki").alias("_album"))
@@ -184,7 +185,7 @@ def _wiki_lines(sheet_rows: DataFrame) -> DataFrame:
 
 def validate_wiki(sheet_rows: DataFrame) -> DataFrame:
     """Wiki lines matching none of the allowed shapes; keys reported upper-cased."""
-    lines = _wiki_lines(sheet_rows)
+    lines = wiki_lines(sheet_rows, ["Artist_wiki", "Album_wiki", "Track_wiki"])
     return failing_lines(lines, wiki_allowed("key", F.col("_album"), lowered)).select(
         "workbook_id", "tab", "row_no", F.upper("key").alias("key"))
 

@@ -293,6 +293,24 @@ def run_lost_media_by_cdn(spark: SparkSession, base_dir: str, out_dir: str) -> d
             "counts": outputs.write_snapshot(lost_media_by_cdn(spark, base_dir), out_dir, "lost_media_by_cdn", run_id)}
 
 
+def unused_media_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored media files that no live media row names, with the retired row they belonged to."""
+    cat = Catalog(spark, base_dir)
+    return reports.unused_media_files(cat.object_inventory, cat.datasources)
+
+
+def task_turnaround(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outcomes and waiting times of crawl tasks per kind and month."""
+    cat = Catalog(spark, base_dir)
+    return reports.task_turnaround(cat.crawlingtasks, cat.task_updates)
+
+
+def suggest_videos(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The best fetched video for every live track that lacks a live full video."""
+    cat = Catalog(spark, base_dir)
+    return matching.suggest_videos(cat.tracks, cat.datasources, cat.fetched_videos)
+
+
 def run_store_album_import(spark: SparkSession, responses_path: str, pages_path: str, out_dir: str) -> dict[str, str]:
     """Import albums from tables of stored lookups (``album_id``, ``region``, ``response``) and stored
     album pages (``album_id``, ``region``, ``html``). Writes the albums' tracks, and the unusable

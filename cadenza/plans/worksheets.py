@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.operators import contributions, reconcile, tasks, validation
+from cadenza.operators import contributions, reconcile, tasks, validation, wiki
 from cadenza.operators.catalog import url_keys as _url_keys
 from cadenza.operators.requests import keep_first_report
 from cadenza.plans import outputs
@@ -364,6 +364,29 @@ def run_apply_contribution_review(spark: SparkSession, base_dir: str, out_dir: s
                                                 "contribution_unchanged", run_id)}
 
 
+def apply_wiki_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every album and track with its ``info`` after the wiki round that the worksheets hold."""
+    cat = Catalog(spark, base_dir)
+    changes = saved(wiki.first_changes(wiki.wiki_requests(cat.sheet_rows)))
+    albums = wiki.with_wiki_changes(cat.albums, "uuid", changes.where("kind = 'album'"))
+    tracks = wiki.with_wiki_changes(cat.tracks, "id", changes.where("kind = 'track'"))
+    return albums.select(F.lit("album").alias("kind"), F.col("id").cast("string").alias("id"), "applied", "info").unionByName(
+        tracks.select(F.lit("track").alias("kind"), "id", "applied", "info"))
+
+
+def run_apply_wiki_sheets(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
+    """Write albums and tracks as they stand after the wiki round, and the lines that could not be applied."""
+    cat = Catalog(spark, base_dir)
+    run_id = outputs.new_run_id()
+    requests = saved(wiki.wiki_requests(cat.sheet_rows))
+    changes = saved(wiki.first_changes(requests))
+    albums = wiki.with_wiki_changes(cat.albums, "uuid", changes.where("kind = 'album'")).drop("applied")
+    tracks = wiki.with_wiki_changes(cat.tracks, "id", changes.where("kind = 'track'")).drop("applied")
+    return {"albums": outputs.write_snapshot(albums, out_dir, "albums", run_id),
+            "tracks": outputs.write_snapshot(tracks, out_dir, "tracks", run_id),
+            "unapplied": outputs.write_snapshot(wiki.unapplied_lines(requests, cat.albums, cat.tracks), out_dir, "wiki_unapplied", run_id)}
+
+
 def publish_check_report(sheet_rows: DataFrame, store: str) -> None:
     """Publish the check report of every workbook as its tab ``check_result`` in a worksheet store."""
     outputs.publish_tab(validation.check_report_tab(sheet_rows), store, "check_result")
