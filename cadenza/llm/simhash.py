@@ -106,24 +106,45 @@ def joined_pairs(prints: np.ndarray, ends: np.ndarray, radius: int) -> tuple[np.
     return prints[moved], prints[root[moved]]
 
 
+def block_masks(shared: int, blocks: int) -> list[int]:
+    """Masks that add one of ``blocks`` blocks of the other bits to the ``shared`` ones. Masks are signed
+    like fingerprints."""
+    free = [k for k in range(BITS) if not shared >> k & 1]
+    edges = [len(free) * i // blocks for i in range(blocks + 1)]
+    masks = [shared % 2**BITS | sum(1 << k for k in free[low:high]) for low, high in zip(edges, edges[1:])]
+    return [mask - 2**BITS if mask >> BITS - 1 else mask for mask in masks]
+
+
+def _crowds(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``crowd``, the number of fingerprints that share the key where they are many."""
+    crowds = rows.groupBy("mask", "bits").agg(F.count("*").alias("crowd")).where(F.col("crowd") > PART_ROWS)
+    return rows.join(crowds, ["mask", "bits"], "left")
+
+
 def fingerprint_links(distinct: DataFrame, radius: int = 3) -> DataFrame:
     """Links that connect all fingerprints at most ``radius`` bits apart, directly or through
-    others. ``distinct`` has one column of distinct fingerprints."""
+    others. ``distinct`` has one column of distinct fingerprints.
+
+    Where many fingerprints share a block, those within the radius also agree in a block of the
+    other bits, so only those that share both are compared. What is still crowded then is
+    compared part against part.
+    """
     blocks = radius + 1
-    edges = [BITS * i // blocks for i in range(blocks + 1)]
-    value = F.col("print")
-    shared = [F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(value, low).bitwiseAND(2 ** (high - low) - 1).alias("bits"))
-              if high - low < BITS else F.struct(F.lit(i).alias("block"), value.alias("bits"))
-              for i, (low, high) in enumerate(zip(edges, edges[1:]))]
-    rows = distinct.toDF("print").select("print", F.explode(F.array(*shared)).alias("key")).select("print", "key.*")
-    # A block value that many fingerprints share is compared part against part, in as many groups.
-    parts = rows.groupBy("block", "bits").count().select("block", "bits", F.ceil(F.col("count") / PART_ROWS).cast("int").alias("parts"))
+    first = block_masks(0, blocks)
+    literals = lambda masks: F.array(*[F.lit(mask).cast("long") for mask in masks])
+    narrower = F.create_map(*[x for mask in first for x in (F.lit(mask).cast("long"), literals(block_masks(mask, blocks)))])
+
+    def keyed(rows: DataFrame, masks: Column) -> DataFrame:
+        return rows.select("print", F.explode(masks).alias("mask")).withColumn("bits", F.col("print").bitwiseAND(F.col("mask")))
+
+    rows = _crowds(keyed(distinct.toDF("print"), literals(first)))
+    rows = _crowds(keyed(rows, F.when(F.col("crowd").isNull(), F.array("mask")).otherwise(narrower[F.col("mask")])))
+    rows = rows.withColumn("parts", F.coalesce(F.ceil(F.col("crowd") / PART_ROWS), F.lit(1)).cast("int"))
     own = F.pmod(F.xxhash64("print"), F.col("parts")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda j: (j != F.col("own")) | (F.col("parts") == 1))
-    grouped = (rows.join(parts, ["block", "bits"]).withColumn("own", own)
-               .select("print", "block", "bits", "own", F.explode(others).alias("other"))
-               .select("print", "block", "bits", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
-    keys = ["block", "bits", "low", "high"]
+    grouped = (rows.withColumn("own", own).select("print", "mask", "bits", "own", F.explode(others).alias("other"))
+               .select("print", "mask", "bits", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    keys = ["mask", "bits", "low", "high"]
     dealt = grouped.repartition(*keys).sortWithinPartitions(*keys)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -180,26 +181,36 @@ def test_close_pairs_equal_brute_force():
         assert found == {(i, j) for i, j in np.argwhere(distance <= radius).tolist() if i < j}
 
 
-def test_fingerprint_links_connect_all_close_fingerprints(spark, monkeypatch):
-    monkeypatch.setattr(simhash, "PART_ROWS", 50)  # so that the common block values are compared in parts
+@pytest.mark.parametrize("crowd, radius", [(5, 3), (50, 3), (50, 1), (2048, 3)])
+def test_fingerprint_links_connect_all_close_fingerprints(spark, monkeypatch, crowd, radius):
+    monkeypatch.setattr(simhash, "PART_ROWS", crowd)  # so that common blocks are narrowed, then compared in parts
     random_bits = np.random.default_rng(2)
     near = np.full(400, 0x5555_5555_5555_5555, dtype=np.uint64)
     for _ in range(6):
         near ^= np.uint64(1) << random_bits.integers(0, 63, 400).astype(np.uint64)
     prints = np.unique(np.concatenate([near, random_bits.integers(0, 1 << 62, 100, dtype=np.uint64)])).astype(np.int64)
-    links = simhash.fingerprint_links(spark.createDataFrame([(int(p),) for p in prints], "print long"), 3)
+    links = simhash.fingerprint_links(spark.createDataFrame([(int(p),) for p in prints], "print long"), radius)
     roots = {r["node"]: r["root"] for r in connected_components(links).collect()}
     expected = {int(p): int(p) for p in prints}
     changed = True
     while changed:
         changed = False
-        for i, j in np.argwhere(np.bitwise_count((prints[:, None] ^ prints).view(np.uint64)) <= 3).tolist():
+        for i, j in np.argwhere(np.bitwise_count((prints[:, None] ^ prints).view(np.uint64)) <= radius).tolist():
             low = min(expected[int(prints[i])], expected[int(prints[j])])
             changed |= expected[int(prints[i])] != low
             expected[int(prints[i])] = low
     assert {p: roots.get(p, p) for p in expected} == expected
 
 
+def test_fingerprint_bits_are_majorities_of_shingle_hashes():
+    for text in (prose(1, 50) + " " + prose(1, 50), "Éa B\u00a0c\vd  É", "one TWO", "x"):
+        words = re.findall("[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))]
+        hashes = [xxhash.xxh64(s.encode(), seed=42).intdigest() for s in shingles]
+        bits = sum(1 << k for k in range(64) if 2 * sum(h >> k & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text) % 2**64 == bits != 0
+
+
 def test_near_duplicates_of_odd_rows(docs):
     rows = simhash.near_duplicates(docs).collect()
     group = defaultdict(set)
