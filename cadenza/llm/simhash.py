@@ -208,10 +208,11 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, radius: int = 3, i
                      text_col: str = "text") -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id, with all its
     columns. Where an id repeats, equal ids are told apart by a hash of the text; of rows that
-    equal each other in both, one stays."""
-    key = F.struct(docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("text"))
-    groups = near_duplicates(docs.select(key.alias("row"), docs[text_col].alias("text")), shingle_words, radius, "row", "text")
-    first = groups.select("component_id.*").distinct().toDF("_first_id", "_first_text")
-    same = docs[id_col].eqNullSafe(first["_first_id"]) & (F.xxhash64(docs[text_col]) == first["_first_text"])
-    turn = F.row_number().over(Window.partitionBy("_first_id", "_first_text").orderBy(F.lit(0)))
-    return docs.join(first, same).withColumn("_turn", turn).where("_turn = 1").select(*[docs[c] for c in docs.columns])
+    equal each other in both, the first by their other columns stays."""
+    keyed = docs.withColumn("_row", F.struct(docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("text")))
+    groups = near_duplicates(keyed.select(F.col("_row").alias("row"), F.col(text_col).alias("text")), shingle_words, radius, "row", "text")
+    first = groups.select(F.col("component_id").alias("_row")).distinct()
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in (id_col, text_col)]
+    # The join and the window share one key, so that texts are moved once.
+    turn = F.row_number().over(Window.partitionBy("_row").orderBy(F.to_json(F.struct(*others)) if others else F.lit(0)))
+    return keyed.join(first, "_row", "left_semi").withColumn("_turn", turn).where("_turn = 1").drop("_row", "_turn")
