@@ -101,6 +101,11 @@ def chunks_of(data: bytes, rules: QualityRules) -> list[bytes]:
     return [data[i:i + rules.chunk_bytes] for i in range(0, len(data), rules.chunk_bytes)]
 
 
+def fails_base(words: int, repeats: int, rules: QualityRules) -> bool:
+    """Whether a text has too few words, or too many that lie in repeated windows."""
+    return words < rules.min_words or 100 * repeats > rules.max_repeat_percent * words
+
+
 def judge(text: str | None, rules: QualityRules) -> tuple:
     """The fields of ``RESULT`` for one text."""
     data = (text or "").encode()
@@ -115,7 +120,7 @@ def judge(text: str | None, rules: QualityRules) -> tuple:
     repeats = repeated_words(words)
     chars = sum(map(len, words)) if data.isascii() else len(b"".join(words).decode())
     symbols = len(data) - len(data.translate(None, SYMBOLS))
-    failed = len(words) < rules.min_words or 100 * repeats > rules.max_repeat_percent * len(words)
+    failed = fails_base(len(words), repeats, rules)
     ratio = compression_ratio(data)
     chunks = chunks_of(data, rules)
     bad = sum(len(c) for c in chunks if not in_band(len(c), compression_ratio(c), rules)) / max(1, len(data))
@@ -127,11 +132,10 @@ def judge(text: str | None, rules: QualityRules) -> tuple:
 CLASS_STARTS = (0, *(round(2 ** (half / 2)) for half in range(8, 64)))
 
 
-def fit(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules(), texts: int = 10_000, least_pieces: int = 50,
-        outside: float = 0.005, margin: float = 0.03, id_col: str = "doc_id", text_col: str = "text",
-        label_col: str = "quality") -> QualityRules:
-    """``rules`` with bands fitted to good texts: about ``texts`` of those labelled 1 that pass the
-    other rules, chosen by a hash of the id. Ids whose labels contradict each other are passed over.
+def fit(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules(), least_pieces: int = 50, outside: float = 0.005,
+        margin: float = 0.03, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> QualityRules:
+    """``rules`` with bands fitted to good texts: all those labelled 1 that pass the other rules.
+    Ids whose labels contradict each other are passed over.
 
     A length class's band leaves the share ``outside`` of its texts and chunks out on either side,
     and is then widened by ``margin``. Longer texts shrink further, so a class with fewer than
@@ -140,22 +144,20 @@ def fit(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()
     """
     good = labels.where(labels[id_col].isNotNull() & labels[label_col].isNotNull()).groupBy(labels[id_col].alias("id")).agg(
         F.min(label_col).cast("int").alias("low"), F.max(label_col).cast("int").alias("high")).where("low = 1 and high = 1")
-    share = min(1.0, texts / max(1, good.count()))
-    chosen = good.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20)).select("id")
 
     @F.pandas_udf("array<struct<place int, ratio double>>")
     def measured(found: pd.Series) -> pd.Series:
         out = []
         for text in found:
-            data, failed = text.encode(), judge(text, rules)[-2]
-            pieces = [] if failed else [data, *chunks_of(data, rules)]
+            data = text.encode()
+            words = data.split()
+            pieces = [] if fails_base(len(words), repeated_words(words), rules) else [data, *chunks_of(data, rules)]
             out.append([{"place": bisect(CLASS_STARTS, len(p)) - 1, "ratio": round(compression_ratio(p), 3)} for p in pieces])
         return pd.Series(out)
 
-    # The sample's size is bounded above, so each task can hold its ids.
-    sample = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text")).where("text is not null").join(
-        F.broadcast(chosen), "id")
-    pieces = sample.select(F.explode(measured("text")).alias("piece")).select("piece.*")
+    known = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text")).where("text is not null").join(
+        good.select("id"), "id")
+    pieces = known.select(F.explode(measured("text")).alias("piece")).select("piece.*")
     limits = pieces.groupBy("place").agg(F.count("*").alias("n"), F.percentile("ratio", [outside, 1 - outside]).alias("ends"))
     ends = {r["place"]: r["ends"] for r in limits.collect() if r["n"] >= least_pieces}
     bands = []

@@ -11,17 +11,24 @@ do not gather scores.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from cadenza.session import saved
+
 WORD = re.compile(r"\w+")
 #: Lengths of the word beginnings that count as stems.
 STEMS = (4, 5)
+#: Feature sets whose gradient is computed together.
+SETS_AT_ONCE = 1 << 12
 
 
 def features(text: str | None) -> set[str]:
@@ -51,79 +58,95 @@ class SeverityModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - total, -50, 50)))
 
 
-def train(rows: list[np.ndarray], grades: np.ndarray, least_texts: int = 3, least_excess: float = 4.0,
-          penalty: float = 1e-3, steps: int = 300) -> SeverityModel:
+def occurring_features(texts: DataFrame, toxic_share: float, least_texts: int, least_excess: float) -> DataFrame:
+    """Features that tell ``texts`` (``toxic``, ``text``) apart, each with two marks. ``usual`` ones are in
+    ``least_texts`` texts or more, and in more toxic ones than chance explains, by ``least_excess`` standard
+    deviations. ``own`` ones are in ``least_texts`` toxic texts or more and in no other."""
+
+    @F.pandas_udf("array<long>")
+    def found(texts: pd.Series) -> pd.Series:
+        return texts.map(feature_ids)
+
+    counts = texts.select("toxic", F.explode(found("text")).alias("feature")).groupBy("feature").agg(
+        F.count("*").alias("n"), F.count_if("toxic").alias("marked"))
+    expected = F.col("n") * toxic_share
+    usual = (F.col("n") >= least_texts) & (F.col("marked") - expected >= least_excess * F.sqrt(expected))
+    own = (F.col("marked") >= least_texts) & (F.col("marked") == F.col("n"))
+    return counts.select("feature", usual.alias("usual"), own.alias("own")).where("usual or own")
+
+
+def feature_sets(texts: DataFrame, usual: np.ndarray, own: np.ndarray) -> DataFrame:
+    """The distinct sets of usual features (``places`` in the sorted array ``usual``) among ``texts``, by ``toxic``
+    and ``amount``, the number of ``own`` features, with the number ``n`` of texts that have them."""
+
+    @F.pandas_udf("places array<int>, amount int")
+    def coded(texts: pd.Series) -> pd.DataFrame:
+        ids = [feature_ids(t) for t in texts]
+        return pd.DataFrame({"places": [np.flatnonzero(np.isin(usual, i, assume_unique=True)).astype(np.int32) for i in ids],
+                             "amount": [int(np.isin(i, own, assume_unique=True).sum()) for i in ids]})
+
+    return texts.select("toxic", coded("text").alias("found")).groupBy("toxic", "found.places", "found.amount").agg(F.count("*").alias("n"))
+
+
+def _blocks(rows: Iterator[Row]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Feature sets as arrays: the set and place of each feature, and the grade and number of texts of each set."""
+    while held := list(islice(rows, SETS_AT_ONCE)):
+        owner = np.repeat(np.arange(len(held)), [len(r["places"]) for r in held])
+        yield owner, np.array([p for r in held for p in r["places"]], dtype=np.int64), np.array([r["grade"] for r in held]), np.array([r["n"] for r in held])
+
+
+def train(sets: DataFrame, names: np.ndarray, penalty: float = 1e-3, steps: int = 300) -> SeverityModel:
     """Fit weights and thresholds by accelerated proximal gradient descent on the ordinal
-    likelihood with a penalty on the sum of the weights. ``rows`` are feature hashes, ``grades`` integers
-    from 0. Features are used if ``least_texts`` texts or more have them, and more of those above grade 0
-    than chance explains, by ``least_excess`` standard deviations."""
-    grades = np.unique(grades, return_inverse=True)[1] if len(grades) else np.zeros(0, dtype=int)
-    levels = int(grades.max()) if len(grades) else 0
-    if not levels:
-        return SeverityModel({}, np.zeros(0))
-    owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    names, column, counts = np.unique(np.concatenate(rows), return_inverse=True, return_counts=True)
-    marked = np.bincount(column, (grades > 0)[owner], len(names))
-    expected = counts * (grades > 0).mean()
-    usual = (counts >= least_texts) & (marked - expected >= least_excess * np.sqrt(expected))
-    place = np.cumsum(usual) - 1
-    owner, column, names = owner[usual[column]], place[column[usual[column]]], names[usual]
-    above = (grades[:, None] > np.arange(levels)).astype(float)
+    likelihood with a penalty on the sum of the weights. ``sets`` (``places`` in ``names``, ``grade`` from 0
+    without gaps, ``n``) stay on the executors, which add up the gradient of each step."""
+    totals = sets.groupBy("grade").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.size("places")).alias("features"), F.count("*").alias("sets")).orderBy("grade").collect()
+    levels, texts = len(totals) - 1, np.array([r["n"] for r in totals])
     # Every grade weighs the same, however many texts it has.
-    share = (1 / (np.bincount(grades) * (levels + 1)))[grades]
+    share = 1 / (texts * (levels + 1))
     weights, start = np.zeros(len(names)), np.linspace(0, 1, levels)
     cuts, ahead, momentum = start, weights, 1.0
-    pace = 4.0 / (levels * max(1.0, np.bincount(owner, minlength=len(rows)).mean() ** 0.5))
+    pace = 4.0 / (levels * max(1.0, (sum(r["features"] for r in totals) / texts.sum()) ** 0.5))
+
+    def gradient(block: tuple[np.ndarray, ...], ahead: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        owner, column, grades, n = block
+        total = np.bincount(owner, ahead[column], len(grades))
+        above = grades[:, None] > np.arange(levels)
+        error = (1 / (1 + np.exp(np.clip(cuts - total[:, None], -50, 50))) - above) * (share[grades] * n)[:, None]
+        return np.concatenate([np.bincount(column, error.sum(axis=1)[owner], len(ahead)), error.sum(axis=0)])
+
+    tasks = min(sets.sparkSession.sparkContext.defaultParallelism, 1 + sum(r["sets"] for r in totals) // SETS_AT_ONCE)
+    blocks = sets.rdd.coalesce(tasks).mapPartitions(_blocks).persist(StorageLevel.MEMORY_AND_DISK)
     for _ in range(steps):
-        total = np.bincount(owner, ahead[column], len(rows))
-        error = (1 / (1 + np.exp(np.clip(cuts - total[:, None], -50, 50))) - above) * share[:, None]
-        slope = np.bincount(column, error.sum(axis=1)[owner], len(names))
-        moved = ahead - pace * slope
-        moved = np.maximum(moved - pace * penalty, 0)
-        cuts = np.maximum.accumulate(cuts + pace * error.sum(axis=0))
+        slope = blocks.map(lambda block, ahead=ahead, cuts=cuts: gradient(block, ahead, cuts)).reduce(np.add)
+        moved = np.maximum(ahead - pace * slope[:len(names)] - pace * penalty, 0)
+        cuts = np.maximum.accumulate(cuts + pace * slope[len(names):])
         later = (1 + (1 + 4 * momentum**2) ** 0.5) / 2
         ahead, weights, momentum = moved + (momentum - 1) / later * (moved - weights), moved, later
+    blocks.unpersist()
     used = np.flatnonzero(weights)
     return SeverityModel(dict(zip(names[used].view(np.uint64).tolist(), weights[used].tolist())), cuts)
 
 
-def grades_from_flags(rows: list[np.ndarray], toxic: np.ndarray, least_texts: int = 3) -> np.ndarray:
-    """Severity grades for labels that only say whether a text is toxic: 0 if not, else 1 or,
-    for the half with more toxic vocabulary, 2. Toxic vocabulary is features in at least
-    ``least_texts`` toxic texts and in none of the others."""
-    clean = [r for r, t in zip(rows, toxic) if not t]
-    marked = [r for r, t in zip(rows, toxic) if t]
-    if not marked:
-        return np.zeros(len(rows), dtype=int)
-    names, counts = np.unique(np.concatenate(marked), return_counts=True)
-    own = np.setdiff1d(names[counts >= least_texts], np.concatenate(clean) if clean else names[:0])
-    amount = np.array([np.isin(r, own, assume_unique=True).sum() if t else 0 for r, t in zip(rows, toxic)])
-    return np.where(toxic, 1 + (amount > np.median(amount[toxic])), 0)
-
-
-def fit(docs: DataFrame, labels: DataFrame, texts_per_class: int = 2000, id_col: str = "doc_id", text_col: str = "text",
-        label_col: str = "toxic") -> SeverityModel:
-    """Train on about ``texts_per_class`` whole labelled texts, toxic and other, chosen by a hash
-    of the id. Rows without id, text or label are passed over, and so are ids whose labels
-    contradict each other. Without texts of both kinds the model finds nothing toxic."""
+def fit(docs: DataFrame, labels: DataFrame, least_texts: int = 3, least_excess: float = 4.0, id_col: str = "doc_id",
+        text_col: str = "text", label_col: str = "toxic") -> SeverityModel:
+    """Train on all labelled texts. Labels only say whether a text is toxic, so severity grades are 0 if not,
+    else 1 or, for the half with more features that no other text has, 2. Rows without id, text or label are
+    passed over, and so are ids whose labels contradict each other. Without texts of both kinds the model finds
+    nothing toxic. The driver holds the features that tell texts apart, never texts."""
     known = labels.where(labels[id_col].isNotNull() & labels[label_col].isNotNull()).groupBy(labels[id_col].alias("id")).agg(
         F.min(label_col).cast("int").alias("low"), F.max(label_col).cast("int").alias("flag")).where("low = flag")
-    counts = {r["flag"]: r["count"] for r in known.groupBy("flag").count().collect()}
+    texts = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text")).where("text is not null").join(
+        known, "id").select((F.col("flag") > 0).alias("toxic"), "text")
+    counts = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if len(counts) < 2:
-        return train([], np.zeros(0))
-    share = F.create_map(*[F.lit(v) for flag, n in counts.items() for v in (flag, min(1.0, texts_per_class / n))])
-    chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share[F.col("flag")] * (1 << 20)).select("id", "flag")
-    texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).where("text is not null")
-
-    @F.pandas_udf("binary")
-    def found(texts: pd.Series) -> pd.Series:
-        return pd.Series([feature_ids(t).tobytes() for t in texts])
-
-    # The sample's size is bounded above, so each task can hold its ids.
-    sample = texts.join(F.broadcast(chosen), "id").select("id", "flag", found("text").alias("found"))
-    rows = sorted(sample.collect(), key=lambda r: (r["id"], r["found"]))
-    hashes, toxic = [np.frombuffer(r["found"], np.int64) for r in rows], np.array([r["flag"] > 0 for r in rows], dtype=bool)
-    return train(hashes, grades_from_flags(hashes, toxic))
+        return SeverityModel({}, np.zeros(0))
+    chosen = occurring_features(texts, counts[True] / sum(counts.values()), least_texts, least_excess).toPandas().sort_values("feature")
+    usual, own = (chosen["feature"][chosen[mark]].to_numpy(np.int64) for mark in ("usual", "own"))
+    sets = saved(feature_sets(texts, usual, own))
+    middle = sets.where("toxic").agg(F.percentile("amount", 0.5, F.col("n"))).first()[0]
+    grade = F.when(~F.col("toxic"), 0).when(F.col("amount") > middle, 2).otherwise(1)
+    return train(sets.select("places", grade.alias("grade"), "n"), usual)
 
 
 def severity(text: Column, model: SeverityModel) -> Column:

@@ -318,3 +318,17 @@ def test_toxic_words_are_learnt_and_long_clean_texts_stay(spark):
     found = {r["doc_id"]: r["s"] for r in tests.select("doc_id", toxicity.severity(F.col("text"), model).alias("s")).collect()}
     assert {i for i, s in found.items() if s["toxic"]} == {2, 5} and found[5]["severity"] > found[2]["severity"] > found[1]["severity"]
     assert sorted(r["doc_id"] for r in toxicity.keep_harmless_documents(tests, model).collect()) == [1, 3, 4]
+
+
+def test_models_learn_from_every_labelled_text(spark):
+    # Made-up texts. One insult and one length occur only where the id has a high hash.
+    late = {r["id"] for r in spark.range(15_000).where("pmod(xxhash64(id), 1 << 20) > 0.9 * (1 << 20)").collect()}
+    insult = lambda i: " vilework" if i in late else " grobble"
+    rows = [(i, prose(i, 25) + insult(i), 1) if i % 3 == 0 else (i, prose(i, 1000 if i in late else 25), 0) for i in range(15_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(8)
+    labels = docs.select("doc_id", "toxic", F.lit(1).alias("quality"))
+    model = toxicity.fit(docs, labels)
+    assert model.exceeds("the river vilework")[0] > 0.5 > model.exceeds("the river")[0]
+    ratios = sorted(quality.compression_ratio(text.encode()) for _, text, toxic in rows if len(text) > 3000)
+    band = quality.band_of(len(prose(1, 1000)), quality.fit(docs, labels).bands)
+    assert 0.9 * ratios[0] < band.lowest < ratios[len(ratios) // 2] < band.highest < 1.1 * ratios[-1]
