@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -29,17 +29,25 @@ WORD = re.compile(r"\w+")
 STEMS = (4, 5)
 #: Feature sets whose gradient is computed together.
 SETS_AT_ONCE = 1 << 12
+#: Bits that tell most texts without a label from the others. However many labels there are, they are sent as a quarter
+#: of a million short rows at most.
+SLOTS = 1 << 24
+
+
+def distinct_words(text: str | None) -> set[str]:
+    """The distinct lower-case words of the whole text."""
+    return set(WORD.findall((text or "").lower()))
 
 
 def features(text: str | None) -> set[str]:
     """The distinct lower-case words of the whole text and, marked by a star, their stems."""
-    words = set(WORD.findall((text or "").lower()))
+    words = distinct_words(text)
     return words.union(*({w[:n] + "*" for w in words if len(w) > n} for n in STEMS))
 
 
-def feature_ids(text: str | None) -> np.ndarray:
-    """Sorted 64-bit hashes of the features."""
-    return np.sort(np.array([xxhash.xxh3_64_intdigest(f) for f in features(text)], dtype=np.uint64)).view(np.int64)
+def feature_ids(text: str | None) -> Iterator[int]:
+    """64-bit hashes of the features."""
+    return map(xxhash.xxh3_64_intdigest, features(text))
 
 
 @dataclass
@@ -53,21 +61,37 @@ class SeverityModel:
         """P(grade > k) for k = 0, 1, ..."""
         if not len(self.thresholds):
             return np.zeros(1)
-        known, value = self.weights.get, xxhash.xxh3_64_intdigest
-        total = sum(known(value(f), 0.0) for f in features(text))
+        total = sum(map(self.weights.get, filter(self.weights.__contains__, feature_ids(text))))
         return 1 / (1 + np.exp(np.clip(self.thresholds - total, -50, 50)))
 
 
-def occurring_features(texts: DataFrame, toxic_share: float, least_texts: int, least_excess: float) -> DataFrame:
-    """Features that tell ``texts`` (``toxic``, ``text``) apart, each with two marks. ``usual`` ones are in
-    ``least_texts`` texts or more, and in more toxic ones than chance explains, by ``least_excess`` standard
-    deviations. ``own`` ones are in ``least_texts`` toxic texts or more and in no other."""
+def likely_labelled(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """``texts`` without most of those whose ``id`` is not among the ``known``. Every known id marks one of ``SLOTS``
+    bits, which all executors get; texts whose bit is not marked need not be moved to learn that they have no label."""
+    slot = F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(SLOTS))
+    places = {"part": F.shiftright(slot, 6), "bit": (slot % 64).cast("int")}
+    marks = known.select("id").withColumns(places).groupBy("part").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("marks"))
+    return texts.withColumns(places).join(F.broadcast(marks), "part").where(F.getbit("marks", F.col("bit")) == 1).select("id", "text")
+
+
+def occurring_features(texts: DataFrame, known: DataFrame, toxic_share: float, least_texts: int, least_excess: float) -> DataFrame:
+    """Features that tell the ``texts`` (``id``, ``text``) that are ``known`` (``id``, ``toxic``) apart, each with two
+    marks. ``usual`` ones are in ``least_texts`` texts or more, and in more toxic ones than chance explains, by
+    ``least_excess`` standard deviations. ``own`` ones are in ``least_texts`` toxic texts or more and in no other.
+
+    To meet its label, a text moves once, as its distinct words, which have the same features."""
+
+    @F.pandas_udf("string")
+    def worded(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: " ".join(distinct_words(text)))
 
     @F.pandas_udf("array<long>")
     def found(texts: pd.Series) -> pd.Series:
-        return texts.map(feature_ids)
+        return texts.map(lambda text: np.fromiter(feature_ids(text), np.uint64).view(np.int64))
 
-    counts = texts.select("toxic", F.explode(found("text")).alias("feature")).groupBy("feature").agg(
+    # Labels are not broadcast, as their number grows with the texts.
+    labelled = texts.select("id", worded("text").alias("words")).join(known.hint("shuffle_hash"), "id")
+    counts = labelled.select("toxic", F.explode(found("words")).alias("feature")).groupBy("feature").agg(
         F.count("*").alias("n"), F.count_if("toxic").alias("marked"))
     expected = F.col("n") * toxic_share
     usual = (F.col("n") >= least_texts) & (F.col("marked") - expected >= least_excess * F.sqrt(expected))
@@ -75,24 +99,29 @@ def occurring_features(texts: DataFrame, toxic_share: float, least_texts: int, l
     return counts.select("feature", usual.alias("usual"), own.alias("own")).where("usual or own")
 
 
-def feature_sets(texts: DataFrame, usual: np.ndarray, own: np.ndarray) -> DataFrame:
-    """The distinct sets of usual features (``places`` in the sorted array ``usual``) among ``texts``, by ``toxic``
-    and ``amount``, the number of ``own`` features, with the number ``n`` of texts that have them."""
+def feature_sets(texts: DataFrame, known: DataFrame, usual: np.ndarray, own: np.ndarray) -> DataFrame:
+    """The distinct sets of usual features (``places`` in the sorted array ``usual``) among the ``texts`` that are
+    ``known``, by ``toxic`` and ``amount``, the number of ``own`` features, with the number ``n`` of texts that have
+    them. Sets are found where texts are read, and only they meet the labels."""
 
     @F.pandas_udf("places array<int>, amount int")
     def coded(texts: pd.Series) -> pd.DataFrame:
-        ids = [feature_ids(t) for t in texts]
-        return pd.DataFrame({"places": [np.flatnonzero(np.isin(usual, i, assume_unique=True)).astype(np.int32) for i in ids],
-                             "amount": [int(np.isin(i, own, assume_unique=True).sum()) for i in ids]})
+        place = {feature: i for i, feature in enumerate(usual.view(np.uint64).tolist())}
+        telling = set(own.view(np.uint64).tolist())
+        chosen = telling.union(place)
+        sets = [set(filter(chosen.__contains__, feature_ids(t))) for t in texts]
+        return pd.DataFrame({"places": [np.array(sorted(map(place.get, filter(place.__contains__, s))), dtype=np.int32) for s in sets],
+                             "amount": [len(telling & s) for s in sets]})
 
-    return texts.select("toxic", coded("text").alias("found")).groupBy("toxic", "found.places", "found.amount").agg(F.count("*").alias("n"))
+    found = texts.select("id", coded("text").alias("found")).join(known, "id")
+    return found.groupBy("toxic", "found.places", "found.amount").agg(F.count("*").alias("n"))
 
 
 def _blocks(rows: Iterator[Row]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Feature sets as arrays: the set and place of each feature, and the grade and number of texts of each set."""
+    """Feature sets as arrays: the size of each set, the places of all features, and the grade and number of texts of each set."""
     while held := list(islice(rows, SETS_AT_ONCE)):
-        owner = np.repeat(np.arange(len(held)), [len(r["places"]) for r in held])
-        yield owner, np.array([p for r in held for p in r["places"]], dtype=np.int64), np.array([r["grade"] for r in held]), np.array([r["n"] for r in held])
+        places = np.fromiter(chain.from_iterable(r["places"] for r in held), np.int32)
+        yield np.array([len(r["places"]) for r in held]), places, np.array([r["grade"] for r in held]), np.array([r["n"] for r in held])
 
 
 def train(sets: DataFrame, names: np.ndarray, penalty: float = 1e-3, steps: int = 300) -> SeverityModel:
@@ -109,7 +138,8 @@ def train(sets: DataFrame, names: np.ndarray, penalty: float = 1e-3, steps: int
     pace = 4.0 / (levels * max(1.0, (sum(r["features"] for r in totals) / texts.sum()) ** 0.5))
 
     def gradient(block: tuple[np.ndarray, ...], ahead: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-        owner, column, grades, n = block
+        sizes, column, grades, n = block
+        owner = np.repeat(np.arange(len(sizes)), sizes)
         total = np.bincount(owner, ahead[column], len(grades))
         above = grades[:, None] > np.arange(levels)
         error = (1 / (1 + np.exp(np.clip(cuts - total[:, None], -50, 50))) - above) * (share[grades] * n)[:, None]
@@ -135,15 +165,15 @@ def fit(docs: DataFrame, labels: DataFrame, least_texts: int = 3, least_excess:
     passed over, and so are ids whose labels contradict each other. Without texts of both kinds the model finds
     nothing toxic. The driver holds the features that tell texts apart, never texts."""
     known = labels.where(labels[id_col].isNotNull() & labels[label_col].isNotNull()).groupBy(labels[id_col].alias("id")).agg(
-        F.min(label_col).cast("int").alias("low"), F.max(label_col).cast("int").alias("flag")).where("low = flag")
-    texts = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text")).where("text is not null").join(
-        known, "id").select((F.col("flag") > 0).alias("toxic"), "text")
-    counts = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
+        F.min(label_col).cast("int").alias("low"), F.max(label_col).cast("int").alias("flag")).where("low = flag").select("id", (F.col("flag") > 0).alias("toxic"))
+    texts = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text")).where("id is not null and text is not null")
+    texts = likely_labelled(texts, known)
+    counts = {r["toxic"]: r["count"] for r in texts.select("id").join(known, "id").groupBy("toxic").count().collect()}
     if len(counts) < 2:
         return SeverityModel({}, np.zeros(0))
-    chosen = occurring_features(texts, counts[True] / sum(counts.values()), least_texts, least_excess).toPandas().sort_values("feature")
+    chosen = occurring_features(texts, known, counts[True] / sum(counts.values()), least_texts, least_excess).toPandas().sort_values("feature")
     usual, own = (chosen["feature"][chosen[mark]].to_numpy(np.int64) for mark in ("usual", "own"))
-    sets = saved(feature_sets(texts, usual, own))
+    sets = saved(feature_sets(texts, known, usual, own))
     middle = sets.where("toxic").agg(F.percentile("amount", 0.5, F.col("n"))).first()[0]
     grade = F.when(~F.col("toxic"), 0).when(F.col("amount") > middle, 2).otherwise(1)
     return train(sets.select("places", grade.alias("grade"), "n"), usual)

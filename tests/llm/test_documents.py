@@ -332,3 +332,16 @@ def test_models_learn_from_every_labelled_text(spark):
     ratios = sorted(quality.compression_ratio(text.encode()) for _, text, toxic in rows if len(text) > 3000)
     band = quality.band_of(len(prose(1, 1000)), quality.fit(docs, labels).bands)
     assert 0.9 * ratios[0] < band.lowest < ratios[len(ratios) // 2] < band.highest < 1.1 * ratios[-1]
+
+
+def test_only_labelled_texts_meet_the_labels_of_toxicity(spark):
+    texts = spark.range(20_000).selectExpr("id", "concat('word', id % 7, ' Word', id % 7) as text")
+    known = spark.range(0, 20_000, 10).selectExpr("id", "id % 20 = 0 as toxic")
+    likely = {r["id"] for r in toxicity.likely_labelled(texts, known).collect()}
+    assert likely >= set(range(0, 20_000, 10)) and len(likely) < 2100
+    words = np.sort(np.array([xxhash.xxh3_64_intdigest(f"word{i}") for i in range(7)], dtype=np.uint64).view(np.int64))
+    sets = toxicity.feature_sets(texts, known, words, words[:1])
+    found = sets.groupBy("toxic").agg(F.sum("n").alias("n"), F.sum("amount").alias("own"), F.count("*").alias("sets")).collect()
+    assert sorted(tuple(r) for r in found) == [(False, 1000, 1, 7), (True, 1000, 1, 7)]
+    plan = sets._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("ArrowEvalPython")
