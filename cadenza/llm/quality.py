@@ -141,6 +141,8 @@ def fit(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()
     and is then widened by ``margin``. Longer texts shrink further, so a class with fewer than
     ``least_pieces`` takes the lower limit of the next shorter class that has enough, and the upper
     limit of the next longer one; where there is none, the limit stays as it was.
+
+    Every text is measured where it is read, and only its measures meet the labels: texts are never shuffled.
     """
     good = labels.where(labels[id_col].isNotNull() & labels[label_col].isNotNull()).groupBy(labels[id_col].alias("id")).agg(
         F.min(label_col).cast("int").alias("low"), F.max(label_col).cast("int").alias("high")).where("low = 1 and high = 1")
@@ -155,10 +157,9 @@ def fit(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()
             out.append([{"place": bisect(CLASS_STARTS, len(p)) - 1, "ratio": round(compression_ratio(p), 3)} for p in pieces])
         return pd.Series(out)
 
-    known = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text")).where("text is not null").join(
-        good.select("id"), "id")
-    pieces = known.select(F.explode(measured("text")).alias("piece")).select("piece.*")
-    limits = pieces.groupBy("place").agg(F.count("*").alias("n"), F.percentile("ratio", [outside, 1 - outside]).alias("ends"))
+    texts = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text")).where("id is not null and text is not null")
+    pieces = texts.select("id", F.explode(measured("text")).alias("piece")).select("id", "piece.*")
+    limits = pieces.join(good.select("id"), "id").groupBy("place").agg(F.count("*").alias("n"), F.percentile("ratio", [outside, 1 - outside]).alias("ends"))
     ends = {r["place"]: r["ends"] for r in limits.collect() if r["n"] >= least_pieces}
     bands = []
     for place, start in enumerate(CLASS_STARTS):

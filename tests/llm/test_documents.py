@@ -345,3 +345,12 @@ def test_only_labelled_texts_meet_the_labels_of_toxicity(spark):
     assert sorted(tuple(r) for r in found) == [(False, 1000, 1, 7), (True, 1000, 1, 7)]
     plan = sets._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join") < plan.index("ArrowEvalPython")
+
+
+def test_quality_bands_are_fitted_without_moving_texts(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, prose(i, 40)) for i in range(100)], "doc_id long, text string")
+    plans, collect = [], type(docs).collect
+    monkeypatch.setattr(type(docs), "collect", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or collect(df))
+    quality.fit(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    # Plans are printed from the result down: texts are measured below the join with the labels.
+    assert len(plans) == 1 and plans[0].index("Join") < plans[0].index("ArrowEvalPython")
