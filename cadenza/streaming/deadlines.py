batch_deadline_stream: keep waiting changes together in state

Symptom: The deadline monitor spends most of its CPU time in Python, moving single changes into and out of Spark's state.
Evidence: Profiles of the state steps showed a schema parsed for every change read back, and every change stored a second time while its batch was counted.
Fix: The changes of a delivery are one value in state, rows reach Python as pandas frames, and batches count changes as they come. Changes without a number count as the oldest instead of failing. Work folders of running monitors can't be resumed with this version.
Effect: at 1 GB of input CPU 1900 -> 1380 s, shuffle 1.51 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 6226 -> 3827 s, shuffle 8.97 -> 8.97 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 6.07 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1474 -> 1495 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -6,9 +6,9 @@ the answer depends on the feed alone and not on when or how often the monitor ra
 
 Two stateful steps share the work. The first keeps the newest change per request, in groups of
 about ``GROUP_REQUESTS`` of one batch, and passes on how the number of ended requests changes.
-The second adds these up per batch and decides. Both take changes in the order in which they
-were received: they hold them back until the watermark has passed, and timers wake them then,
-also for a batch of which nothing more is heard.
+The second adds these up per batch and decides. Changes count in the order in which they were
+received: the first step holds them back until the watermark has passed. Timers wake both steps
+then, also for a batch of which nothing more is heard.
 
 The work folder holds the watches (what is waited for, fixed when the folder is first used), the
 feed's ticks, the checkpoint, and the reports, to which every batch is added once.
@@ -18,11 +18,12 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from datetime import datetime, timedelta, timezone
+from collections.abc import Iterator
+from datetime import datetime, timedelta
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
@@ -32,7 +33,6 @@ from cadenza.plans.outputs import path_exists
 from cadenza.streaming.feed import TERMINAL, read_feed, start_stateful
 
 GROUP_REQUESTS = 1000
-EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 CHANGE_SCHEMA = "task_id string, seq long, status string, updated_at timestamp_ntz, received_at timestamp_ntz"
 REPORT_SCHEMA = "batch string, n_requests long, outcome string, decided_at timestamp_ntz, n_ended long"
 
@@ -52,106 +52,104 @@ def watched_requests(crawlingtasks: DataFrame, deadline: timedelta) -> DataFrame
         F.pmod(F.xxhash64("task_id"), F.ceil(F.col("n_requests") / GROUP_REQUESTS)).alias("part"))
 
 
-class InOrder(StatefulProcessor):
-    """Holds rows, tuples that begin with their moment, until the watermark has passed them."""
+class EndedRequests(StatefulProcessor):
+    """For some requests of a batch, how the number of those that have ended changes, by moment.
 
-    held_schema: str
+    Rows are kept in state together, as Spark's cost is per value and not per row in it."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.held = handle.getListState("held", self.held_schema)
-
-    def hold(self, rows: list[tuple]) -> None:
-        if rows:
-            self.held.appendList(rows)
-            self._wake_after(rows)
-
-    def due(self, watermark_ms: int) -> list[tuple]:
-        """The held rows that no other can precede any more, in order; the rest stays."""
-        rows = sorted(self.held.get())
-        passed = [row for row in rows if row[0] < watermark_ms * 1000]
-        if passed:
-            self.held.clear()
-            self.hold(rows[len(passed):])
-        return passed
-
-    def _wake_after(self, rows: list[tuple]) -> None:
-        self.handle.registerTimer(min(rows)[0] // 1000 + 1)
-
-    def close(self) -> None:
-        pass
-
-
-class EndedRequests(InOrder):
-    """For some requests of a batch, how the number of those that have ended changes, by moment."""
-
-    held_schema = "moment long, task_id string, seq long, at long, has_ended boolean, stored boolean"
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        super().init(handle)
-        self.newest = handle.getListState("newest", "task_id string, seq long, at long, has_ended boolean")
-
-    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
-        self.hold([tuple(row[name] for name in ("moment", "task_id", "seq", "at", "has_ended", "stored")) for row in rows])
+        self.held = handle.getListState(
+            "held", "changes array<struct<moment: long, task_id: string, seq: long, at: long, has_ended: boolean, stored: boolean>>")
+        self.newest = handle.getValueState("newest", "changes array<struct<task_id: string, seq: long, at: long, has_ended: boolean>>")
+
+    def handleInputRows(self, key: Any, rows: Iterator[pd.DataFrame], timerValues: Any) -> Iterator[pd.DataFrame]:
+        for some in rows:
+            fields = some[["moment", "task_id", "seq", "at", "has_ended", "stored"]]
+            self._hold(list(fields.itertuples(index=False, name=None)))
         batch, _, ends = key
         self.handle.registerTimer(ends // 1000 + 1)
         return iter(())
 
-    def handleExpiredTimer(self, key: Any, timerValues: Any, expiredTimerInfo: Any) -> Iterator[Row]:
+    def handleExpiredTimer(self, key: Any, timerValues: Any, expiredTimerInfo: Any) -> Iterator[pd.DataFrame]:
         batch, _, ends = key
-        watermark = timerValues.getCurrentWatermarkInMs()
+        watermark = timerValues.getCurrentWatermarkInMs() * 1000
         changes: Counter = Counter()
-        if rows := self.due(watermark):
-            newest = {task_id: tuple(last) for task_id, *last in self.newest.get()}
+        if rows := self._due(watermark):
+            newest = {task_id: tuple(last) for task_id, *last in (self.newest.get() or [[]])[0]}
             for moment, task_id, seq, at, has_ended, stored in rows:
                 last = newest.get(task_id)
                 if last is None or (seq, at) > last[:2]:
                     changes[moment] += has_ended - (stored if last is None else last[2])
                     newest[task_id] = (seq, at, has_ended)
-            self.newest.put([(task_id, *last) for task_id, last in newest.items()])
-        if ends < watermark * 1000:
+            if ends >= watermark:
+                self.newest.update(([(task_id, *last) for task_id, last in newest.items()],))
+        if ends < watermark:
             self.newest.clear()
-        for moment, change in changes.items():
-            if change:
-                yield Row(batch=batch, moment=moment, change=change, received=EPOCH + timedelta(microseconds=moment))
+        if steps := [(batch, moment, change) for moment, change in changes.items() if change]:
+            found = pd.DataFrame(steps, columns=["batch", "moment", "change"])
+            yield found.assign(received=pd.to_datetime(found["moment"], unit="us", utc=True))
 
+    def _hold(self, rows: list[tuple]) -> None:
+        if rows:
+            self.held.appendValue((rows,))
+            self.handle.registerTimer(min(rows)[0] // 1000 + 1)
+
+    def _due(self, watermark: int) -> list[tuple]:
+        """The held rows that no other can precede any more, in order; the rest stays."""
+        rows = sorted(tuple(row) for (delivery,) in self.held.get() for row in delivery)
+        passed = [row for row in rows if row[0] < watermark]
+        if passed:
+            self.held.clear()
+            self._hold(rows[len(passed):])
+        return passed
+
+    def close(self) -> None:
+        pass
 
-class BatchWatch(InOrder):
-    """Decides about a batch, once."""
 
-    held_schema = "moment long, change long"
+class BatchWatch(StatefulProcessor):
+    """Decides about a batch, once. With each watermark the first step passes on all changes before it
+    that it had not yet passed on, so they are counted as they come and not kept."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        super().init(handle)
+        self.handle = handle
         self.watch = handle.getValueState("watch", "n_requests long, n_ended long, starts long, ends long")
 
-    def handleInitialState(self, key: Any, initialState: Any, timerValues: Any) -> None:
-        watch = tuple(initialState[name] for name in ("n_requests", "n_ended", "starts", "ends"))
-        self.watch.update(watch)
-        self.hold([(watch[2], 0), (watch[3], 0)])  # a batch can be decided at these moments without a change
+    def handleInitialState(self, key: Any, initialState: pd.DataFrame, timerValues: Any) -> None:
+        watch = initialState[["n_requests", "n_ended", "starts", "ends"]].iloc[0].tolist()
+        self.watch.update(tuple(watch))
+        for moment in watch[2:]:  # a batch can be decided then without a change
+            self.handle.registerTimer(moment // 1000 + 1)
 
-    def handleInputRows(self, key: Any, rows: Iterable[Row], timerValues: Any) -> Iterator[Row]:
-        if self.watch.exists():
-            self.hold([(row["moment"], row["change"]) for row in rows])
-        return iter(())
+    def handleInputRows(self, key: Any, rows: Iterator[pd.DataFrame], timerValues: Any) -> Iterator[pd.DataFrame]:
+        changes: Counter = Counter()
+        for some in rows:
+            for moment, change in zip(some["moment"], some["change"]):
+                changes[moment] += change
+        return self._decide(key, changes, timerValues)
+
+    def handleExpiredTimer(self, key: Any, timerValues: Any, expiredTimerInfo: Any) -> Iterator[pd.DataFrame]:
+        return self._decide(key, Counter(), timerValues)
 
-    def handleExpiredTimer(self, key: Any, timerValues: Any, expiredTimerInfo: Any) -> Iterator[Row]:
-        if not self.watch.exists():
+    def _decide(self, key: Any, changes: Counter, timerValues: Any) -> Iterator[pd.DataFrame]:
+        watch = self.watch.get()
+        if watch is None:
             return
-        n_requests, n_ended, starts, ends = self.watch.get()
-        changes: Counter = Counter()
-        for moment, change in self.due(timerValues.getCurrentWatermarkInMs()):
-            changes[moment] += change
-        for moment in sorted(changes):
+        n_requests, n_ended, starts, ends = watch
+        watermark = timerValues.getCurrentWatermarkInMs() * 1000
+        for moment in sorted({*changes, *(moment for moment in (starts, ends) if moment < watermark)}):
             n_ended += changes[moment]
             if moment >= starts and (n_ended == n_requests or moment == ends):
                 self.watch.clear()
-                self.held.clear()
                 outcome = "settled" if n_ended == n_requests else "gave up"
-                yield Row(batch=key[0], n_requests=n_requests, outcome=outcome, moment=moment, n_ended=n_ended)
+                yield pd.DataFrame({"batch": [key[0]], "n_requests": n_requests, "outcome": outcome, "moment": moment, "n_ended": n_ended})
                 return
         self.watch.update((n_requests, n_ended, starts, ends))
 
+    def close(self) -> None:
+        pass
+
 
 def advance_clock(spark: SparkSession, work_dir: str, moment: datetime) -> None:
     """Tell the monitor that the feed has come to ``moment``, so that deadlines pass although no
@@ -176,13 +174,15 @@ def start_deadline_monitor(spark: SparkSession, updates_path: str, crawlingtasks
     ticks = spark.readStream.schema(CHANGE_SCHEMA).parquet(os.path.join(work_dir, "ticks"))
     clocked = changes.unionByName(ticks).withColumn("moment", micros("received_at"))
     clocked = clocked.withColumn("received", F.timestamp_micros("moment")).withWatermark("received", lateness)
+    # A change without number or time is older than any with one; whole numbers without nulls stay exact in pandas.
+    number, at = (F.coalesce(value, F.lit(-2**63)) for value in (F.col("seq"), micros("updated_at")))
     known = clocked.join(requests, "task_id").where("moment <= ends").select(
-        "batch", "part", "ends", "moment", "task_id", "seq", micros("updated_at").alias("at"),
+        "batch", "part", "ends", "moment", "task_id", number.alias("seq"), at.alias("at"),
         ended(F.col("status")).alias("has_ended"), "stored", "received")
-    steps = known.groupBy("batch", "part", "ends").transformWithState(
+    steps = known.groupBy("batch", "part", "ends").transformWithStateInPandas(
         EndedRequests(), "batch string, moment long, change long, received timestamp", "Append", "EventTime", eventTimeColumnName="received")
     batches = requests.groupBy("batch", "starts", "ends").agg(F.count("*").alias("n_requests"), F.count_if("stored").alias("n_ended"))
-    decided = steps.groupBy("batch").transformWithState(
+    decided = steps.groupBy("batch").transformWithStateInPandas(
         BatchWatch(), "batch string, n_requests long, outcome string, moment long, n_ended long", "Append", "EventTime",
         initialState=batches.groupBy("batch"))
     reports = decided.select("batch", "n_requests", "outcome", from_micros("moment").alias("decided_at"), "n_ended")

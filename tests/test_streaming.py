@@ -74,19 +74,43 @@ def task(key: str, batch: str | None, state: str | None, hours: int = 0) -> tupl
     return key, "VIDEO_DOWNLOAD", key, 1, batch and f'{{"PIC": "{batch}"}}', None, state, NOON + timedelta(hours=hours), NOON
 
 
+def made_up_queue(spark, *tasks: tuple):
+    return spark.createDataFrame(
+        tasks, "id string, actionid string, objectid string, priority short, taskdetail string, ext string, status string, "
+        "created_at timestamp_ntz, updated_at timestamp_ntz")
+
+
+def deliver(spark, feed: str, *changes: tuple) -> None:
+    schema = "task_id string, seq long, status string, updated_at timestamp_ntz, received_at timestamp_ntz"
+    spark.createDataFrame(changes, schema).coalesce(1).write.mode("append").parquet(feed)
+
+
+def test_changes_wait_together_and_may_lack_a_number(spark, root):
+    queue = made_up_queue(spark, *[task(f"a{i}", "a", "pending") for i in range(5)])
+    feed, work = os.path.join(root, "feed"), os.path.join(root, "work")
+    minutes = lambda n: NOON + timedelta(minutes=n)
+    deliver(spark, feed, *[(f"a{i}", 2, "complete", minutes(9), minutes(i)) for i in range(4)], ("a4", None, "processing", None, minutes(5)),
+            ("a4", None, "complete", minutes(1), minutes(6)), ("a0", None, "processing", minutes(9), minutes(7)))
+    deadlines.start_deadline_monitor(spark, feed, queue, work, lateness="1 hour").awaitTermination()
+    # The watermark has not yet passed the changes, so all are still held: as one value.
+    held = spark.read.format("statestore").options(operatorId=1, stateVarName="held").load(os.path.join(work, "checkpoint"))
+    assert held.count() == 1
+    deadlines.advance_clock(spark, work, NOON + timedelta(hours=3))
+    deadlines.start_deadline_monitor(spark, feed, queue, work, lateness="1 hour").awaitTermination()
+    assert [tuple(r) for r in deadlines.read_reports(spark, work).collect()] == [("a", 5, "settled", minutes(6), 5)]
+
+
 def test_batches_settle_once_or_are_given_up(spark, root):
-    queue = spark.createDataFrame([
+    queue = made_up_queue(
+        spark,
         task("a1", "a", "pending"), task("a2", "a", None, 1), task("b1", "never ends", "pending"), task("c1", "too late", "pending"),
         task("d1", "stored", "complete", 2), task("e1", "reopened", "complete"), task("e2", "reopened", "pending"),
-        task("f1", "at the end", "pending"), task("g1", None, "pending")],
-        "id string, actionid string, objectid string, priority short, taskdetail string, ext string, status string, "
-        "created_at timestamp_ntz, updated_at timestamp_ntz")
+        task("f1", "at the end", "pending"), task("g1", None, "pending"))
     feed, work = os.path.join(root, "feed"), os.path.join(root, "work")
 
     def run(*changes: tuple[str, int, str | None, float]) -> dict[str, tuple]:
         rows = [(key, seq, state, NOON + timedelta(hours=seq), NOON + timedelta(hours=hours)) for key, seq, state, hours in changes]
-        schema = "task_id string, seq long, status string, updated_at timestamp_ntz, received_at timestamp_ntz"
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(feed)
+        deliver(spark, feed, *rows)
         deadlines.start_deadline_monitor(spark, feed, queue, work, deadline=timedelta(hours=10)).awaitTermination()
         rows = deadlines.read_reports(spark, work).collect()
         assert len({r["batch"] for r in rows}) == len(rows)
