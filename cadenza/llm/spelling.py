@@ -19,7 +19,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.session import saved
@@ -71,8 +71,10 @@ def near_words(words: DataFrame) -> DataFrame:
     places = F.array(*[F.struct(prefix.alias("prefix"), whole.alias("whole"), counts.alias("first")) for prefix, whole, counts in (
         (F.col("rotation"), F.lit(True), F.lit(True)), (cut, F.lit(False), F.coalesce(first, F.lit(False))))])
     member = F.struct("word", (-F.col("n")).alias("less"), "whole", "first")
-    groups = (turned.select("word", "n", F.explode(places).alias("place")).select("word", "n", "place.*").where("prefix is not null")
-              .groupBy("prefix").agg(F.collect_list(member).alias("members")).where(F.size("members") > 1))
+    placed = turned.select("word", "n", F.explode(places).alias("place")).select("word", "n", "place.*").where("prefix is not null")
+    # Most rotations stand alone. Once sorted they are easy to tell, and gathering only the others costs little.
+    met = placed.withColumn("n_members", F.count("*").over(Window.partitionBy("prefix"))).where("n_members > 1")
+    groups = met.groupBy("prefix").agg(F.collect_list(member).alias("members"))
 
     def near(own: Column, other: Column) -> Column:
         return (own["word"] != other["word"]) & (~own["whole"] | other["first"]) & (~other["whole"] | own["first"])

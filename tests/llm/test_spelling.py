@@ -71,3 +71,12 @@ def test_no_texts_and_bad_settings(spark):
     assert spelling.spelling_variants(docs.where(F.lit(True))).count() == 0
     with pytest.raises(ValueError):
         spelling.spelling_variants(docs, times=1)
+
+
+def test_only_rotations_that_meet_are_gathered(spark):
+    words = spark.createDataFrame([("colour", 9), ("color", 3), ("colours", 2), ("planet", 7)], "word string, n long")
+    found = spelling.near_words(words)
+    assert {(r.word, r.n_near, r.nearest.word) for r in found.collect()} == {
+        ("colour", 2, "color"), ("color", 1, "colour"), ("colours", 1, "colour")}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("collect_list") < plan.index("n_members") < plan.index("Window")
